@@ -62,3 +62,101 @@ def upsert_products_serial(tables_dir: str):
             rows, by_sku, next_id = staged, staged_sku, nid
             changed |= touched
     return [tuple(rows[pid][i] for i in (0, 5, 1, 2, 3, 4, 6)) for pid in sorted(changed)]
+
+
+_LOAD_COLUMNS = {
+    "users": [("name", "s", True, 100), ("email", "s", True, 100), ("password_hash", "s", True, 255),
+              ("registered_at", "ts", False, None), ("is_active", "b", False, None), ("country", "s", False, 50)],
+    "categories": [("name", "s", True, 50), ("description", "s", False, None)],
+    "products": [("category_id", "i", False, None), ("name", "s", True, 150), ("price", "d", True, None),
+                 ("stock", "i", True, None), ("sku", "s", True, 20)],
+    "order_headers": [("user_id", "i", False, None), ("ordered_at", "ts", False, None), ("status", "s", False, 20),
+                      ("total", "d", False, None)],
+    "order_items": [("order_id", "i", False, None), ("product_id", "i", False, None), ("quantity", "i", True, None),
+                    ("unit_price", "d", True, None)],
+    "payments": [("order_id", "i", False, None), ("method", "s", False, 50), ("amount", "d", True, None)],
+}
+_FK = {"products": {"category_id": "categories"}, "order_headers": {"user_id": "users"},
+       "order_items": {"order_id": "order_headers", "product_id": "products"}, "payments": {"order_id": "order_headers"}}
+_UNIQUE = {"users": "email", "categories": "name", "products": "sku", "payments": "order_id"}
+
+
+def _parse_line(target: str, line: str):
+    import re
+    from decimal import Decimal, InvalidOperation
+
+    cols = _LOAD_COLUMNS[target]
+    parts = line.split("\t")
+    if len(parts) != len(cols):
+        return None
+    out = {}
+    for (name, kind, required, limit), raw in zip(cols, parts):
+        v = None if raw == "\\N" else raw
+        if v is not None:
+            if kind == "i":
+                if not re.fullmatch(r"\s*[+-]?\d+\s*", v):
+                    return None
+                v = int(v)
+            elif kind == "d":
+                try:
+                    v = Decimal(v.strip())
+                except InvalidOperation:
+                    return None
+            elif kind == "ts":
+                if not re.fullmatch(r"\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d{1,6})?)?", v):
+                    return None
+            elif kind == "b":
+                if v.lower() not in ("true", "false"):
+                    return None
+        if required and v is None:
+            return None
+        if limit is not None and v is not None and len(v) > limit:
+            return None
+        out[name] = v
+    email = out.get("email")
+    if target == "users" and email is not None and not re.fullmatch(
+        r"[A-Za-z0-9._+%-]+@[A-Za-z0-9.-]+[.][A-Za-z]+", email, flags=re.I
+    ):
+        return None
+    if target == "products" and (out["price"] <= 0 or out["stock"] < 0):
+        return None
+    if target == "order_headers" and out["status"] is not None and out["status"] not in (
+        "PENDIENTE", "PAGADO", "ENVIADO", "ENTREGADO", "CANCELADO"):
+        return None
+    if target == "order_items" and out["quantity"] <= 0:
+        return None
+    if target == "payments" and out["method"] is not None and out["method"] not in ("TARJETA", "PAYPAL", "TRANSFERENCIA"):
+        return None
+    return out
+
+
+def bulk_load_serial(tables_dir: str):
+    """(target, block_no, lines, loaded_rows, loaded) per block, loading blocks one at a time."""
+    _, lines = duckdb_rows(tables_dir, "SELECT line_id, target, block_no, line FROM copy_lines")
+    loaded_lines: dict[str, set] = {t: set() for t in _LOAD_COLUMNS}
+    seen_keys: dict[str, set] = {t: set() for t in _UNIQUE}
+    report = []
+    for target in ("users", "categories", "products", "order_headers", "order_items", "payments"):
+        blocks: dict[int, list] = {}
+        for line_id, t, block_no, line in lines:
+            if t == target:
+                blocks.setdefault(block_no, []).append((line_id, line))
+        for b in sorted(blocks):
+            rows = [(_id, _parse_line(target, ln)) for _id, ln in blocks[b]]
+            ok = all(r is not None for _, r in rows)
+            if ok:
+                for _, r in rows:
+                    for col, parent in _FK.get(target, {}).items():
+                        if r[col] is not None and r[col] not in loaded_lines[parent]:
+                            ok = False
+            if ok and target in _UNIQUE:
+                keys = [r[_UNIQUE[target]] for _, r in rows if r[_UNIQUE[target]] is not None]
+                if len(set(keys)) != len(keys) or set(keys) & seen_keys[target]:
+                    ok = False
+            if ok:
+                loaded_lines[target] |= {i for i, _ in rows}
+                if target in _UNIQUE:
+                    seen_keys[target] |= {r[_UNIQUE[target]] for _, r in rows if r[_UNIQUE[target]] is not None}
+            n = len(rows)
+            report.append((target, b, n, n if ok else 0, ok))
+    return report
