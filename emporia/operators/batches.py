@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from emporia.functions.columns import DEFAULT_AS_OF, ts_ntz
 from emporia.functions.joins import broadcast_if_small
 from emporia.functions.prefix import prefix_sums
-from emporia.operators.keys import assign_ids, max_key
+from emporia.operators.keys import assign_ids, number_rows
 from emporia.session import ensure_checkpoint_dir
 
 
@@ -167,11 +167,15 @@ def submission_outcomes(
 
 
 def land_submissions(
-    decided: DataFrame, orders: DataFrame, order_items: DataFrame, payments: DataFrame
+    decided: DataFrame, first_order_id: int, first_item_id: int, first_payment_id: int
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """New (orders, order_items, payments) for accepted submissions, keys after each table's max."""
+    """New (orders, order_items, payments) for accepted submissions.
+
+    Keys are consecutive from the given first values: orders and payments in submission_id order,
+    lines in (submission_id, position in the list) order.
+    """
     accepted = decided.filter(F.col("accepted"))
-    new_orders = assign_ids(
+    new_orders = number_rows(
         accepted.select(
             "submission_id",
             "user_id",
@@ -179,23 +183,23 @@ def land_submissions(
             F.lit("PAGADO").alias("status"),
             "total",
         ),
-        orders,
-        "order_id",
         ["submission_id"],
+        name="order_id",
+        start=first_order_id,
     )
     ids = new_orders.select("submission_id", "order_id")
     lines = accepted.select("submission_id", F.posexplode("lines").alias("line_no", "line")).select(
         "submission_id", "line_no", "line.product_id", "line.quantity", "line.unit_price"
     )
-    new_items = assign_ids(
+    new_items = number_rows(
         lines.join(ids, "submission_id").withColumn(
             "subtotal", (F.col("quantity") * F.col("unit_price")).cast("decimal(12,2)")
         ),
-        order_items,
-        "item_id",
         ["submission_id", "line_no"],
+        name="item_id",
+        start=first_item_id,
     )
-    new_payments = assign_ids(
+    new_payments = number_rows(
         new_orders.select(
             "submission_id",
             "order_id",
@@ -204,9 +208,9 @@ def land_submissions(
             F.col("total").alias("amount"),
             F.lit(None).cast("string").alias("external_txn_id"),
         ),
-        payments,
-        "payment_id",
         ["submission_id"],
+        name="payment_id",
+        start=first_payment_id,
     )
     return new_orders, new_items, new_payments
 

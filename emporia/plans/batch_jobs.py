@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from emporia.functions.columns import DEFAULT_AS_OF
 from emporia.operators import batches
+from emporia.operators.keys import max_key
 from emporia.plans.common import Run, tables
 
 
@@ -33,7 +34,9 @@ def ingest_order_submissions(spark: SparkSession, tables_dir: str, out_dir: str
     decided = batches.submission_outcomes(s, u, p)
     decided.write.parquet(run.path("submission_outcomes"))
     decided = spark.read.parquet(run.path("submission_outcomes"))
-    new_orders, new_items, new_payments = batches.land_submissions(decided, o, i, pay)
+    new_orders, new_items, new_payments = batches.land_submissions(
+        decided, max_key(o, "order_id") + 1, max_key(i, "item_id") + 1, max_key(pay, "payment_id") + 1
+    )
     run.write("order_headers", o.unionByName(new_orders.select(*o.columns)))
     run.write("order_items", i.unionByName(new_items.select(*i.columns)))
     run.write("payments", pay.unionByName(new_payments.select(*pay.columns)))
