@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from emporia.functions.columns import DEFAULT_AS_OF
 from emporia.operators import generate as gen
 from emporia.plans.common import Run, tables
-from emporia.sources.tables import load_report
+from emporia.sources.tables import load_report, reload_tables
 
 
 def _pools(spark: SparkSession, tables_dir: str) -> gen.Pools:
@@ -62,8 +62,7 @@ def assign_random(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFr
 def _dataset(spark: SparkSession, tables_dir: str, level: str, scale: float, label: str, out_dir: str | None) -> DataFrame:
     run = Run(spark, label, out_dir)
     built = gen.generate_dataset(spark, _pools(spark, tables_dir), level, scale, 0, DEFAULT_AS_OF)
-    written = {name: run.write(name, df) for name, df in built.items()}
-    return load_report(written)
+    return load_report(reload_tables(built, run.dir))
 
 
 def generate_light_dataset(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

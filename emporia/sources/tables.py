@@ -111,3 +111,18 @@ def load_report(tables: dict[str, DataFrame]) -> DataFrame:
         F.sum("stored_mb").alias("stored_mb"),
     )
     return per_table.unionByName(total)
+
+
+def reload_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write a full set of tables as ``<folder>/<name>.parquet`` (a new folder) and return scans.
+
+    This replaces a dataset wholesale: readers switch to the new folder, and keys are whatever the
+    given tables hold (generated datasets start them at 1).
+    """
+    spark = next(iter(tables.values())).sparkSession
+    out = {}
+    for name, df in tables.items():
+        path = table_path(folder, name)
+        write_table(df, path)
+        out[name] = read_table(spark, path, SPECS[name]) if name in SPECS else spark.read.parquet(path)
+    return out
