@@ -1,17 +1,24 @@
 """The flash sale as a stream: remaining stock per product is kept in streaming state.
 
 Requests arrive in request_id order, except retried copies which repeat a row later. The state
-of each product is two numbers, its remaining stock and the largest request_id it has seen, so a
-retry (a request_id at or below that mark) is dropped without keeping every id. Each micro-batch
-of one product is decided with vectorized pandas: sort, drop repeats, accept the first valid
-requests up to the remaining stock.
+of a product is two numbers, its remaining stock and the largest request_id it has seen, so a
+retry (a request_id at or below that mark) is dropped without keeping every id.
+
+Products are grouped into a fixed number of state buckets by a hash of their id; each bucket's
+state holds the arrays of its products' numbers, and a micro-batch of one bucket is decided in a
+single vectorized pandas pass (sort, drop repeats, rank valid requests per product, accept ranks
+up to the remaining stock). Bucketing keeps the per-group cost of stateful Python independent of
+the number of products; raise ``state_buckets`` with the catalogue size.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -20,71 +27,114 @@ from emporia.functions.columns import DEFAULT_AS_OF, ts_ntz
 from emporia.operators.keys import max_key, number_rows
 from emporia.streaming.common import read_batches, run_until_caught_up, write_batch
 
+# Stand-in for a NULL id while rows pass through pandas, where a nullable bigint would become float.
+NULL_ID = -(2**63)
+
 OUTCOME_SCHEMA = (
-    "request_id long, user_id long, product_id long, total decimal(12,2), "
+    "request_id long, user_key long, product_key long, total decimal(12,2), "
     "accepted boolean, reason string, remaining int"
 )
-STATE_SCHEMA = "remaining int, max_seen long"
+STATE_SCHEMA = "product_keys array<long>, remaining array<int>, max_seen array<long>"
 
 
-def _decide_product(
+def _decide_bucket(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     rows = pd.concat(list(batches), ignore_index=True)
     rows = rows.sort_values("request_id", kind="stable").drop_duplicates("request_id")
     if state.exists:
-        remaining, max_seen = state.get
+        keys, remaining, seen = state.get
+        known = pd.DataFrame(
+            {
+                "product_key": np.asarray(keys, dtype="int64"),
+                "remaining": np.asarray(remaining, dtype="float64"),
+                "max_seen": np.asarray(seen, dtype="int64"),
+            }
+        )
     else:
-        remaining, max_seen = None, None
-    if max_seen is not None:
-        rows = rows[rows["request_id"] > max_seen]
+        known = pd.DataFrame(
+            {"product_key": pd.Series([], dtype="int64"), "remaining": pd.Series([], dtype="float64"),
+             "max_seen": pd.Series([], dtype="int64")}
+        )
+    rows = rows.merge(known, on="product_key", how="left")
+    rows = rows[rows["max_seen"].isna() | (rows["request_id"] > rows["max_seen"])].reset_index(drop=True)
     if rows.empty:
         return
-    if remaining is None:
-        first_stock = rows["stock"].dropna()
-        remaining = int(first_stock.iloc[0]) if len(first_stock) else 0
-    remaining = max(int(remaining), 0)
-    reason = pd.Series([None] * len(rows), index=rows.index, dtype=object)
+    start = rows["remaining"].where(rows["remaining"].notna(), rows["stock"]).fillna(0).clip(lower=0)
+    reason = pd.Series([None] * len(rows), dtype=object)
     reason[~rows["product_known"].astype(bool)] = "unknown_product"
     reason[~rows["user_known"].astype(bool)] = "unknown_user"
     valid = reason.isna()
-    rank = valid.cumsum()
-    accepted = valid & (rank <= remaining)
+    rank = valid.astype("int64").groupby(rows["product_key"]).cumsum()
+    accepted = valid & (rank <= start)
     reason[valid & ~accepted] = "out_of_stock"
-    remaining -= int(accepted.sum())
-    state.update((remaining, int(rows["request_id"].max())))
+    per = (
+        pd.DataFrame({"product_key": rows["product_key"], "start": start, "taken": accepted.astype("int64"),
+                      "seen": rows["request_id"]})
+        .groupby("product_key")
+        .agg(start=("start", "first"), taken=("taken", "sum"), seen=("seen", "max"))
+    )
+    per["remaining"] = per["start"] - per["taken"]
+    merged = known.set_index("product_key")
+    merged = per[["remaining"]].assign(max_seen=per["seen"]).combine_first(merged)
+    state.update(
+        (
+            merged.index.astype("int64").tolist(),
+            merged["remaining"].astype("int64").tolist(),
+            merged["max_seen"].astype("int64").tolist(),
+        )
+    )
     yield pd.DataFrame(
         {
             "request_id": rows["request_id"],
-            "user_id": rows["user_id"],
-            "product_id": rows["product_id"],
+            "user_key": rows["user_key"],
+            "product_key": rows["product_key"],
             "total": rows["total"],
             "accepted": accepted.astype(bool),
             "reason": reason,
-            "remaining": remaining,
+            "remaining": rows["product_key"].map(per["remaining"]).astype("int64"),
         }
     )
 
 
-def flash_sale_stream(requests: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
+def _decode(c: str):
+    return F.when(F.col(c) != F.lit(NULL_ID), F.col(c))
+
+
+def flash_sale_stream(
+    requests: DataFrame, users: DataFrame, products: DataFrame, state_buckets: int = 256
+) -> DataFrame:
     """Stream of request outcomes, one per distinct request, with each product's remaining stock."""
+    # Ship the per-bucket function by value so executors need only pandas and pyspark.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     users_k = users.select(F.col("user_id").alias("_u")).filter(F.col("_u").isNotNull()).distinct()
     stock = products.groupBy(F.col("product_id").alias("_p")).agg(F.min("stock").alias("stock"))
+    product_key = F.coalesce(F.col("product_id"), F.lit(NULL_ID))
     tagged = (
         requests.join(users_k, requests["user_id"] == users_k["_u"], "left")
         .join(stock, requests["product_id"] == stock["_p"], "left")
         .select(
             "request_id",
-            "user_id",
-            "product_id",
+            F.coalesce(F.col("user_id"), F.lit(NULL_ID)).alias("user_key"),
+            product_key.alias("product_key"),
             "total",
             F.col("_u").isNotNull().alias("user_known"),
             F.col("_p").isNotNull().alias("product_known"),
             "stock",
+            F.pmod(F.xxhash64(product_key), F.lit(state_buckets)).alias("state_bucket"),
         )
     )
-    return tagged.groupBy("product_id").applyInPandasWithState(
-        _decide_product, OUTCOME_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    outcomes = tagged.groupBy("state_bucket").applyInPandasWithState(
+        _decide_bucket, OUTCOME_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+    return outcomes.select(
+        "request_id",
+        _decode("user_key").alias("user_id"),
+        _decode("product_key").alias("product_id"),
+        "total",
+        "accepted",
+        "reason",
+        F.col("remaining").cast("int").alias("remaining"),
     )
 
 
