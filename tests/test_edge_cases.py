@@ -258,3 +258,16 @@ def test_copy_line_fields(spark):
     assert parsed[2].bad_reason == "field_count"
     assert parsed[3].bad_reason == "check:email" and parsed[3].name == "Ana\r" and parsed[3].country == ""
     assert parsed[4].bad_reason == "not_null:name"
+
+
+def test_sales_detail_widens_past_orders_without_lines(spark):
+    users = spark.createDataFrame([(1, "a", "a@b.co", "h", T0, True, None)], USERS)
+    cats = spark.createDataFrame([(1, "A", None, True)], CATEGORIES)
+    prods = spark.createDataFrame([product(1, 1)], PRODUCTS)
+    orders = spark.createDataFrame([order(i, 1, status="ENTREGADO") for i in range(1, 401)], ORDERS)
+    items = spark.createDataFrame(
+        [(1000 + i, i, 1, 1, D("1"), D("1")) for i in range(395, 401)] + [(2000 + i, i, 1, 1, D("1"), D("1")) for i in range(395, 401)],
+        ITEMS,
+    )
+    rows = reports.sales_detail(orders, users, items, prods, cats).collect()
+    assert [r.order_id for r in rows] == [395, 395, 396, 396, 397, 397, 398, 398, 399, 399]
