@@ -70,7 +70,8 @@ def flash_sale_purchases(
         ),
     ).drop("earlier")
     decided = tagged.filter(F.col("reason").isNotNull()).unionByName(decided_valid)
-    decided = decided.checkpoint(eager=True) if _can_checkpoint(decided) else decided
+    ensure_checkpoint_dir(decided.sparkSession)
+    decided = decided.checkpoint(eager=True)
     outcomes = decided.select("request_id", F.col("reason").isNull().alias("accepted"), "reason")
     accepted = decided.filter(F.col("reason").isNull())
     taken = accepted.groupBy(F.col("product_id").alias("_p")).agg(F.count(F.lit(1)).alias("_taken"))
@@ -97,11 +98,6 @@ def flash_sale_purchases(
     return outcomes, next_products, new_orders
 
 
-def _can_checkpoint(df: DataFrame) -> bool:
-    ensure_checkpoint_dir(df.sparkSession)
-    return True
-
-
 FLASH_SALE_PURCHASES_SQL = """
 WITH r AS (SELECT DISTINCT ON (request_id) * FROM purchase_requests),
 t AS (

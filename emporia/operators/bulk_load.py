@@ -6,8 +6,9 @@ a unique key repeats within it or matches a block loaded earlier. Lines keep the
 the row key, and foreign key fields hold the parent's ``line_id``.
 
 Uniqueness across blocks makes outcomes order dependent, so for each target they are found by a
-fixpoint: each pass re-decides every block given the previous pass's outcomes, with skew-safe
-prefix sums over earlier blocks per key value.
+fixpoint: each pass re-decides every block given the previous pass's outcomes. A block clashes
+when one of its keys already lies in an earlier loaded block, i.e. when the smallest loaded block
+number of that key (an aggregation, reduced map-side) is below its own.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporia.functions.columns import DEFAULT_AS_OF, ts_ntz
-from emporia.functions.prefix import prefix_sums
 from emporia.operators.inserts import conform
 from emporia.schema import LOAD_COLUMNS, SPECS
 from emporia.session import ensure_checkpoint_dir
@@ -37,17 +37,22 @@ def _decide_unique(lines: DataFrame, key: str) -> DataFrame:
     dup_blocks = pairs.filter(F.col("_n") > 1).select("block_no").distinct().withColumn("_dup", F.lit(1))
     static = static.join(dup_blocks, "block_no", "left").select(
         "block_no", "lines", ((F.col("_bad") == 0) & F.col("_dup").isNull()).alias("static_ok")
-    ).checkpoint(eager=True)
+    ).persist()
     state = static.select("block_no", F.col("static_ok").alias("loaded"))
-    pairs = pairs.select(key, "block_no").checkpoint(eager=True)
+    pairs = pairs.select(key, "block_no").persist()
     while True:
-        seen = prefix_sums(
-            pairs.join(state, "block_no"),
-            key,
-            "block_no",
-            {"earlier": F.when(F.col("loaded"), F.lit(1)).otherwise(F.lit(0))},
+        first_loaded = (
+            pairs.join(state.filter("loaded"), "block_no")
+            .groupBy(key)
+            .agg(F.min("block_no").alias("_first"))
+        )
+        clash = (
+            pairs.join(first_loaded, key)
+            .filter(F.col("block_no") > F.col("_first"))
+            .select("block_no")
+            .distinct()
+            .withColumn("_clash", F.lit(1))
         )
-        clash = seen.filter(F.col("earlier") > 0).select("block_no").distinct().withColumn("_clash", F.lit(1))
         new_state = (
             static.join(clash, "block_no", "left")
             .select("block_no", (F.col("static_ok") & F.col("_clash").isNull()).alias("loaded"))
@@ -57,7 +62,10 @@ def _decide_unique(lines: DataFrame, key: str) -> DataFrame:
         state = new_state
         if not diff.limit(1).collect():
             break
-    return static.join(state, "block_no").select("block_no", "lines", "loaded")
+    decided = static.join(state, "block_no").select("block_no", "lines", "loaded").checkpoint(eager=True)
+    static.unpersist()
+    pairs.unpersist()
+    return decided
 
 
 def _decide_simple(lines: DataFrame) -> DataFrame:
@@ -91,12 +99,11 @@ def bulk_load_tables(
             parents = loaded_ids[parent].select(F.col("line_id").alias(f"_fk_{col}"))
             parsed = parsed.join(parents, parsed[col] == parents[f"_fk_{col}"], "left")
             bad = bad | (F.col(col).isNotNull() & F.col(f"_fk_{col}").isNull())
-        parsed = parsed.withColumn("bad", bad).checkpoint(eager=True)
+        parsed = parsed.withColumn("bad", bad).persist()
         if target in UNIQUE_KEYS:
             blocks = _decide_unique(parsed, UNIQUE_KEYS[target])
         else:
-            blocks = _decide_simple(parsed)
-        blocks = blocks.checkpoint(eager=True)
+            blocks = _decide_simple(parsed).checkpoint(eager=True)
         reports.append(
             blocks.select(
                 F.lit(target).alias("target"),
@@ -108,6 +115,7 @@ def bulk_load_tables(
         )
         rows = parsed.join(blocks.filter("loaded").select("block_no"), "block_no", "left_semi")
         rows = rows.select(F.col("line_id").alias(spec.key), *LOAD_COLUMNS[target]).checkpoint(eager=True)
+        parsed.unpersist()
         loaded_ids[target] = rows.select(F.col(spec.key).alias("line_id"))
         table = conform(rows, spec, as_of)
         if target == "order_items":
