@@ -35,3 +35,17 @@ def export_tsv_blocks(
     staged = spark.read.parquet(run.path(f"{table}_lines"))
     write_tsv(staged.select("line"), f"{run.dir}/{table}_tsv")
     return staged
+
+
+# Reference SQL (DuckDB dialect) for the staged users lines.
+EXPORT_TSV_BLOCKS_SQL = r"""
+SELECT user_id,
+  concat_ws(chr(9),
+    COALESCE(replace(replace(replace(name, '\', ''), chr(9), ' '), chr(10), ' '), '\N'),
+    COALESCE(replace(replace(replace(email, '\', ''), chr(9), ' '), chr(10), ' '), '\N'),
+    COALESCE(replace(replace(replace(password_hash, '\', ''), chr(9), ' '), chr(10), ' '), '\N'),
+    COALESCE(CAST(registered_at AS VARCHAR), '\N'),
+    COALESCE(CAST(is_active AS VARCHAR), '\N'),
+    COALESCE(replace(replace(replace(country, '\', ''), chr(9), ' '), chr(10), ' '), '\N')) AS line
+FROM users
+"""

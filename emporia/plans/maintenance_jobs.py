@@ -250,3 +250,39 @@ def deactivate_and_log_inactive(
     appended = spark.read.schema(spec.struct).parquet(run.path("inactive_user_log_entries"))
     appended.write.mode("append").parquet(log_path)
     return appended
+
+
+# Reference SQL (DuckDB dialect) for the combined jobs' results.
+APPEND_ROWS_SQL = """
+SELECT CAST((SELECT COALESCE(MAX(product_id), 0) FROM products) + 1 AS BIGINT) AS product_id,
+       CAST(1 AS BIGINT) AS category_id, 'Laptop Gamer Pro' AS name, CAST(25000.00 AS DECIMAL(10,2)) AS price,
+       CAST(10 AS INTEGER) AS stock, 'LAP-001' AS sku, TIMESTAMP '2027-01-01 00:00:00' AS created_at
+"""
+
+SETTLE_ORDERS_SQL = """
+WITH settled AS (
+  SELECT o.order_id,
+         CAST(COALESCE((SELECT SUM(i.subtotal) FROM order_items i WHERE i.order_id = o.order_id), 0)
+              AS DECIMAL(12,2)) AS total
+  FROM order_headers o)
+SELECT order_id, 'PAYPAL' AS method, total AS amount, TIMESTAMP '2027-01-01 00:00:00' AS paid_at
+FROM settled s
+WHERE total > 0 AND NOT EXISTS (SELECT 1 FROM payments p WHERE p.order_id = s.order_id)
+"""
+
+CANCEL_STALE_AND_PURGE_SQL = """
+SELECT order_id,
+       CASE WHEN status = 'PENDIENTE' AND ordered_at < TIMESTAMP '2027-01-01 00:00:00' - INTERVAL 1 YEAR
+            THEN 'CANCELADO' ELSE status END AS status
+FROM order_headers
+"""
+
+DEACTIVATE_AND_LOG_INACTIVE_SQL = """
+WITH next_users AS (
+  SELECT user_id,
+         CASE WHEN user_id NOT IN (SELECT user_id FROM order_headers) THEN FALSE ELSE is_active END AS is_active
+  FROM users)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY user_id) AS BIGINT) AS log_id, user_id,
+       TIMESTAMP '2027-01-01 00:00:00' AS reported_at
+FROM next_users WHERE is_active = FALSE
+"""

@@ -68,3 +68,21 @@ def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.integrity_audit(_shop(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect) for the table jobs with fixed results.
+READ_TABLE_SQL = "SELECT product_id, category_id, name, price, stock, sku, created_at FROM products"
+
+CREATE_LIKE_SQL = "SELECT product_id, category_id, name, price, stock, sku, created_at FROM products WHERE FALSE"
+
+KEY_RANGE_SQL = """
+SELECT CAST(COALESCE(MIN(category_id), 1) AS BIGINT) AS min_key, CAST(COALESCE(MAX(category_id), 1) AS BIGINT) AS max_key
+FROM categories
+"""
+
+ASSIGN_IDS_SQL = """
+SELECT upsert_id,
+       CAST((SELECT COALESCE(MAX(product_id), 0) FROM products) + ROW_NUMBER() OVER (ORDER BY upsert_id) AS BIGINT)
+         AS product_id
+FROM product_upserts
+"""
