@@ -97,4 +97,22 @@ def parse_load_lines(lines: DataFrame, target: str) -> DataFrame:
     return out.withColumn("bad_reason", F.coalesce(*failures)).drop("_parts")
 
 
-__all__ = ["EMAIL_PATTERN", "format_tsv_lines", "parse_load_lines", "read_tsv", "write_tsv"]
+class BadLoadLine(ValueError):
+    """A staged line does not fit its table; the whole load is refused."""
+
+
+def load_tsv(spark: SparkSession, path: str, target: str) -> DataFrame:
+    """Load headerless tab-delimited files of ``target`` into its load columns, typed.
+
+    The load is all or nothing: if any line is bad (field count, type, NOT NULL, length or CHECK),
+    :class:`BadLoadLine` is raised with the first reason found. Columns outside the load columns
+    are left to the caller (defaults and keys).
+    """
+    parsed = parse_load_lines(read_tsv(spark, path), target)
+    bad = parsed.filter(F.col("bad_reason").isNotNull()).select("bad_reason", "line").limit(1).collect()
+    if bad:
+        raise BadLoadLine(f"{target}: {bad[0]['bad_reason']} in line {bad[0]['line']!r}")
+    return parsed.select(*LOAD_COLUMNS[target])
+
+
+__all__ = ["EMAIL_PATTERN", "BadLoadLine", "format_tsv_lines", "load_tsv", "parse_load_lines", "read_tsv", "write_tsv"]

@@ -63,3 +63,35 @@ def test_tsv_export_reads_back(spark, data_root):
         | ~F.col("is_active").eqNullSafe(F.col("want_is_active"))
     )
     assert differs.count() == 0
+
+
+def test_load_tsv_round_trip_and_refusal(spark, data_root):
+    import pytest
+
+    from emporia.sources.tsv import BadLoadLine, load_tsv
+
+    products = load_table(spark, f"{data_root}/sf0.001", "products")
+    good = products.filter("price > 0 AND stock >= 0 AND name IS NOT NULL AND sku IS NOT NULL AND price IS NOT NULL "
+                           "AND stock IS NOT NULL AND char_length(name) <= 150 AND char_length(sku) <= 20")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    cols = LOAD_COLUMNS["products"]
+    write_tsv(good.select(format_tsv_lines(good, cols).alias("line")), f"{folder}/good")
+    loaded = load_tsv(spark, f"{folder}/good", "products")
+    from compare import multiset
+
+    assert multiset(loaded.collect()) == multiset(good.select(*cols).collect())
+    # A made-up bad line: text where the stock number belongs.
+    spark.createDataFrame([("1\tMesa\t10.00\tmuchas\tSKU-X",)], "line string").write.text(f"{folder}/bad")
+    with pytest.raises(BadLoadLine):
+        load_tsv(spark, f"{folder}/bad", "products")
+
+
+def test_load_report_counts_every_row(spark, data_root):
+    from emporia.schema import SHOP_TABLES
+    from emporia.sources.tables import load_report, load_tables
+
+    tables = load_tables(spark, f"{data_root}/odd", SHOP_TABLES)
+    report = {r.table_name: (r.rows, r.stored_mb) for r in load_report(tables).collect()}
+    for name, df in tables.items():
+        assert report[name][0] == df.count() and report[name][1] > 0
+    assert report["total"][0] == sum(df.count() for df in tables.values())
