@@ -168,45 +168,47 @@ def land_submissions(
     """New (orders, order_items, payments) for accepted submissions.
 
     Keys are consecutive from the given first values: orders and payments in submission_id order,
-    lines in (submission_id, position in the list) order.
+    lines in (submission_id, position in the list) order. One numbering pass serves all three:
+    a submission's position gives its order and payment keys, and the count of lines of earlier
+    submissions gives the key of its first line.
     """
-    accepted = decided.filter(F.col("accepted"))
-    new_orders = number_rows(
-        accepted.select(
-            "submission_id",
-            "user_id",
-            F.col("submitted_at").alias("ordered_at"),
-            F.lit("PAGADO").alias("status"),
-            "total",
-        ),
-        ["submission_id"],
-        name="order_id",
-        start=first_order_id,
+    accepted = decided.filter(F.col("accepted")).select(
+        "submission_id", "user_id", "submitted_at", "total", "lines", F.size("lines").alias("_n_lines")
     )
-    ids = new_orders.select("submission_id", "order_id")
-    lines = accepted.select("submission_id", F.posexplode("lines").alias("line_no", "line")).select(
-        "submission_id", "line_no", "line.product_id", "line.quantity", "line.unit_price"
+    numbered = number_rows(
+        accepted, ["submission_id"], name="_position", start=0, weight="_n_lines", weight_before="_lines_before"
     )
-    new_items = number_rows(
-        lines.join(ids, "submission_id").withColumn(
-            "subtotal", (F.col("quantity") * F.col("unit_price")).cast("decimal(12,2)")
-        ),
-        ["submission_id", "line_no"],
-        name="item_id",
-        start=first_item_id,
+    new_orders = numbered.select(
+        "submission_id",
+        (F.col("_position") + F.lit(first_order_id)).alias("order_id"),
+        "user_id",
+        F.col("submitted_at").alias("ordered_at"),
+        F.lit("PAGADO").alias("status"),
+        "total",
     )
-    new_payments = number_rows(
-        new_orders.select(
-            "submission_id",
-            "order_id",
-            F.col("ordered_at").alias("paid_at"),
-            F.lit("TARJETA").alias("method"),
-            F.col("total").alias("amount"),
-            F.lit(None).cast("string").alias("external_txn_id"),
-        ),
-        ["submission_id"],
-        name="payment_id",
-        start=first_payment_id,
+    new_items = numbered.select(
+        "submission_id",
+        (F.col("_position") + F.lit(first_order_id)).alias("order_id"),
+        "_lines_before",
+        F.posexplode("lines").alias("line_no", "line"),
+    ).select(
+        "submission_id",
+        (F.col("_lines_before") + F.col("line_no") + F.lit(first_item_id)).alias("item_id"),
+        "order_id",
+        "line_no",
+        "line.product_id",
+        "line.quantity",
+        "line.unit_price",
+        (F.col("line.quantity") * F.col("line.unit_price")).cast("decimal(12,2)").alias("subtotal"),
+    )
+    new_payments = numbered.select(
+        "submission_id",
+        (F.col("_position") + F.lit(first_payment_id)).alias("payment_id"),
+        (F.col("_position") + F.lit(first_order_id)).alias("order_id"),
+        F.col("submitted_at").alias("paid_at"),
+        F.lit("TARJETA").alias("method"),
+        F.col("total").alias("amount"),
+        F.lit(None).cast("string").alias("external_txn_id"),
     )
     return new_orders, new_items, new_payments
 

@@ -4,7 +4,6 @@ reads like the real tables and grows with them."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from emporia.functions.columns import DEFAULT_AS_OF
 from emporia.operators import generate as gen
