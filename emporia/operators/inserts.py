@@ -204,77 +204,101 @@ def pay_pending_orders(
     return keyed.select(*SPECS["payments"].names)
 
 
-def product_rejection_reason(
-    records: DataFrame, category_known: Column
-) -> Column:
-    """First failed rule of an incoming product record, or NULL when all pass.
+def rejection_reason(spec: TableSpec, known_parents: dict[str, Column]) -> Column:
+    """First failed rule of an incoming row of ``spec``'s table, or NULL when all pass.
 
-    Order: not_null, too_long, check, foreign_key (unique is decided separately).
+    Order: not_null (required columns other than the key), too_long, check, foreign_key. The
+    surrogate key is assigned on insert, and uniqueness depends on other rows, so both are left out.
+    ``known_parents`` maps a foreign key column to a boolean Column telling whether its parent exists.
     """
-    return (
-        F.when(
-            F.col("sku").isNull() | F.col("name").isNull() | F.col("price").isNull() | F.col("stock").isNull(),
-            F.lit("not_null"),
-        )
-        .when((F.char_length("name") > 150) | (F.char_length("sku") > 20), F.lit("too_long"))
-        .when((F.col("price") <= 0) | (F.col("stock") < 0), F.lit("check"))
-        .when(F.col("category_id").isNotNull() & ~category_known, F.lit("foreign_key"))
-    )
+    required = [c for c in spec.required if c != spec.key]
+    limited = [(c, n) for c, n in spec.limited]
+    checks = [fn(F.col(c)) for _, (c, fn) in spec.checks.items()]
+    reason = F.when(F.lit(False), F.lit(None).cast("string"))
+    if required:
+        reason = reason.when(F.greatest(*[F.col(c).isNull() for c in required]) if len(required) > 1 else F.col(required[0]).isNull(), F.lit("not_null"))
+    if limited:
+        too_long = [F.coalesce(F.char_length(F.col(c)) > n, F.lit(False)) for c, n in limited]
+        reason = reason.when(F.greatest(*too_long) if len(too_long) > 1 else too_long[0], F.lit("too_long"))
+    if checks:
+        failed = [~F.coalesce(c, F.lit(True)) for c in checks]
+        reason = reason.when(F.greatest(*failed) if len(failed) > 1 else failed[0], F.lit("check"))
+    for column, known in known_parents.items():
+        reason = reason.when(F.col(column).isNotNull() & ~known, F.lit("foreign_key"))
+    return reason
 
 
 def insert_with_rejects(
-    products: DataFrame,
-    categories: DataFrame,
-    records: DataFrame,
+    target: DataFrame,
+    rows: DataFrame,
+    spec: TableSpec,
+    order_by: str,
+    parents: dict[str, DataFrame] | None = None,
     as_of: str = DEFAULT_AS_OF,
 ) -> tuple[DataFrame, DataFrame]:
-    """Try incoming product records one by one in upsert_id order, keeping each failure aside.
+    """Try incoming rows one by one in ``order_by`` order, keeping each failure aside with its reason.
 
-    A record is rejected with the first reason that applies (not_null, too_long, check,
-    foreign_key, unique); ``unique`` means its sku equals an existing product's or an earlier
-    accepted record's. Since the other reasons do not depend on earlier records, serial order
-    reduces to: the first rule-passing record per sku is accepted unless the sku already exists.
+    A row is rejected with the first reason that applies (not_null, too_long, check, foreign_key,
+    unique); ``unique`` means its value of the table's unique column equals an existing row's or an
+    earlier accepted row's. ``parents`` gives the parent table of each foreign key column. Since the
+    other reasons do not depend on earlier rows, serial order reduces to: the first rule-passing row
+    per unique value is accepted unless the value already exists.
 
-    Returns (outcomes, inserted products): outcomes hold upsert_id, accepted, reason, product_id.
+    Returns (outcomes, inserted rows): outcomes hold ``order_by``, accepted, reason and the new key
+    (NULL when rejected); inserted rows are conformed to the spec, keyed after the target's largest
+    key in ``order_by`` order, and keep ``order_by``.
     """
-    known = broadcast_if_small(
-        categories.select(F.col("category_id").alias("_cat")).distinct().withColumn("_known", F.lit(True))
+    known_cols: dict[str, Column] = {}
+    tagged = rows
+    for fk in spec.foreign_keys:
+        if parents and fk.column in parents:
+            ids = broadcast_if_small(
+                parents[fk.column].select(F.col(fk.parent_key).alias(f"_pk_{fk.column}")).distinct()
+            )
+            tagged = tagged.join(ids, tagged[fk.column] == ids[f"_pk_{fk.column}"], "left")
+            known_cols[fk.column] = F.col(f"_pk_{fk.column}").isNotNull()
+    tagged = tagged.withColumn("reason", rejection_reason(spec, known_cols)).drop(
+        *[f"_pk_{c}" for c in known_cols]
     )
-    tagged = records.join(known, records["category_id"] == known["_cat"], "left")
-    tagged = tagged.withColumn(
-        "reason", product_rejection_reason(tagged, F.coalesce(F.col("_known"), F.lit(False)))
-    ).drop("_cat", "_known")
-    passing = tagged.filter(F.col("reason").isNull())
-    firsts = passing.groupBy("sku").agg(F.min("upsert_id").alias("_first"))
-    existing = products.select(F.col("sku").alias("_existing")).filter(F.col("_existing").isNotNull()).distinct()
-    decided = (
-        tagged.join(firsts, "sku", "left")
-        .join(existing, F.col("sku") == F.col("_existing"), "left")
-        .withColumn(
-            "reason",
-            F.when(F.col("reason").isNotNull(), F.col("reason")).when(
-                (F.col("upsert_id") != F.col("_first")) | F.col("_existing").isNotNull(), F.lit("unique")
-            ),
+    unique = [c for c in spec.unique if c != spec.key]
+    if unique:
+        col = unique[0]
+        firsts = tagged.filter(F.col("reason").isNull()).groupBy(col).agg(F.min(order_by).alias("_first"))
+        existing = target.select(F.col(col).alias("_existing")).filter(F.col("_existing").isNotNull()).distinct()
+        tagged = (
+            tagged.join(firsts, col, "left")
+            .join(existing, F.col(col) == F.col("_existing"), "left")
+            .withColumn(
+                "reason",
+                F.when(F.col("reason").isNotNull(), F.col("reason")).when(
+                    (F.col(order_by) != F.col("_first")) | F.col("_existing").isNotNull(), F.lit("unique")
+                ),
+            )
+            .drop("_first", "_existing")
         )
-        .drop("_first", "_existing")
-    )
-    accepted = decided.filter(F.col("reason").isNull())
-    keyed = assign_ids(accepted, products, "product_id", ["upsert_id"])
-    inserted = keyed.select(
-        "product_id", "category_id", "name", "price", "stock", "sku",
-        ts_ntz(as_of).alias("created_at"), "upsert_id",
-    )
-    outcomes = decided.join(
-        inserted.select("upsert_id", "product_id"), "upsert_id", "left"
-    ).select(
-        "upsert_id",
-        F.col("reason").isNull().alias("accepted"),
-        "reason",
-        "product_id",
+    accepted = tagged.filter(F.col("reason").isNull()).drop("reason")
+    keyed = assign_ids(accepted.drop(spec.key) if spec.key in accepted.columns else accepted, target, spec.key, [order_by])
+    inserted = conform(keyed, spec, as_of).select(*spec.names, order_by)
+    outcomes = tagged.join(inserted.select(order_by, spec.key), order_by, "left").select(
+        order_by, F.col("reason").isNull().alias("accepted"), "reason", spec.key
     )
     return outcomes, inserted
 
 
+def insert_products_with_rejects(
+    products: DataFrame,
+    categories: DataFrame,
+    records: DataFrame,
+    as_of: str = DEFAULT_AS_OF,
+) -> tuple[DataFrame, DataFrame]:
+    """Incoming product records tried one by one in upsert_id order; see :func:`insert_with_rejects`.
+
+    Inserted products get ``created_at = as_of`` whatever the record holds.
+    """
+    rows = records.drop("created_at") if "created_at" in records.columns else records
+    return insert_with_rejects(products, rows, SPECS["products"], "upsert_id", {"category_id": categories}, as_of)
+
+
 INSERT_WITH_REJECTS_SQL = """
 WITH t AS (
   SELECT u.*,
@@ -342,6 +366,7 @@ __all__ = [
     "insert_ignore",
     "insert_ignore_categories",
     "insert_ignore_products",
+    "insert_products_with_rejects",
     "insert_with_rejects",
     "log_inactive_users",
     "new_payments",

@@ -175,7 +175,7 @@ def insert_with_rejects(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """Insert product records one by one, quarantining each failing record with its reason."""
     p, c, up = tables(spark, tables_dir, "products", "categories", "product_upserts")
     run = Run(spark, "insert_with_rejects", out_dir)
-    outcomes, inserted = inserts.insert_with_rejects(p, c, up, DEFAULT_AS_OF)
+    outcomes, inserted = inserts.insert_products_with_rejects(p, c, up, DEFAULT_AS_OF)
     outcomes.write.parquet(run.path("outcomes"))
     result = spark.read.parquet(run.path("outcomes"))
     inserted.write.parquet(run.path("products_added"))

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from emporia.functions.columns import DEFAULT_AS_OF
 from emporia.operators import batches, changes, inserts
-from emporia.operators.keys import assign_ids
 from emporia.plans.common import Run, tables
 from emporia.schema import SHOP_TABLES, SPECS
 from emporia.sources.tables import create_like
@@ -150,12 +149,12 @@ def replay_maintenance_script(
     wanted = spark.createDataFrame(
         [("Categoria Temp", 1), ("Categoria Temp", 2), ("Categoria Final", 3)], "name string, position bigint"
     )
-    fresh = inserts.insert_ignore(state["categories"], wanted, "name", "position")
-    fresh = assign_ids(fresh, state["categories"], "category_id", ["position"]).select(
-        "category_id", "name", F.lit(None).cast("string").alias("description"), F.lit(True).alias("is_active")
-    ).checkpoint()
+    outcomes_c, fresh = inserts.insert_with_rejects(
+        state["categories"], wanted, SPECS["categories"], "position", as_of=as_of
+    )
+    fresh = fresh.checkpoint()
     inserted = fresh.count()
-    save("categories", state["categories"].unionByName(fresh))
+    save("categories", state["categories"].unionByName(fresh.drop("position")))
     record("insert categories with a savepoint", f"ok, {3 - inserted} rejected", inserted)
 
     record("count orders", "ok", state["order_headers"].count())

@@ -271,3 +271,16 @@ def test_sales_detail_widens_past_orders_without_lines(spark):
     )
     rows = reports.sales_detail(orders, users, items, prods, cats).collect()
     assert [r.order_id for r in rows] == [395, 395, 396, 396, 397, 397, 398, 398, 399, 399]
+
+
+def test_insert_with_rejects_keeps_rows_around_a_failure(spark):
+    cats = spark.createDataFrame([(7, "Hogar", None, True)], CATEGORIES)
+    rows = spark.createDataFrame(
+        [("Categoria Temp", 1), ("Categoria Temp", 2), ("Categoria Final", 3), (None, 4), ("x" * 51, 5)],
+        "name string, position bigint",
+    )
+    outcomes, inserted = inserts.insert_with_rejects(cats, rows, SPECS["categories"], "position")
+    got = {r.position: (r.accepted, r.reason, r.category_id) for r in outcomes.collect()}
+    assert got == {1: (True, None, 8), 2: (False, "unique", None), 3: (True, None, 9),
+                   4: (False, "not_null", None), 5: (False, "too_long", None)}
+    assert {r.name: r.is_active for r in inserted.collect()} == {"Categoria Temp": True, "Categoria Final": True}
