@@ -7,12 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from emporia.functions.columns import DEFAULT_AS_OF
 from emporia.plans.common import Run, tables
 from emporia.schema import SPECS
-from emporia.sources.tables import write_table
+from emporia.sources.tables import is_directory, table_path, write_table
 from emporia.streaming import aggregates, flash_sale, submissions
 from emporia.streaming.common import read_batches, read_stream
 
 
 def _stream_of(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Stream a stored table: its folder of files, or a single ``<name>.parquet`` file."""
+    path = table_path(tables_dir, name)
+    if is_directory(spark, path):
+        return read_stream(spark, path, SPECS[name])
     return read_stream(spark, tables_dir, SPECS[name], files_glob=f"{name}.parquet")
 
 
