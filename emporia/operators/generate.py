@@ -152,16 +152,49 @@ def pick_one(rows: DataFrame, key: str, pool: DataFrame, column: str, alias: str
     return chosen.drop("draw_no")
 
 
+def pick_word(
+    rows: DataFrame,
+    key: str,
+    pools: Pools,
+    pool: str,
+    alias: str,
+    seed: int,
+    label: str,
+    k: int = 1,
+    replace: bool = True,
+    keep_draw: bool = False,
+) -> DataFrame:
+    """Attach ``k`` random values of a text pool (numbered once per pools object) as ``alias``.
+
+    ``draw_no`` is kept when ``k`` exceeds 1 or ``keep_draw`` is set.
+    """
+    pool_n, n = pools.numbered(pool)
+    chosen = assign_random(
+        rows, key, None, k, seed, replace, label, numbered=(pool_n.withColumnRenamed("v", alias), n)
+    )
+    return chosen if (k > 1 or keep_draw) else chosen.drop("draw_no")
+
+
 # --------------------------------------------------------------------------- pools
 
 @dataclass
 class Pools:
+    """Text pools, each a one-column DataFrame ``v``; each is numbered once, when first drawn from."""
+
     first_names: DataFrame
     last_names: DataFrame
     countries: DataFrame
     words: DataFrame
     domains: DataFrame
 
+    def __post_init__(self) -> None:
+        self._numbered: dict[str, tuple[DataFrame, int]] = {}
+
+    def numbered(self, name: str) -> tuple[DataFrame, int]:
+        if name not in self._numbered:
+            self._numbered[name] = number_pool(getattr(self, name))
+        return self._numbered[name]
+
 
 def pools_from_tables(users: DataFrame, products: DataFrame) -> Pools:
     """Text pools derived from stored tables: names and countries of users, words of product names."""
@@ -196,10 +229,10 @@ def generate_users(
     profiles use a SHA-256 hex digest and ``as_of``.
     """
     base = spark.range(1, count + 1).withColumnRenamed("id", "user_id")
-    named = pick_one(base, "user_id", pools.first_names, "v", "first", seed, "first_name")
-    named = pick_one(named, "user_id", pools.last_names, "v", "last", seed, "last_name")
-    named = pick_one(named, "user_id", pools.countries, "v", "country", seed, "country")
-    named = pick_one(named, "user_id", pools.domains, "v", "domain", seed, "domain")
+    named = pick_word(base, "user_id", pools, "first_names", "first", seed, "first_name")
+    named = pick_word(named, "user_id", pools, "last_names", "last", seed, "last_name")
+    named = pick_word(named, "user_id", pools, "countries", "country", seed, "country")
+    named = pick_word(named, "user_id", pools, "domains", "domain", seed, "domain")
     email = F.concat(
         _ascii_local(F.col("first")), F.lit("."), _ascii_local(F.col("last")), F.col("user_id").cast("string"),
         F.lit("@"), F.col("domain"),
@@ -232,7 +265,7 @@ def generate_categories(
     prof = profile(level)
     n = prof.categories
     base = spark.range(1, n + 1).withColumnRenamed("id", "category_id")
-    described = assign_random(base, "category_id", pools.words.select(F.col("v").alias("d")), 3, seed, True, "desc")
+    described = pick_word(base, "category_id", pools, "words", "d", seed, "desc", k=3)
     descriptions = described.groupBy("category_id").agg(
         F.concat(F.initcap(F.concat_ws(" ", F.sort_array(F.collect_list(F.struct("draw_no", "d"))).getField("d"))), F.lit("."))
         .alias("description")
@@ -246,7 +279,7 @@ def generate_categories(
             "category_id", F.concat(F.initcap(F.col("w")), F.lit(" "), number.cast("string")).alias("name")
         )
     else:
-        words = assign_random(base, "category_id", pools.words.select(F.col("v").alias("w")), 1, seed, True, "catword")
+        words = pick_word(base, "category_id", pools, "words", "w", seed, "catword")
         named = words.select(
             "category_id",
             F.concat(F.lit("Categoria "), (F.col("category_id") - 1).cast("string"), F.lit(" - "), F.col("w")).alias("name"),
@@ -260,7 +293,7 @@ def _distinct_word_names(spark: SparkSession, base: DataFrame, pools: Pools, see
     """One distinct pool word per row of ``base`` (rows numbered 1..n), chosen reproducibly."""
     one = spark.range(1).select(F.lit(0).alias("category_id").cast("bigint"))
     n = base.count()
-    walk = assign_random(one, "category_id", pools.words.select(F.col("v").alias("w")), n, seed, False, "catwords")
+    walk = pick_word(one, "category_id", pools, "words", "w", seed, "catwords", k=n, replace=False, keep_draw=True)
     return walk.select((F.col("draw_no") + 1).cast("bigint").alias("category_id"), "w").join(base, "category_id")
 
 
@@ -287,7 +320,7 @@ def generate_products(
     base = spark.range(1, count + 1).withColumnRenamed("id", "product_id")
     with_cat = pick_one(base, "product_id", categories.select("category_id"), "category_id", "category_id", seed, "category")
     n_words = {"light": 2, "medium": 3, "bulk": 1}[prof.name]
-    words = assign_random(base, "product_id", pools.words.select(F.col("v").alias("w")), n_words, seed, True, "pname")
+    words = pick_word(base, "product_id", pools, "words", "w", seed, "pname", k=n_words, keep_draw=True)
     names = words.groupBy("product_id").agg(
         F.concat_ws(" ", F.sort_array(F.collect_list(F.struct("draw_no", "w"))).getField("w")).alias("_words")
     )
