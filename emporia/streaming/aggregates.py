@@ -60,5 +60,5 @@ def publish_complete(
         .option("checkpointLocation", f"{out_dir}/_checkpoints/{name}")
         .foreachBatch(publish)
     )
-    run_until_caught_up(writer)
+    run_until_caught_up(writer, spark)
     return latest_published(spark, out_dir, name)

@@ -46,9 +46,23 @@ def latest_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     return all_batches.filter(F.col("batch_id") == last).drop("batch_id")
 
 
-def run_until_caught_up(writer) -> None:
-    """Start a stream that processes everything available, then stops (restartable)."""
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+def run_until_caught_up(writer, spark: SparkSession | None = None) -> None:
+    """Start a stream that processes everything available, then stops (restartable).
+
+    Streaming plans are not coalesced by adaptive execution, and a stateful stream fixes its number
+    of state partitions on its first run, so while the stream runs the shuffle partitions are
+    capped at the cluster's default parallelism (the setting is restored afterwards).
+    """
+    previous = None
+    if spark is not None:
+        previous = spark.conf.get("spark.sql.shuffle.partitions")
+        cores = spark.sparkContext.defaultParallelism
+        spark.conf.set("spark.sql.shuffle.partitions", str(max(1, min(int(previous), cores))))
+    try:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
+    finally:
+        if previous is not None:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)

@@ -193,7 +193,7 @@ def run_flash_sale_stream(
         .option("checkpointLocation", f"{out_dir}/_checkpoints/flash_sale")
         .foreachBatch(sink)
     )
-    run_until_caught_up(writer)
+    run_until_caught_up(writer, spark)
     return read_batches(spark, out_dir, "request_outcomes")
 
 

@@ -69,7 +69,7 @@ def run_submissions_stream(
         .option("checkpointLocation", f"{out_dir}/_checkpoints/submissions")
         .foreachBatch(sink)
     )
-    run_until_caught_up(writer)
+    run_until_caught_up(writer, spark)
     return read_batches(spark, out_dir, "decided").select(
         "submission_id", "accepted", "reason", "line_count", "total"
     )
