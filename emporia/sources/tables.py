@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.schema import SHOP_TABLES, SPECS, TableSpec
+from emporia.session import ensure_checkpoint_dir
 
 
 class SchemaMismatch(ValueError):
@@ -100,6 +101,7 @@ def load_report(tables: dict[str, DataFrame]) -> DataFrame:
     """
     per_table = None
     for name, df in tables.items():
+        ensure_checkpoint_dir(df.sparkSession)
         per_file = df.groupBy(
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_size").alias("file_size"),
@@ -109,9 +111,10 @@ def load_report(tables: dict[str, DataFrame]) -> DataFrame:
             F.coalesce(F.sum("file_size"), F.lit(0)).cast("double").alias("bytes"),
         ).withColumn("table_name", F.lit(name))
         per_table = part if per_table is None else per_table.unionByName(part)
+    # One row per table: pinned once so the total below does not scan the tables again.
     per_table = per_table.select(
         "table_name", "rows", (F.col("bytes") / F.lit(1048576.0)).alias("stored_mb")
-    )
+    ).checkpoint(eager=True)
     total = per_table.agg(
         F.lit("total").alias("table_name"),
         F.sum("rows").cast("bigint").alias("rows"),
