@@ -1,4 +1,4 @@
-"""Batch operators for work the reference did one transaction at a time.
+"""Batch operators for work that is otherwise done one transaction at a time.
 
 * Flash-sale purchases: each request takes one unit, in request order, until a product's stock
   runs out. Because every request is exactly one unit, serial order reduces to ranking the valid

@@ -142,7 +142,7 @@ def integrity_audit(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts, next(iter(tables.values()))).distinct()
 
 
-# Reference SQL (DuckDB dialect) for the checks, written out from the same specs.
+# The same results in SQL (DuckDB dialect), used by the tests, for the checks, written out from the same specs.
 def _sql_union(selects: list[str]) -> str:
     return "\nUNION\n".join(selects)
 

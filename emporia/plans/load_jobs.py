@@ -37,7 +37,7 @@ def export_tsv_blocks(
     return staged
 
 
-# Reference SQL (DuckDB dialect) for the staged users lines.
+# The same results in SQL (DuckDB dialect), used by the tests, for the staged users lines.
 EXPORT_TSV_BLOCKS_SQL = r"""
 SELECT user_id,
   concat_ws(chr(9),

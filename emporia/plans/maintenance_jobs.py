@@ -252,7 +252,7 @@ def deactivate_and_log_inactive(
     return appended
 
 
-# Reference SQL (DuckDB dialect) for the combined jobs' results.
+# The same results in SQL (DuckDB dialect), used by the tests, for the combined jobs' results.
 APPEND_ROWS_SQL = """
 SELECT CAST((SELECT COALESCE(MAX(product_id), 0) FROM products) + 1 AS BIGINT) AS product_id,
        CAST(1 AS BIGINT) AS category_id, 'Laptop Gamer Pro' AS name, CAST(25000.00 AS DECIMAL(10,2)) AS price,

@@ -70,7 +70,7 @@ def integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.integrity_audit(_shop(spark, tables_dir))
 
 
-# Reference SQL (DuckDB dialect) for the table jobs with fixed results.
+# The same results in SQL (DuckDB dialect), used by the tests, for the table jobs with fixed results.
 READ_TABLE_SQL = "SELECT product_id, category_id, name, price, stock, sku, created_at FROM products"
 
 CREATE_LIKE_SQL = "SELECT product_id, category_id, name, price, stock, sku, created_at FROM products WHERE FALSE"

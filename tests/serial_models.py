@@ -1,6 +1,6 @@
-"""Plain sequential models of order-dependent jobs, used as brute-force references in tests.
+"""Plain sequential models of order-dependent jobs, used as brute-force models in tests.
 
-They process input one record or batch at a time, exactly as the jobs' contracts describe, on small
+They process input one record or batch at a time, exactly as the jobs' documentation describes, on small
 tables loaded into memory with DuckDB.
 """
 
