@@ -210,3 +210,13 @@ INTEGRITY_AUDIT_SQL = _sql_union(
         "WHERE subtotal IS DISTINCT FROM CAST(quantity * unit_price AS DECIMAL(12,2))",
     ]
 )
+
+
+def integrity_summary(tables: dict[str, DataFrame]) -> DataFrame:
+    """Number of violating rows per table and rule, from :func:`integrity_audit`."""
+    return integrity_audit(tables).groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("violations"))
+
+
+INTEGRITY_SUMMARY_SQL = (
+    "SELECT table_name, rule, COUNT(*) AS violations FROM (" + INTEGRITY_AUDIT_SQL + ") t GROUP BY table_name, rule"
+)

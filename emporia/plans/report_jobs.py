@@ -75,3 +75,15 @@ def order_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_total_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     o, i = tables(spark, tables_dir, "order_headers", "order_items")
     return reports.order_total_mismatches(o, i)
+
+
+def payment_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments that do not reconcile with their order, one row per payment and issue."""
+    pay, o = tables(spark, tables_dir, "payments", "order_headers")
+    return reports.payment_reconciliation(pay, o)
+
+
+def monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and line revenue per month for paid, shipped and delivered orders."""
+    o, i = tables(spark, tables_dir, "order_headers", "order_items")
+    return reports.monthly_sales(o, i)

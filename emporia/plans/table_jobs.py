@@ -86,3 +86,8 @@ SELECT upsert_id,
          AS product_id
 FROM product_upserts
 """
+
+
+def integrity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violation counts per table and rule across the six shop tables."""
+    return quality.integrity_summary(_shop(spark, tables_dir))
