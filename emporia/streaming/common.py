@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +29,22 @@ def batch_path(root: str, name: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, root: str, name: str, batch_id: int) -> None:
-    """Write one micro-batch's rows under its batch id, replacing a earlier attempt of that batch."""
-    df.write.mode("overwrite").parquet(batch_path(root, name, batch_id))
+    """Land one micro-batch's rows under its batch id exactly once, deleting nothing.
+
+    Each attempt writes a complete folder of its own (hidden from readers) and renames it into
+    place. If an earlier attempt of the same batch already landed, the batch's rows are the same
+    (a replayed micro-batch recomputes the same result), so this attempt's folder is left unused.
+    """
+    spark = df.sparkSession
+    final = batch_path(root, name, batch_id)
+    jvm = spark.sparkContext._jvm
+    final_path = jvm.org.apache.hadoop.fs.Path(final)
+    fs = final_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(final_path):
+        return
+    attempt = f"{root}/{name}/_attempts/batch_id={batch_id}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(attempt)
+    fs.rename(jvm.org.apache.hadoop.fs.Path(attempt), final_path)
 
 
 def read_batches(spark: SparkSession, root: str, name: str, schema: str | None = None) -> DataFrame:

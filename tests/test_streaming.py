@@ -97,3 +97,15 @@ def test_category_sales_stream_keeps_running_totals(spark, data_root):
         got = aggregates.publish_complete(spark, result, out, "category_sales")
     want = reports.category_sales(categories, products, items)
     assert multiset(got.collect()) == multiset(want.collect())
+
+
+def test_replayed_batch_lands_once(spark):
+    from emporia.streaming.common import read_batches, write_batch
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = spark.createDataFrame([(1,), (2,)], "x long")
+    write_batch(first, root, "out", 0)
+    write_batch(first, root, "out", 0)
+    write_batch(spark.createDataFrame([(3,)], "x long"), root, "out", 1)
+    got = sorted((r.batch_id, r.x) for r in read_batches(spark, root, "out").collect())
+    assert got == [(0, 1), (0, 2), (1, 3)]
