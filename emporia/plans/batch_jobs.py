@@ -57,3 +57,11 @@ def upsert_products(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return spark.read.parquet(run.path("products_changed")).select(
         "product_id", "sku", "category_id", "name", "price", "stock", "created_at"
     )
+
+
+def upsert_batch_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per product_upserts batch: whether it landed whole, and how many records it held."""
+    p, c, up = tables(spark, tables_dir, "products", "categories", "product_upserts")
+    _, _, outcomes = batches.upsert_products(p, c, up, DEFAULT_AS_OF)
+    sizes = up.groupBy("batch_id").agg(F.count(F.lit(1)).alias("records"))
+    return outcomes.join(sizes, "batch_id").select("batch_id", F.col("ok").alias("landed"), "records")

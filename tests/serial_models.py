@@ -9,8 +9,11 @@ from __future__ import annotations
 from compare import duckdb_rows
 
 
-def upsert_products_serial(tables_dir: str):
-    """Final state of changed or inserted products, applying batches one by one."""
+def upsert_products_serial(tables_dir: str, outcomes: bool = False):
+    """Final state of changed or inserted products, applying batches one by one.
+
+    With ``outcomes``, returns (batch_id, landed, records) per batch instead.
+    """
     _, products = duckdb_rows(tables_dir, "SELECT product_id, category_id, name, price, stock, sku, created_at FROM products")
     _, cats = duckdb_rows(tables_dir, "SELECT DISTINCT category_id FROM categories WHERE category_id IS NOT NULL")
     _, recs = duckdb_rows(
@@ -31,9 +34,11 @@ def upsert_products_serial(tables_dir: str):
     batches: dict[int, list] = {}
     for r in recs:
         batches.setdefault(r[1], []).append(r)
+    landed: dict[int, bool] = {}
     for b in sorted(batches):
         recs_b = sorted(batches[b], key=lambda r: r[0])
         skus = [r[2] for r in recs_b]
+        landed[b] = False
         if len(set(skus)) != len(skus):
             continue
         staged = {pid: list(v) for pid, v in rows.items()}
@@ -61,6 +66,9 @@ def upsert_products_serial(tables_dir: str):
             touched = {pid for s in skus for pid in staged_sku[s]}
             rows, by_sku, next_id = staged, staged_sku, nid
             changed |= touched
+            landed[b] = True
+    if outcomes:
+        return [(b, landed[b], len(batches[b])) for b in sorted(batches)]
     return [tuple(rows[pid][i] for i in (0, 5, 1, 2, 3, 4, 6)) for pid in sorted(changed)]
 
 

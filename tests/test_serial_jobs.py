@@ -21,3 +21,10 @@ def test_bulk_load_matches_serial_blocks(spark, data_root, dataset):
     tables_dir = f"{data_root}/{dataset}"
     got = load_jobs.bulk_load_tables(spark, tables_dir).collect()
     assert multiset(got) == multiset(bulk_load_serial(tables_dir))
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_upsert_batch_outcomes_match_serial_batches(spark, data_root, dataset):
+    tables_dir = f"{data_root}/{dataset}"
+    got = batch_jobs.upsert_batch_outcomes(spark, tables_dir).collect()
+    assert multiset(got) == multiset(upsert_products_serial(tables_dir, outcomes=True))
