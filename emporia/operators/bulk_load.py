@@ -28,18 +28,25 @@ LOAD_ORDER = ("users", "categories", "products", "order_headers", "order_items",
 UNIQUE_KEYS = {"users": "email", "categories": "name", "products": "sku", "payments": "order_id"}
 
 
-def _decide_unique(lines: DataFrame, key: str) -> DataFrame:
-    """Per block: loaded, given static line outcomes and uniqueness within and across blocks."""
+def _decide_unique(lines: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Per block: loaded, given static line outcomes and uniqueness within and across blocks.
+
+    Also returns the (key value, block_no) pairs that break uniqueness under the final outcomes:
+    repeated within their block, or already present in an earlier loaded block.
+    """
     static = lines.groupBy("block_no").agg(
         F.max(F.col("bad").cast("int")).alias("_bad"), F.count(F.lit(1)).alias("lines")
     )
     pairs = lines.filter(F.col(key).isNotNull()).groupBy(key, "block_no").agg(F.count(F.lit(1)).alias("_n"))
-    dup_blocks = pairs.filter(F.col("_n") > 1).select("block_no").distinct().withColumn("_dup", F.lit(1))
+    pairs = pairs.persist()
+    repeated = pairs.filter(F.col("_n") > 1).select(key, "block_no")
+    dup_blocks = repeated.select("block_no").distinct().withColumn("_dup", F.lit(1))
     static = static.join(dup_blocks, "block_no", "left").select(
         "block_no", "lines", ((F.col("_bad") == 0) & F.col("_dup").isNull()).alias("static_ok")
     ).persist()
     state = static.select("block_no", F.col("static_ok").alias("loaded"))
-    pairs = pairs.select(key, "block_no").persist()
+    counted = pairs
+    pairs = pairs.select(key, "block_no")
     while True:
         first_loaded = (
             pairs.join(state.filter("loaded"), "block_no")
@@ -63,9 +70,12 @@ def _decide_unique(lines: DataFrame, key: str) -> DataFrame:
         if not diff.limit(1).collect():
             break
     decided = static.join(state, "block_no").select("block_no", "lines", "loaded").checkpoint(eager=True)
+    first_loaded = pairs.join(decided.filter("loaded"), "block_no").groupBy(key).agg(F.min("block_no").alias("_first"))
+    clashing = pairs.join(first_loaded, key).filter(F.col("block_no") > F.col("_first")).select(key, "block_no")
+    breaking = repeated.unionByName(clashing).distinct().checkpoint(eager=True)
     static.unpersist()
-    pairs.unpersist()
-    return decided
+    counted.unpersist()
+    return decided, breaking
 
 
 def _decide_simple(lines: DataFrame) -> DataFrame:
@@ -76,10 +86,14 @@ def _decide_simple(lines: DataFrame) -> DataFrame:
 
 def bulk_load_tables(
     copy_lines: DataFrame, as_of: str = DEFAULT_AS_OF
-) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Load staged lines block by block. Returns (block report, the six loaded tables).
+) -> tuple[DataFrame, dict[str, DataFrame], DataFrame]:
+    """Load staged lines block by block. Returns (block report, the six loaded tables, rejects).
 
     The report has one row per (target, block_no): lines, loaded_rows (all or 0) and loaded.
+    Rejects list each line that fails its block (target, block_no, line_id, reason): its own
+    fault first (field count, type, NOT NULL, length, CHECK), then ``foreign_key:<col>`` for a
+    parent line that did not load, then ``unique:<col>`` for a key repeated within the block or
+    already loaded by an earlier block.
     """
     ensure_checkpoint_dir(copy_lines.sparkSession)
     fk_parent = {
@@ -90,20 +104,43 @@ def bulk_load_tables(
     }
     loaded_ids: dict[str, DataFrame] = {}
     reports = []
+    rejects = []
     tables: dict[str, DataFrame] = {}
     for target in LOAD_ORDER:
         spec = SPECS[target]
         parsed = parse_load_lines(copy_lines.filter(F.col("target") == target), target)
-        bad = F.col("bad_reason").isNotNull()
+        fk_failures = []
         for col, parent in fk_parent.get(target, {}).items():
             parents = loaded_ids[parent].select(F.col("line_id").alias(f"_fk_{col}"))
             parsed = parsed.join(parents, parsed[col] == parents[f"_fk_{col}"], "left")
-            bad = bad | (F.col(col).isNotNull() & F.col(f"_fk_{col}").isNull())
-        parsed = parsed.withColumn("bad", bad).persist()
+            fk_failures.append(
+                F.when(F.col(col).isNotNull() & F.col(f"_fk_{col}").isNull(), F.lit(f"foreign_key:{col}"))
+            )
+        fk_reason = F.coalesce(*fk_failures) if fk_failures else F.lit(None).cast("string")
+        parsed = parsed.withColumn("fk_reason", fk_reason)
+        parsed = parsed.withColumn(
+            "bad", F.col("bad_reason").isNotNull() | F.col("fk_reason").isNotNull()
+        ).persist()
+        line_reason = F.coalesce(F.col("bad_reason"), F.col("fk_reason"))
         if target in UNIQUE_KEYS:
-            blocks = _decide_unique(parsed, UNIQUE_KEYS[target])
+            key = UNIQUE_KEYS[target]
+            blocks, breaking = _decide_unique(parsed, key)
+            flagged = breaking.withColumn("_breaks", F.lit(True))
+            with_unique = parsed.join(flagged, [key, "block_no"], "left")
+            line_reason = F.coalesce(line_reason, F.when(F.col("_breaks"), F.lit(f"unique:{key}")))
         else:
             blocks = _decide_simple(parsed).checkpoint(eager=True)
+            with_unique = parsed
+        rejects.append(
+            with_unique.select(
+                F.lit(target).alias("target"),
+                F.col("block_no").cast("int").alias("block_no"),
+                "line_id",
+                line_reason.alias("reason"),
+            )
+            .filter(F.col("reason").isNotNull())
+            .checkpoint(eager=True)
+        )
         reports.append(
             blocks.select(
                 F.lit(target).alias("target"),
@@ -126,4 +163,7 @@ def bulk_load_tables(
     report = reports[0]
     for r in reports[1:]:
         report = report.unionByName(r)
-    return report, tables
+    rejected = rejects[0]
+    for r in rejects[1:]:
+        rejected = rejected.unionByName(r)
+    return report, tables, rejected

@@ -16,13 +16,21 @@ def bulk_load_tables(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Load staged lines into all six shop tables, block by block, replacing them."""
     (lines,) = tables(spark, tables_dir, "copy_lines")
     run = Run(spark, "bulk_load_tables", out_dir)
-    report, loaded = load_blocks(lines, DEFAULT_AS_OF)
+    report, loaded, rejects = load_blocks(lines, DEFAULT_AS_OF)
     report.write.parquet(run.path("load_blocks"))
+    rejects.write.parquet(run.path("load_rejects"))
     for name, df in loaded.items():
         run.write(name, df)
     return spark.read.parquet(run.path("load_blocks"))
 
 
+def bulk_load_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each staged line that makes its block fail, with the reason, so a load can be fixed and retried."""
+    (lines,) = tables(spark, tables_dir, "copy_lines")
+    _, _, rejects = load_blocks(lines, DEFAULT_AS_OF)
+    return rejects
+
+
 def export_tsv_blocks(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, table: str = "users"
 ) -> DataFrame:

@@ -28,3 +28,16 @@ def test_upsert_batch_outcomes_match_serial_batches(spark, data_root, dataset):
     tables_dir = f"{data_root}/{dataset}"
     got = batch_jobs.upsert_batch_outcomes(spark, tables_dir).collect()
     assert multiset(got) == multiset(upsert_products_serial(tables_dir, outcomes=True))
+
+
+def test_bulk_load_rejects_explain_every_failed_block(spark, data_root):
+    from pyspark.sql import functions as F
+
+    tables_dir = f"{data_root}/sf0.01"
+    blocks = load_jobs.bulk_load_tables(spark, tables_dir)
+    rejects = load_jobs.bulk_load_rejects(spark, tables_dir)
+    per_block = rejects.groupBy("target", "block_no").agg(F.count("*").alias("n"))
+    joined = {(r.target, r.block_no): (r.loaded, r.n) for r in blocks.join(per_block, ["target", "block_no"], "left").collect()}
+    assert all((loaded and n is None) or (not loaded and n >= 1) for loaded, n in joined.values())
+    reasons = {r.reason.split(":")[0] for r in rejects.collect()}
+    assert {"foreign_key", "unique"} <= reasons
