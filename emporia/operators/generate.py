@@ -18,6 +18,7 @@ Growing tables are multiplied by ``scale``; categories are fixed per profile.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -467,25 +468,37 @@ def generate_dataset(
     scale: float = 1.0,
     seed: int = 0,
     as_of: str = DEFAULT_AS_OF,
+    sink: Callable[[str, DataFrame], DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
     """All six tables of a load profile, parents first; an unknown level means light.
 
     Light and medium orders carry the sum of their lines as total; bulk totals stay a flat 100
-    (recompute them with the change operators if consistency is wanted).
+    (recompute them with the change operators if consistency is wanted). Each table is pinned
+    before its children are drawn from it: by ``sink(name, table)``, which should write the table
+    and return a scan of it, or else by a checkpoint.
     """
     from emporia.operators.changes import recompute_order_totals
 
+    def pin(name: str, df: DataFrame) -> DataFrame:
+        df = df.select(*SPECS[name].names)
+        return sink(name, df) if sink is not None else df.checkpoint()
+
     prof = profile(level)
-    users = generate_users(spark, pools, scaled(prof.users, scale), prof.name, seed, as_of).checkpoint()
-    categories = generate_categories(spark, pools, prof.name, seed).checkpoint()
-    products = generate_products(categories, pools, scaled(prof.products, scale), prof.name, seed, as_of).checkpoint()
-    orders = generate_orders(users, scaled(prof.orders, scale), prof.name, seed, as_of).checkpoint()
-    items = generate_order_items(orders, products, prof.name, seed, scaled(prof.lines, scale)).checkpoint()
-    if prof.name != "bulk":
-        orders = recompute_order_totals(orders, items).checkpoint()
-    payments = generate_payments(orders, prof.name, as_of)
-    tables = {
+    users = pin("users", generate_users(spark, pools, scaled(prof.users, scale), prof.name, seed, as_of))
+    categories = pin("categories", generate_categories(spark, pools, prof.name, seed))
+    products = pin(
+        "products", generate_products(categories, pools, scaled(prof.products, scale), prof.name, seed, as_of)
+    )
+    orders = generate_orders(users, scaled(prof.orders, scale), prof.name, seed, as_of)
+    if prof.name == "bulk":
+        orders = pin("order_headers", orders)
+        items = pin("order_items", generate_order_items(orders, products, prof.name, seed, scaled(prof.lines, scale)))
+    else:
+        orders = orders.checkpoint()
+        items = pin("order_items", generate_order_items(orders, products, prof.name, seed))
+        orders = pin("order_headers", recompute_order_totals(orders, items))
+    payments = pin("payments", generate_payments(orders, prof.name, as_of))
+    return {
         "users": users, "categories": categories, "products": products,
         "order_headers": orders, "order_items": items, "payments": payments,
     }
-    return {name: df.select(*SPECS[name].names) for name, df in tables.items()}

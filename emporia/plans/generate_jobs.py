@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emporia.functions.columns import DEFAULT_AS_OF
 from emporia.operators import generate as gen
 from emporia.plans.common import Run, tables
-from emporia.sources.tables import load_report, reload_tables
+from emporia.sources.tables import load_report
 
 
 def _pools(spark: SparkSession, tables_dir: str) -> gen.Pools:
@@ -60,8 +60,8 @@ def assign_random(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFr
 
 def _dataset(spark: SparkSession, tables_dir: str, level: str, scale: float, label: str, out_dir: str | None) -> DataFrame:
     run = Run(spark, label, out_dir)
-    built = gen.generate_dataset(spark, _pools(spark, tables_dir), level, scale, 0, DEFAULT_AS_OF)
-    return load_report(reload_tables(built, run.dir))
+    written = gen.generate_dataset(spark, _pools(spark, tables_dir), level, scale, 0, DEFAULT_AS_OF, sink=run.write)
+    return load_report(written)
 
 
 def generate_light_dataset(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
