@@ -51,7 +51,7 @@ def build_session(
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """Return the shared checkpoint directory, registering ``fallback`` only if none is set."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not fallback:
             raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
