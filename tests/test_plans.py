@@ -49,3 +49,8 @@ def test_filters_and_columns_reach_the_scan(spark, data_root):
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,ENTREGADO)" in text
     tiers = formatted(report_jobs.price_tiers(spark, f"{data_root}/sf0.001"))
     assert "ReadSchema: struct<product_id:bigint,name:string,price:decimal(10,2)>" in tiers
+
+
+def test_first_delivered_lines_read_only_candidate_orders(spark, data_root):
+    text = formatted(report_jobs.sales_detail(spark, f"{data_root}/sf0.001"))
+    assert "PushedFilters: [In(order_id," in text
