@@ -77,6 +77,10 @@ def check_rules(tables: dict[str, DataFrame]) -> DataFrame:
 
 def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
     """Every row whose primary or unique key value occurs more than once (exact; NULLs never collide)."""
+    return _union(_unique_parts(tables), next(iter(tables.values()))).distinct()
+
+
+def _unique_parts(tables: dict[str, DataFrame]) -> list[DataFrame | None]:
     parts: list[DataFrame | None] = []
     for name, df in tables.items():
         spec = SPECS[name]
@@ -92,11 +96,15 @@ def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
                     F.col(spec.key).cast("bigint").alias("row_key"),
                 )
             )
-    return _union(parts, next(iter(tables.values()))).distinct()
+    return parts
 
 
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows whose non-NULL foreign key names no parent row (``foreign_key:<col>``)."""
+    return _union(_fk_parts(tables), next(iter(tables.values()))).distinct()
+
+
+def _fk_parts(tables: dict[str, DataFrame]) -> list[DataFrame | None]:
     parts: list[DataFrame | None] = []
     for name, df in tables.items():
         spec = SPECS[name]
@@ -113,7 +121,7 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
                     F.col(spec.key).cast("bigint").alias("row_key"),
                 )
             )
-    return _union(parts, next(iter(tables.values()))).distinct()
+    return parts
 
 
 def check_generated(order_items: DataFrame) -> DataFrame:
@@ -135,8 +143,8 @@ def integrity_audit(tables: dict[str, DataFrame]) -> DataFrame:
     for name, df in tables.items():
         spec = SPECS[name]
         parts.append(_tagged(df, spec, column_rules(spec) + check_rules_of(spec)))
-    parts.append(check_unique(tables))
-    parts.append(check_foreign_keys(tables))
+    parts += _unique_parts(tables)
+    parts += _fk_parts(tables)
     if "order_items" in tables:
         parts.append(check_generated(tables["order_items"]))
     return _union(parts, next(iter(tables.values()))).distinct()
