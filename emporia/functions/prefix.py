@@ -43,7 +43,8 @@ def prefix_sums(
         "_bucket",
         *[F.coalesce(F.sum(f"_t_{name}").over(bucket_w), F.lit(0)).alias(f"_p_{name}") for name in values],
     )
-    joined = local.join(totals, local[group].eqNullSafe(totals[group]) & (local["_bucket"] == totals["_bucket"]))
+    same_bucket = local[group].eqNullSafe(totals[group]) & (local["_bucket"] == totals["_bucket"])
+    joined = local.join(totals, same_bucket)
     joined = joined.drop(totals[group]).drop(totals["_bucket"])
     out = joined
     for name in values:

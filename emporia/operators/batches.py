@@ -145,7 +145,8 @@ def submission_outcomes(
             F.sum(F.col("quantity") * F.col("unit_price")).alias("_sum"),
         )
     )
-    tagged = subs.join(users_k, subs["user_id"] == users_k["_u"], "left").join(per_sub, "submission_id", "left")
+    tagged = subs.join(users_k, subs["user_id"] == users_k["_u"], "left")
+    tagged = tagged.join(per_sub, "submission_id", "left")
     reason = (
         F.when(F.col("_u_known").isNull(), F.lit("unknown_user"))
         .when(F.size("lines") == 0, F.lit("no_lines"))
@@ -176,7 +177,12 @@ def land_submissions(
         "submission_id", "user_id", "submitted_at", "total", "lines", F.size("lines").alias("_n_lines")
     )
     numbered = number_rows(
-        accepted, ["submission_id"], name="_position", start=0, weight="_n_lines", weight_before="_lines_before"
+        accepted,
+        ["submission_id"],
+        name="_position",
+        start=0,
+        weight="_n_lines",
+        weight_before="_lines_before",
     )
     new_orders = numbered.select(
         "submission_id",
@@ -216,17 +222,20 @@ def land_submissions(
 INGEST_ORDER_SUBMISSIONS_SQL = """
 WITH s AS (SELECT DISTINCT ON (submission_id) * FROM order_submissions),
 l AS (
-  SELECT s.submission_id, u.ln.product_id AS product_id, u.ln.quantity AS quantity, u.ln.unit_price AS unit_price
+  SELECT s.submission_id, u.ln.product_id AS product_id, u.ln.quantity AS quantity,
+         u.ln.unit_price AS unit_price
   FROM s, LATERAL (SELECT UNNEST(s.lines) AS ln) u),
 b AS (
   SELECT submission_id,
-         MAX(CASE WHEN product_id IS NULL OR product_id NOT IN (SELECT product_id FROM products WHERE product_id IS NOT NULL)
+         MAX(CASE WHEN product_id IS NULL
+                    OR product_id NOT IN (SELECT product_id FROM products WHERE product_id IS NOT NULL)
                     OR quantity IS NULL OR quantity < 1 OR unit_price IS NULL THEN 1 ELSE 0 END) AS bad,
          SUM(quantity * unit_price) AS tot
   FROM l GROUP BY submission_id),
 d AS (
   SELECT s.submission_id,
-    CASE WHEN s.user_id IS NULL OR s.user_id NOT IN (SELECT user_id FROM users WHERE user_id IS NOT NULL) THEN 'unknown_user'
+    CASE WHEN s.user_id IS NULL
+              OR s.user_id NOT IN (SELECT user_id FROM users WHERE user_id IS NOT NULL) THEN 'unknown_user'
          WHEN len(s.lines) = 0 THEN 'no_lines'
          WHEN b.bad = 1 THEN 'bad_line' END AS reason,
     CAST(len(s.lines) AS INTEGER) AS line_count, b.tot
@@ -338,7 +347,10 @@ def upsert_products(
     added = applied.groupBy(F.col("sku").alias("_s")).agg(F.sum("stock").alias("_add"))
     inserts = applied.filter(~F.col("exists") & (F.col("applied_before") == 0))
     inserted = assign_ids(
-        inserts.select("upsert_id", "category_id", "name", "price", "sku"), products, "product_id", ["upsert_id"]
+        inserts.select("upsert_id", "category_id", "name", "price", "sku"),
+        products,
+        "product_id",
+        ["upsert_id"],
     )
     inserted = inserted.join(added, inserted["sku"] == added["_s"]).select(
         "product_id", "category_id", "name", "price",
@@ -347,7 +359,9 @@ def upsert_products(
     touched = products.join(added, products["sku"] == added["_s"], "left")
     next_existing = touched.select(
         "product_id", "category_id", "name", "price",
-        F.when(F.col("_add").isNotNull(), (F.col("stock") + F.col("_add")).cast("int")).otherwise(F.col("stock")).alias("stock"),
+        F.when(F.col("_add").isNotNull(), (F.col("stock") + F.col("_add")).cast("int"))
+        .otherwise(F.col("stock"))
+        .alias("stock"),
         "sku",
         F.when(F.col("_add").isNotNull(), ts_ntz(as_of)).otherwise(F.col("created_at")).alias("created_at"),
         F.col("_add").isNotNull().alias("_changed"),

@@ -65,7 +65,11 @@ def _decide_unique(lines: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
             .select("block_no", (F.col("static_ok") & F.col("_clash").isNull()).alias("loaded"))
             .checkpoint(eager=True)
         )
-        diff = new_state.alias("n").join(state.alias("o"), "block_no").filter(F.col("n.loaded") != F.col("o.loaded"))
+        diff = (
+            new_state.alias("n")
+            .join(state.alias("o"), "block_no")
+            .filter(F.col("n.loaded") != F.col("o.loaded"))
+        )
         state = new_state
         if not diff.limit(1).collect():
             break
