@@ -284,3 +284,32 @@ def test_insert_with_rejects_keeps_rows_around_a_failure(spark):
     assert got == {1: (True, None, 8), 2: (False, "unique", None), 3: (True, None, 9),
                    4: (False, "not_null", None), 5: (False, "too_long", None)}
     assert {r.name: r.is_active for r in inserted.collect()} == {"Categoria Temp": True, "Categoria Final": True}
+
+
+def test_payment_reconciliation_issues(spark):
+    orders = spark.createDataFrame(
+        [order(1, total=D("10.00"), when=dt.datetime(2024, 5, 1)), order(2, total=None, when=dt.datetime(2024, 5, 1))],
+        ORDERS,
+    )
+    pays = spark.createDataFrame(
+        [(1, 1, dt.datetime(2024, 5, 2), "TARJETA", D("10.00"), None),
+         (2, 1, dt.datetime(2024, 4, 30), "PAYPAL", D("9.00"), None),
+         (3, 2, dt.datetime(2024, 5, 2), "TARJETA", D("5.00"), None),
+         (4, 9, dt.datetime(2024, 5, 2), "TARJETA", D("5.00"), None),
+         (5, None, dt.datetime(2024, 5, 2), "TARJETA", D("5.00"), None)],
+        PAYMENTS,
+    )
+    got = sorted((r.payment_id, r.issue) for r in reports.payment_reconciliation(pays, orders).collect())
+    assert got == [(1, "duplicate_payment"), (2, "amount_differs"), (2, "duplicate_payment"),
+                   (2, "paid_before_order"), (3, "amount_differs"), (4, "unknown_order")]
+
+
+def test_monthly_sales_counts_orders_without_lines(spark):
+    orders = spark.createDataFrame(
+        [order(1, status="PAGADO", when=dt.datetime(2024, 5, 1)), order(2, status="ENTREGADO", when=dt.datetime(2024, 5, 9)),
+         order(3, status="CANCELADO", when=dt.datetime(2024, 5, 9)), order(4, status="PAGADO", when=None)],
+        ORDERS,
+    )
+    items = spark.createDataFrame([(1, 1, 1, 2, D("3.00"), D("6.00")), (2, 3, 1, 1, D("3.00"), D("3.00"))], ITEMS)
+    rows = [(r.month, r.orders, r.revenue) for r in reports.monthly_sales(orders, items).collect()]
+    assert rows == [("2024-05", 2, D("6.00"))]
