@@ -89,6 +89,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_words: int = 12, s
     occurs more than once it is the longest. Documents without one have no row. Null or empty texts
     hold nothing; items of fewer words than a mask are too short to tell and are not looked for.
     """
+    docs, benchmark = (x.select(key, F.lower("text").alias("text")) for x, key in ((docs, "doc_id"), (benchmark, "item_id")))
     items = texts_only(benchmark, "item_id", "text").where("text is not null").distinct()
     known = pinned(seed_rows(items, "item_id").distinct())
     hits = seed_rows(docs, "doc_id", leading_bits(known)).withColumnRenamed("at", "doc_at")

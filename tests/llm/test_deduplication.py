@@ -116,7 +116,7 @@ def test_a_repeated_row_does_not_remove_itself(spark):
 
 def test_benchmark_passages_with_replaced_words(spark):
     dice = random.Random(5)
-    items = [invented(dice, n, 5000) for n in (40, 60, 14)] + [None, "", "too short"]
+    items = [invented(dice, n, 5000).replace("w1", "é") for n in (40, 60, 14)] + [None, "", "too short"]
     benchmark = spark.createDataFrame([(i, t, "x") for i, t in enumerate(items)] + [(0, items[0], "x")], "item_id long, text string, label string")
 
     def replaced(text, every):
