@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporia.llm.text import chunks, pinned, texts_only
-from emporia.llm.tokens import WordEncoder
+from emporia.llm.tokens import word_encoder
 
 PARTITION_ROWS = 50_000
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -32,7 +32,7 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int =
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         for batch, texts in chunks(batches):
             ids, lengths = encoder.encode(texts)
             rows = []

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.llm.text import chunks
-from emporia.llm.tokens import WordEncoder
+from emporia.llm.tokens import word_encoder
 
 GROUP = ["source", "lang", "tokenizer_version"]
 
@@ -27,7 +27,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, version: str) -> DataFrame:
     """``(doc_id, source, lang, tokenizer_version, n_tokens)`` for every document; null texts have none."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         for batch, texts in chunks(batches):
             counts = pa.array(encoder.encode(texts)[1].astype(np.int64))
             columns = [batch.column(c) for c in ("doc_id", "source", "lang")]

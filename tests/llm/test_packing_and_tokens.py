@@ -23,7 +23,7 @@ def tokenizer() -> str:
 
 def test_every_token_is_packed_once(spark, tokenizer):
     dice = random.Random(1)
-    texts = odd_texts() + [invented(dice, dice.randint(1, 900)) for _ in range(60)] + ["It's 12% <|endoftext|>x ΣΑΣ"]
+    texts = odd_texts() + [invented(dice, dice.randint(1, 900)) for _ in range(60)] + ["It's 12% <|endoftext|>x ΣΑΣ", "Don't, we'll... (see \"a-b\"), e\u0301, x…, 'so', THE!!'s 3.5%; =\u0338, ok,'s i.e.: A.\x1c b,\u00a0c"]
     found = packing.pack_documents(documents(spark, texts), tokenizer, with_ids=True)
     known = Tokenizer.from_file(tokenizer)
     whole, places = defaultdict(dict), defaultdict(list)
