@@ -46,13 +46,13 @@ def domain_regex(domains: Iterable[str]) -> str:
 
 
 def draw(seed: int, label: str, *keys: Column) -> Column:
-    """A portable pseudo-random bigint in [0, 2**32) from a seed, a label and row keys.
+    """A portable pseudo-random bigint in [0, 2**60) from a seed, a label and row keys.
 
     It depends only on its inputs, never on partitioning or task order, so every rerun and every
     engine that can compute md5 gives the same value.
     """
     text = F.concat_ws("|", F.lit(str(seed)), F.lit(label), *[k.cast("string") for k in keys])
-    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
+    return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("bigint")
 
 
 def draw_between(seed: int, label: str, low: int, high: int, *keys: Column) -> Column:
@@ -62,10 +62,4 @@ def draw_between(seed: int, label: str, low: int, high: int, *keys: Column) -> C
 
 def draw_unit(seed: int, label: str, *keys: Column) -> Column:
     """A portable draw in [0, 1)."""
-    return draw(seed, label, *keys).cast("double") / F.lit(4294967296.0)
-
-
-def pick(words: list[str], index: Column) -> Column:
-    """Element ``index`` (0-based, taken modulo the list size) of a fixed word list."""
-    arr = F.array(*[F.lit(w) for w in words])
-    return F.element_at(arr, (F.pmod(index, F.lit(len(words))) + 1).cast("int"))
+    return draw(seed, label, *keys).cast("double") / F.lit(float(1 << 60))

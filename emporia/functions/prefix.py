@@ -31,7 +31,8 @@ def prefix_sums(
     for name, value in values.items():
         tagged = tagged.withColumn(f"_v_{name}", value)
     local_w = Window.partitionBy(group, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    local = tagged
+    # Rows that arrive partitioned by the group alone would satisfy the window and stay in one task.
+    local = tagged.repartition(group, "_bucket")
     for name in values:
         local = local.withColumn(f"_l_{name}", F.coalesce(F.sum(f"_v_{name}").over(local_w), F.lit(0)))
     totals = tagged.groupBy(group, "_bucket").agg(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporia.functions.columns import DEFAULT_AS_OF, ts_ntz
-from emporia.functions.joins import broadcast_if_small
+from emporia.functions.joins import broadcast_if_small, has_rows
 from emporia.functions.prefix import prefix_sums
 from emporia.operators.keys import assign_ids, number_rows
 from emporia.session import ensure_checkpoint_dir
@@ -46,6 +46,31 @@ def purchase_reasons(requests: DataFrame, users: DataFrame, products: DataFrame)
     return tagged.withColumn("reason", reason).drop("_u", "_u_known", "_p")
 
 
+def decide_purchases(products: DataFrame, users: DataFrame, requests: DataFrame) -> DataFrame:
+    """The distinct one-unit requests with ``reason``, NULL if accepted, decided in request_id order.
+
+    A product accepts its first valid requests up to its stock (NULL or below 1 accepts none).
+    """
+    ensure_checkpoint_dir(requests.sparkSession)
+    tagged = purchase_reasons(requests, users, products).checkpoint(eager=True)
+    valid = tagged.filter(F.col("reason").isNull())
+    ranked = prefix_sums(valid, "product_id", "request_id", {"earlier": F.lit(1)})
+    sold_out = F.when(F.col("earlier") >= F.coalesce("stock", F.lit(0)), F.lit("out_of_stock"))
+    decided = ranked.withColumn("reason", sold_out).drop("earlier")
+    return tagged.filter(F.col("reason").isNotNull()).unionByName(decided).checkpoint(eager=True)
+
+
+def purchase_orders(accepted: DataFrame, as_of: str) -> DataFrame:
+    """The PAGADO orders, still without keys, of accepted requests."""
+    return accepted.select(
+        "request_id",
+        "user_id",
+        ts_ntz(as_of).alias("ordered_at"),
+        F.lit("PAGADO").alias("status"),
+        F.col("total").cast("decimal(12,2)").alias("total"),
+    )
+
+
 def flash_sale_purchases(
     products: DataFrame,
     orders: DataFrame,
@@ -56,22 +81,10 @@ def flash_sale_purchases(
     """Apply one-unit purchase requests against stock in request_id order.
 
     Returns (outcomes, next products, new orders). Outcomes have request_id, accepted, reason
-    (unknown_user, unknown_product, out_of_stock). A product accepts its first valid requests up to
-    its stock (NULL or below 1 accepts none); each accepted request lowers the stock by one and
+    (unknown_user, unknown_product, out_of_stock). Each accepted request lowers the stock by one and
     adds a PAGADO order for the request's user and total dated ``as_of``.
     """
-    tagged = purchase_reasons(requests, users, products)
-    valid = tagged.filter(F.col("reason").isNull())
-    ranked = prefix_sums(valid, "product_id", "request_id", {"earlier": F.lit(1)})
-    decided_valid = ranked.withColumn(
-        "reason",
-        F.when(F.col("earlier") < F.coalesce(F.col("stock"), F.lit(0)), F.lit(None).cast("string")).otherwise(
-            F.lit("out_of_stock")
-        ),
-    ).drop("earlier")
-    decided = tagged.filter(F.col("reason").isNotNull()).unionByName(decided_valid)
-    ensure_checkpoint_dir(decided.sparkSession)
-    decided = decided.checkpoint(eager=True)
+    decided = decide_purchases(products, users, requests)
     outcomes = decided.select("request_id", F.col("reason").isNull().alias("accepted"), "reason")
     accepted = decided.filter(F.col("reason").isNull())
     taken = accepted.groupBy(F.col("product_id").alias("_p")).agg(F.count(F.lit(1)).alias("_taken"))
@@ -83,19 +96,7 @@ def flash_sale_purchases(
             for c in products.columns
         ]
     )
-    new_orders = assign_ids(
-        accepted.select(
-            "request_id",
-            "user_id",
-            ts_ntz(as_of).alias("ordered_at"),
-            F.lit("PAGADO").alias("status"),
-            F.col("total").cast("decimal(12,2)").alias("total"),
-        ),
-        orders,
-        "order_id",
-        ["request_id"],
-    )
-    return outcomes, next_products, new_orders
+    return outcomes, next_products, assign_ids(purchase_orders(accepted, as_of), orders, "order_id", ["request_id"])
 
 
 FLASH_SALE_PURCHASES_SQL = """
@@ -265,7 +266,6 @@ def upsert_products(
     categories: DataFrame,
     records: DataFrame,
     as_of: str = DEFAULT_AS_OF,
-    max_passes: int | None = None,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Apply batches of product records in batch_id order, each batch whole or not at all.
 
@@ -307,15 +307,28 @@ def upsert_products(
         .select("batch_id").distinct().withColumn("dup", F.lit(True))
     )
     recs = recs.join(dup, "batch_id", "left").withColumn("dup", F.coalesce(F.col("dup"), F.lit(False)))
-    recs = recs.checkpoint(eager=True)
+    shared = recs.groupBy("sku").agg(F.count_distinct("batch_id").alias("_b")).filter(F.col("_b") > 1)
+    recs = recs.join(shared, "sku", "left").withColumn("shared", F.col("_b").isNotNull()).checkpoint(eager=True)
 
-    state = recs.select("batch_id", (~F.col("dup")).alias("ok")).distinct()
-    passes = 0
+    def lands(added: Column, applied: Column) -> Column:
+        """Whether a record lands after ``applied`` earlier records of its sku added ``added`` units."""
+        stock_after = F.coalesce(F.col("init_stock"), F.lit(0)) + added + F.col("stock")
+        existing_bad = F.col("exists") & (F.col("init_bad") == 1)
+        update_ok = ~existing_bad & F.coalesce(stock_after >= 0, F.lit(False))
+        return F.when(F.col("exists") | (applied > 0), update_ok).otherwise(F.col("insert_ok"))
+
+    # Records that share their sku with no other batch are decided once, the others in every pass.
+    alone = F.col("shared") | lands(F.lit(0), F.lit(0))
+    state = (
+        recs.groupBy("batch_id")
+        .agg(F.min(~F.col("dup") & F.coalesce(alone, F.lit(True))).alias("alone_ok"))
+        .withColumn("ok", F.col("alone_ok"))
+        .checkpoint(eager=True)
+    )
+    contested = recs.filter("shared").checkpoint(eager=True)
     while True:
-        passes += 1
-        with_ok = recs.join(state, "batch_id")
         before = prefix_sums(
-            with_ok,
+            contested.join(state.select("batch_id", "ok"), "batch_id"),
             "sku",
             "batch_id",
             {
@@ -323,24 +336,16 @@ def upsert_products(
                 "applied_before": F.when(F.col("ok"), F.lit(1)).otherwise(F.lit(0)),
             },
         )
-        known = F.col("exists") | (F.col("applied_before") > 0)
-        stock_after = F.coalesce(F.col("init_stock"), F.lit(0)) + F.col("added_before") + F.col("stock")
-        existing_bad = F.col("exists") & (F.col("init_bad") == 1)
-        update_ok = ~existing_bad & F.coalesce(stock_after >= 0, F.lit(False))
-        rec_ok = F.when(known, update_ok).otherwise(F.col("insert_ok"))
-        new_state = (
-            before.withColumn("_rec_ok", rec_ok)
-            .groupBy("batch_id")
-            .agg((F.min(F.col("_rec_ok").cast("int")) == 1).alias("ok"), F.max("dup").alias("_dup"))
-            .select("batch_id", (F.col("ok") & ~F.col("_dup")).alias("ok"))
+        failed = before.filter(~lands(F.col("added_before"), F.col("applied_before"))).select("batch_id").distinct()
+        now = F.col("alone_ok") & F.col("_failed").isNull()
+        state = (
+            state.join(failed.withColumn("_failed", F.lit(True)), "batch_id", "left")
+            .select("batch_id", "alone_ok", now.alias("ok"), (now != F.col("ok")).alias("changed"))
             .checkpoint(eager=True)
         )
-        changed = new_state.alias("n").join(state.alias("o"), "batch_id").filter(
-            F.col("n.ok") != F.col("o.ok")
-        )
-        state = new_state
-        if not changed.limit(1).collect() or (max_passes is not None and passes >= max_passes):
+        if not has_rows(state.filter("changed")):
             break
+    state = state.select("batch_id", "ok")
 
     applied = recs.join(state.filter("ok"), "batch_id", "left_semi")
     applied = prefix_sums(applied, "sku", "batch_id", {"applied_before": F.lit(1)}).checkpoint(eager=True)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporia.functions.columns import DEFAULT_AS_OF, ts_ntz
+from emporia.functions.joins import has_rows
 from emporia.operators.inserts import conform
 from emporia.schema import LOAD_COLUMNS, SPECS
 from emporia.session import ensure_checkpoint_dir
@@ -34,52 +35,30 @@ def _decide_unique(lines: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     Also returns the (key value, block_no) pairs that break uniqueness under the final outcomes:
     repeated within their block, or already present in an earlier loaded block.
     """
-    static = lines.groupBy("block_no").agg(
-        F.max(F.col("bad").cast("int")).alias("_bad"), F.count(F.lit(1)).alias("lines")
-    )
     pairs = lines.filter(F.col(key).isNotNull()).groupBy(key, "block_no").agg(F.count(F.lit(1)).alias("_n"))
-    pairs = pairs.persist()
+    # Only keys that lines share can fail a block, so later passes look at no others.
+    shared = pairs.groupBy(key).agg(F.sum("_n").alias("_all")).filter(F.col("_all") > 1).select(key)
+    pairs = pairs.join(shared, key).checkpoint()
     repeated = pairs.filter(F.col("_n") > 1).select(key, "block_no")
-    dup_blocks = repeated.select("block_no").distinct().withColumn("_dup", F.lit(1))
-    static = static.join(dup_blocks, "block_no", "left").select(
-        "block_no", "lines", ((F.col("_bad") == 0) & F.col("_dup").isNull()).alias("static_ok")
-    ).persist()
-    state = static.select("block_no", F.col("static_ok").alias("loaded"))
-    counted = pairs
     pairs = pairs.select(key, "block_no")
+    static = (
+        _decide_simple(lines)
+        .join(repeated.select("block_no").distinct().withColumn("_dup", F.lit(True)), "block_no", "left")
+        .select("block_no", "lines", (F.col("loaded") & F.col("_dup").isNull()).alias("static_ok"))
+    )
+    state = static.withColumns({"loaded": F.col("static_ok"), "changed": F.lit(True)}).checkpoint()
     while True:
-        first_loaded = (
-            pairs.join(state.filter("loaded"), "block_no")
-            .groupBy(key)
-            .agg(F.min("block_no").alias("_first"))
-        )
-        clash = (
-            pairs.join(first_loaded, key)
-            .filter(F.col("block_no") > F.col("_first"))
-            .select("block_no")
-            .distinct()
-            .withColumn("_clash", F.lit(1))
-        )
-        new_state = (
-            static.join(clash, "block_no", "left")
-            .select("block_no", (F.col("static_ok") & F.col("_clash").isNull()).alias("loaded"))
-            .checkpoint(eager=True)
-        )
-        diff = (
-            new_state.alias("n")
-            .join(state.alias("o"), "block_no")
-            .filter(F.col("n.loaded") != F.col("o.loaded"))
+        first = pairs.join(state.filter("loaded"), "block_no").groupBy(key).agg(F.min("block_no").alias("_first"))
+        clashing = pairs.join(first, key).filter(F.col("block_no") > F.col("_first")).select(key, "block_no")
+        if not has_rows(state.filter("changed")):
+            return state.select("block_no", "lines", "loaded"), repeated.unionByName(clashing).distinct().checkpoint()
+        clash = clashing.select("block_no").distinct().withColumn("_clash", F.lit(True))
+        now = F.col("static_ok") & F.col("_clash").isNull()
+        state = (
+            state.join(clash, "block_no", "left")
+            .select("block_no", "lines", "static_ok", now.alias("loaded"), (now != F.col("loaded")).alias("changed"))
+            .checkpoint()
         )
-        state = new_state
-        if not diff.limit(1).collect():
-            break
-    decided = static.join(state, "block_no").select("block_no", "lines", "loaded").checkpoint(eager=True)
-    first_loaded = pairs.join(decided.filter("loaded"), "block_no").groupBy(key).agg(F.min("block_no").alias("_first"))
-    clashing = pairs.join(first_loaded, key).filter(F.col("block_no") > F.col("_first")).select(key, "block_no")
-    breaking = repeated.unionByName(clashing).distinct().checkpoint(eager=True)
-    static.unpersist()
-    counted.unpersist()
-    return decided, breaking
 
 
 def _decide_simple(lines: DataFrame) -> DataFrame:

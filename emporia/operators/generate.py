@@ -46,11 +46,6 @@ PROFILES = {
     "bulk": Profile("bulk", 100_000, 50, 100_000, 1_000_000, 500_000, 500_000),
 }
 
-# Category names of the light profile, as the light loader inserts them.
-LIGHT_CATEGORY_NAMES = (
-    "Electrónica", "Hogar", "Ropa", "Deportes", "Juguetes", "Libros", "Salud", "Muebles", "Jardín", "Mascotas",
-)
-
 # Letters folded to ASCII when building email local parts.
 _ACCENTED = "áéíóúàèìòùäëïöüâêîôûñçÁÉÍÓÚÀÈÌÒÙÄËÏÖÜÂÊÎÔÛÑÇ"
 _FOLDED = "aeiouaeiouaeiouaeiouncAEIOUAEIOUAEIOUAEIOUNC"
@@ -67,38 +62,18 @@ def scaled(n: int, scale: float) -> int:
 
 # --------------------------------------------------------------------------- random pool choice
 
-def _is_prime(n: int) -> bool:
-    if n < 2:
-        return False
-    for p in (2, 3, 5, 7, 11, 13, 17, 19, 23, 29, 31, 37):
-        if n % p == 0:
-            return n == p
-    d, r = n - 1, 0
-    while d % 2 == 0:
-        d //= 2
-        r += 1
-    for a in (2, 3, 5, 7, 11, 13, 17, 19, 23, 29, 31, 37):
-        x = pow(a, d, n)
-        if x in (1, n - 1):
-            continue
-        for _ in range(r - 1):
-            x = pow(x, 2, n)
-            if x == n - 1:
-                break
-        else:
-            return False
-    return True
-
-
-def _strides(n: int, count: int = 16) -> list[int]:
-    """Step sizes coprime to ``n`` and spread over [1, n): residues of primes larger than ``n``."""
-    out = []
-    for i in range(count):
-        c = n + 1 + (i * 40503 * max(n, 1)) // 65536 + i
-        while not _is_prime(c):
-            c += 1
-        out.append(c % n if n > 1 else 0)
-    return out
+def distinct_draws(seed: int, label: str, k: int, n: Column, *keys: Column) -> Column:
+    """An array of ``k`` different draws from 0..n-1, every ordered choice being equally likely.
+
+    Draw i picks one of the n - i values that are left: it counts up past those taken already.
+    """
+
+    def add(taken: Column, i: Column) -> Column:
+        left = F.pmod(draw(seed, label, *keys, i), n - i)
+        value = F.aggregate(F.array_sort(taken), left, lambda x, t: x + F.when(t <= x, 1).otherwise(0).cast("bigint"))
+        return F.concat(taken, F.array(value))
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(k - 1)), F.array().cast("array<bigint>"), add)
 
 
 def number_pool(pool: DataFrame, index: str = "_pool_idx") -> tuple[DataFrame, int]:
@@ -121,30 +96,21 @@ def assign_random(
     """Attach ``k`` randomly chosen pool rows to each row of ``rows`` (identified by ``key``).
 
     Adds ``draw_no`` (0..k-1) and the pool's columns. Without replacement the ``k`` choices of a
-    row are distinct (``k`` may not exceed the pool size): they walk the pool from a random start
-    with a random step coprime to its size. Draws depend only on (seed, label, key, draw_no). The
-    pool is numbered once and joined on the drawn index, an equi-join with no cross product.
+    row are distinct (``k`` may not exceed the pool size). Draws depend only on (seed, label, key,
+    draw_no). The pool is numbered once and joined on the drawn index, an equi-join with no cross product.
     """
     pool_n, n = numbered if numbered is not None else number_pool(pool)
     if n == 0:
         raise ValueError("cannot draw from an empty pool")
     if not replace and k > n:
         raise ValueError(f"cannot draw {k} distinct rows from a pool of {n}")
-    expanded = rows.select("*", F.posexplode(F.array_repeat(F.lit(0), k)).alias("draw_no", "_unused")).drop(
-        "_unused"
-    )
     rk = F.col(key)
     if replace:
-        idx = F.pmod(draw(seed, label, rk, F.col("draw_no")), F.lit(n))
+        places = F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: F.pmod(draw(seed, label, rk, i), F.lit(n)))
     else:
-        strides = _strides(n)
-        start = F.pmod(draw(seed, f"{label}:start", rk), F.lit(n))
-        step = F.element_at(
-            F.array(*[F.lit(s) for s in strides]),
-            (F.pmod(draw(seed, f"{label}:step", rk), F.lit(len(strides))) + 1).cast("int"),
-        )
-        idx = F.pmod(start + F.col("draw_no") * step, F.lit(n))
-    return expanded.withColumn("_pool_idx", idx.cast("bigint")).join(pool_n, "_pool_idx").drop("_pool_idx")
+        places = distinct_draws(seed, label, k, F.lit(n).cast("bigint"), rk)
+    expanded = rows.select("*", F.posexplode(places).alias("draw_no", "_pool_idx"))
+    return expanded.join(pool_n, "_pool_idx").drop("_pool_idx")
 
 
 def pick_one(rows: DataFrame, key: str, pool: DataFrame, column: str, alias: str, seed: int, label: str) -> DataFrame:
@@ -258,54 +224,34 @@ def generate_users(
 def generate_categories(
     spark: SparkSession, pools: Pools, level: str = "medium", seed: int = 0
 ) -> DataFrame:
-    """Uniquely named categories with a short description, as the profile names them.
-
-    light: the ten fixed names; medium: ``<Word> <1-999>`` over distinct words; bulk:
-    ``Categoria <i> - <word>``.
-    """
-    prof = profile(level)
-    n = prof.categories
-    base = spark.range(1, n + 1).withColumnRenamed("id", "category_id")
+    """As many categories as the profile has, each named by a random word and its number, described by three more."""
+    base = spark.range(1, profile(level).categories + 1).withColumnRenamed("id", "category_id")
     described = pick_word(base, "category_id", pools, "words", "d", seed, "desc", k=3)
     descriptions = described.groupBy("category_id").agg(
         F.concat(F.initcap(F.concat_ws(" ", F.sort_array(F.collect_list(F.struct("draw_no", "d"))).getField("d"))), F.lit("."))
         .alias("description")
     )
-    if prof.name == "light":
-        names = F.element_at(F.array(*[F.lit(x) for x in LIGHT_CATEGORY_NAMES]), F.col("category_id").cast("int"))
-        named = base.withColumn("name", names)
-    elif prof.name == "medium":
-        number = draw_between(seed, "catnum", 1, 999, F.col("category_id"))
-        named = _distinct_word_names(spark, base, pools, seed).select(
-            "category_id", F.concat(F.initcap(F.col("w")), F.lit(" "), number.cast("string")).alias("name")
-        )
-    else:
-        words = pick_word(base, "category_id", pools, "words", "w", seed, "catword")
-        named = words.select(
-            "category_id",
-            F.concat(F.lit("Categoria "), (F.col("category_id") - 1).cast("string"), F.lit(" - "), F.col("w")).alias("name"),
-        )
-    return named.join(descriptions, "category_id").select(
-        "category_id", F.substring("name", 1, 50).alias("name"), "description", F.lit(True).alias("is_active")
+    named = pick_word(base, "category_id", pools, "words", "w", seed, "catword").select(
+        "category_id", F.concat_ws(" ", F.initcap("w"), F.col("category_id").cast("string")).alias("name")
     )
+    return named.join(descriptions, "category_id").select("category_id", "name", "description", F.lit(True).alias("is_active"))
 
 
-def _distinct_word_names(spark: SparkSession, base: DataFrame, pools: Pools, seed: int) -> DataFrame:
-    """One distinct pool word per row of ``base`` (rows numbered 1..n), chosen reproducibly."""
-    one = spark.range(1).select(F.lit(0).alias("category_id").cast("bigint"))
-    n = base.count()
-    walk = pick_word(one, "category_id", pools, "words", "w", seed, "catwords", k=n, replace=False, keep_draw=True)
-    return walk.select((F.col("draw_no") + 1).cast("bigint").alias("category_id"), "w").join(base, "category_id")
+def _digits(number: Column, width: int) -> Column:
+    """``number`` in at least ``width`` digits; longer ones are kept whole."""
+    text = number.cast("string")
+    return F.lpad(text, F.greatest(F.length(text), F.lit(width)), "0")
 
 
-def _ean13(body12: Column) -> Column:
-    """``body12`` (12 digits) followed by its EAN-13 check digit."""
-    digits = [F.substring(body12, i, 1).cast("int") for i in range(1, 13)]
+def ean13(prefix: str, number: Column) -> Column:
+    """``prefix`` (3 digits), ``number`` in 9 digits, or more beyond a billion, and the EAN-13 check digit."""
+    body = F.concat(F.lit(prefix), _digits(number, 9))
+    digits = [F.substring(body, i, 1).cast("int") for i in range(1, 13)]
     weighted = digits[0]
     for i, d in enumerate(digits[1:], start=2):
         weighted = weighted + d * (3 if i % 2 == 0 else 1)
     check = F.pmod(F.lit(10) - F.pmod(weighted, F.lit(10)), F.lit(10))
-    return F.concat(body12, check.cast("string"))
+    return F.concat(body, check.cast("string"))
 
 
 def generate_products(
@@ -314,7 +260,7 @@ def generate_products(
     """``count`` products with a random existing category, a price, a stock and a unique SKU.
 
     light: two words, 10.00-1000.00, stock 0-100, EAN-13; medium: three words, 5.00-500.00,
-    stock 10-500, ``AB-12345678``; bulk: ``Prod <word>``, whole 10-100, stock 100, EAN-13.
+    stock 10-500, ``AB-12345678``; bulk: one word, whole 10-100, stock 100, EAN-13.
     """
     spark = categories.sparkSession
     prof = profile(level)
@@ -329,26 +275,20 @@ def generate_products(
     if prof.name == "light":
         price = draw_between(seed, "price", 1000, 100000, pid).cast("decimal(12,2)") / 100
         stock = draw_between(seed, "stock", 0, 100, pid)
-        sku = _ean13(F.concat(F.lit("750"), F.lpad(pid.cast("string"), 9, "0")))
-        name = F.col("_words")
+        sku = ean13("750", pid)
     elif prof.name == "medium":
         price = draw_between(seed, "price", 500, 50000, pid).cast("decimal(12,2)") / 100
         stock = draw_between(seed, "stock", 10, 500, pid)
-        letters = F.concat(
-            F.char(F.lit(65) + F.pmod(F.floor(pid / 100_000_000 / 26), F.lit(26))),
-            F.char(F.lit(65) + F.pmod(F.floor(pid / 100_000_000), F.lit(26))),
-        )
-        sku = F.concat(letters, F.lit("-"), F.lpad(F.pmod(pid, F.lit(100_000_000)).cast("string"), 8, "0"))
-        name = F.initcap(F.col("_words"))
+        letters = [F.char(F.lit(65) + draw_between(seed, f"letter{i}", 0, 25, pid)) for i in range(2)]
+        sku = F.concat(*letters, F.lit("-"), _digits(pid, 8))
     else:
         price = draw_between(seed, "price", 10, 100, pid)
         stock = F.lit(100)
-        sku = _ean13(F.concat(F.lit("780"), F.lpad(pid.cast("string"), 9, "0")))
-        name = F.concat(F.lit("Prod "), F.col("_words"))
+        sku = ean13("780", pid)
     return with_cat.join(names, "product_id").select(
         "product_id",
         "category_id",
-        name.alias("name"),
+        F.initcap("_words").alias("name"),
         price.cast("decimal(10,2)").alias("price"),
         stock.cast("int").alias("stock"),
         sku.alias("sku"),

@@ -11,11 +11,13 @@ from emporia.operators.keys import max_key
 from emporia.plans.common import Run, tables
 
 
-def flash_sale_purchases(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def flash_sale_purchases(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, as_of: str = DEFAULT_AS_OF
+) -> DataFrame:
     """Apply one-unit purchase requests against stock in request order."""
     p, o, u, r = tables(spark, tables_dir, "products", "order_headers", "users", "purchase_requests")
-    run = Run(spark, "flash_sale_purchases", out_dir)
-    outcomes, next_products, new_orders = batches.flash_sale_purchases(p, o, u, r, DEFAULT_AS_OF)
+    run = Run(spark, "flash_sale_purchases", out_dir, tables_dir)
+    outcomes, next_products, new_orders = batches.flash_sale_purchases(p, o, u, r, as_of)
     outcomes.write.parquet(run.path("request_outcomes"))
     result = spark.read.parquet(run.path("request_outcomes"))
     run.write("products", next_products)
@@ -30,7 +32,7 @@ def ingest_order_submissions(spark: SparkSession, tables_dir: str, out_dir: str
     s, u, p, o, i, pay = tables(
         spark, tables_dir, "order_submissions", "users", "products", "order_headers", "order_items", "payments"
     )
-    run = Run(spark, "ingest_order_submissions", out_dir)
+    run = Run(spark, "ingest_order_submissions", out_dir, tables_dir)
     decided = batches.submission_outcomes(s, u, p)
     decided.write.parquet(run.path("submission_outcomes"))
     decided = spark.read.parquet(run.path("submission_outcomes"))
@@ -46,11 +48,13 @@ def ingest_order_submissions(spark: SparkSession, tables_dir: str, out_dir: str
     return decided.select("submission_id", "accepted", "reason", "line_count", "total")
 
 
-def upsert_products(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def upsert_products(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, as_of: str = DEFAULT_AS_OF
+) -> DataFrame:
     """Apply batches of product records: new skus insert, known skus add stock; batches are atomic."""
     p, c, up = tables(spark, tables_dir, "products", "categories", "product_upserts")
-    run = Run(spark, "upsert_products", out_dir)
-    changed, next_products, outcomes = batches.upsert_products(p, c, up, DEFAULT_AS_OF)
+    run = Run(spark, "upsert_products", out_dir, tables_dir)
+    changed, next_products, outcomes = batches.upsert_products(p, c, up, as_of)
     next_products = run.write("products", next_products)
     outcomes.filter(~F.col("ok")).select("batch_id").write.parquet(run.path("failed_batches"))
     changed.write.parquet(run.path("products_changed"))
@@ -59,9 +63,9 @@ def upsert_products(spark: SparkSession, tables_dir: str, out_dir: str | None =
     )
 
 
-def upsert_batch_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def upsert_batch_outcomes(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One row per product_upserts batch: whether it landed whole, and how many records it held."""
     p, c, up = tables(spark, tables_dir, "products", "categories", "product_upserts")
-    _, _, outcomes = batches.upsert_products(p, c, up, DEFAULT_AS_OF)
+    _, _, outcomes = batches.upsert_products(p, c, up, as_of)
     sizes = up.groupBy("batch_id").agg(F.count(F.lit(1)).alias("records"))
     return outcomes.join(sizes, "batch_id").select("batch_id", F.col("ok").alias("landed"), "records")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from emporia.plans import (
     batch_jobs,
@@ -17,75 +18,13 @@ from emporia.plans import (
     table_jobs,
 )
 
-JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    "category_sales": report_jobs.category_sales,
-    "sales_detail": report_jobs.sales_detail,
-    "sales_detail_export": report_jobs.sales_detail_export,
-    "above_category_average": report_jobs.above_category_average,
-    "latest_order_per_user": report_jobs.latest_order_per_user,
-    "users_without_orders": report_jobs.users_without_orders,
-    "vip_customers": report_jobs.vip_customers,
-    "price_tiers": report_jobs.price_tiers,
-    "orders_by_weekday": report_jobs.orders_by_weekday,
-    "users_by_email_domain": report_jobs.users_by_email_domain,
-    "top_products_per_category": report_jobs.top_products_per_category,
-    "order_count": report_jobs.order_count,
-    "order_total_mismatches": report_jobs.order_total_mismatches,
-    "reprice_by_category": maintenance_jobs.reprice_by_category,
-    "restock": maintenance_jobs.restock,
-    "cancel_stale_orders": maintenance_jobs.cancel_stale_orders,
-    "deactivate_users_without_orders": maintenance_jobs.deactivate_users_without_orders,
-    "recompute_order_totals": maintenance_jobs.recompute_order_totals,
-    "drop_empty_categories": maintenance_jobs.drop_empty_categories,
-    "purge_cancelled_items": maintenance_jobs.purge_cancelled_items,
-    "soft_delete_orders": maintenance_jobs.soft_delete_orders,
-    "archive_products": maintenance_jobs.archive_products,
-    "delete_orders": maintenance_jobs.delete_orders,
-    "log_inactive_users": maintenance_jobs.log_inactive_users,
-    "backfill_payments": maintenance_jobs.backfill_payments,
-    "insert_ignore_categories": maintenance_jobs.insert_ignore_categories,
-    "insert_ignore_products": maintenance_jobs.insert_ignore_products,
-    "pay_pending_orders": maintenance_jobs.pay_pending_orders,
-    "insert_with_rejects": maintenance_jobs.insert_with_rejects,
-    "guarded_update": maintenance_jobs.guarded_update,
-    "append_rows": maintenance_jobs.append_rows,
-    "settle_orders": maintenance_jobs.settle_orders,
-    "cancel_stale_and_purge": maintenance_jobs.cancel_stale_and_purge,
-    "deactivate_and_log_inactive": maintenance_jobs.deactivate_and_log_inactive,
-    "read_table": table_jobs.read_table,
-    "create_like": table_jobs.create_like,
-    "key_range": table_jobs.key_range,
-    "load_report": table_jobs.load_report,
-    "assign_ids": table_jobs.assign_ids,
-    "with_subtotal": table_jobs.with_subtotal,
-    "check_columns": table_jobs.check_columns,
-    "check_rules": table_jobs.check_rules,
-    "check_unique": table_jobs.check_unique,
-    "check_foreign_keys": table_jobs.check_foreign_keys,
-    "integrity_audit": table_jobs.integrity_audit,
-    "flash_sale_purchases": batch_jobs.flash_sale_purchases,
-    "ingest_order_submissions": batch_jobs.ingest_order_submissions,
-    "upsert_products": batch_jobs.upsert_products,
-    "bulk_load_tables": load_jobs.bulk_load_tables,
-    "export_tsv_blocks": load_jobs.export_tsv_blocks,
-    "stream_category_sales": stream_jobs.stream_category_sales,
-    "stream_orders_by_weekday": stream_jobs.stream_orders_by_weekday,
-    "stream_flash_sale_purchases": stream_jobs.stream_flash_sale_purchases,
-    "stream_ingest_order_submissions": stream_jobs.stream_ingest_order_submissions,
-    "generate_users": generate_jobs.generate_users,
-    "generate_categories": generate_jobs.generate_categories,
-    "generate_products": generate_jobs.generate_products,
-    "generate_orders": generate_jobs.generate_orders,
-    "generate_order_items": generate_jobs.generate_order_items,
-    "generate_payments": generate_jobs.generate_payments,
-    "assign_random": generate_jobs.assign_random,
-    "generate_light_dataset": generate_jobs.generate_light_dataset,
-    "generate_medium_dataset": generate_jobs.generate_medium_dataset,
-    "generate_bulk_dataset": generate_jobs.generate_bulk_dataset,
-    "replay_maintenance_script": replay_jobs.replay_maintenance_script,
-    "integrity_summary": table_jobs.integrity_summary,
-    "payment_reconciliation": report_jobs.payment_reconciliation,
-    "monthly_sales": report_jobs.monthly_sales,
-    "upsert_batch_outcomes": batch_jobs.upsert_batch_outcomes,
-    "bulk_load_rejects": load_jobs.bulk_load_rejects,
+MODULES = (
+    report_jobs, maintenance_jobs, table_jobs, batch_jobs, load_jobs, stream_jobs, generate_jobs, replay_jobs
+)
+# The public functions that these modules define themselves.
+JOBS: dict[str, Callable[..., DataFrame]] = {
+    name: job
+    for module in MODULES
+    for name, job in inspect.getmembers(module, inspect.isfunction)
+    if job.__module__ == module.__name__ and not name.startswith("_")
 }

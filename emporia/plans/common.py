@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emporia.schema import SPECS
 from emporia.session import output_dir
-from emporia.sources.tables import load_table, write_and_read
+from emporia.sources.tables import follow, load_table, write_and_read
 
 
 def tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
@@ -14,11 +14,16 @@ def tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]
 
 
 class Run:
-    """One run of a job: a fresh output folder and typed writes into it."""
+    """One run of a job: a new output folder and typed writes into it.
 
-    def __init__(self, spark: SparkSession, label: str, out_dir: str | None = None):
+    The folder can be the next job's tables folder: it names the one that the run read from, where
+    tables that this run did not write are found.
+    """
+
+    def __init__(self, spark: SparkSession, label: str, out_dir: str | None, tables_dir: str):
         self.spark = spark
         self.dir = out_dir or output_dir(spark, label)
+        follow(spark, self.dir, tables_dir)
 
     def path(self, name: str) -> str:
         return f"{self.dir}/{name}.parquet"

@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 
 from emporia.functions.columns import DEFAULT_AS_OF
 from emporia.operators.bulk_load import bulk_load_tables as load_blocks
+from emporia.operators.inserts import append_rows
 from emporia.plans.common import Run, tables
-from emporia.schema import LOAD_COLUMNS
-from emporia.sources.tsv import format_tsv_lines, write_tsv
+from emporia.schema import LOAD_COLUMNS, SPECS
+from emporia.sources.tables import reload_tables
+from emporia.sources.tsv import format_tsv_lines, load_tsv, parse_load_lines, write_tsv
 
 
-def bulk_load_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def bulk_load_tables(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, as_of: str = DEFAULT_AS_OF
+) -> DataFrame:
     """Load staged lines into all six shop tables, block by block, replacing them."""
     (lines,) = tables(spark, tables_dir, "copy_lines")
-    run = Run(spark, "bulk_load_tables", out_dir)
-    report, loaded, rejects = load_blocks(lines, DEFAULT_AS_OF)
+    run = Run(spark, "bulk_load_tables", out_dir, tables_dir)
+    report, loaded, rejects = load_blocks(lines, as_of)
     report.write.parquet(run.path("load_blocks"))
     rejects.write.parquet(run.path("load_rejects"))
     for name, df in loaded.items():
@@ -24,10 +28,10 @@ def bulk_load_tables(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return spark.read.parquet(run.path("load_blocks"))
 
 
-def bulk_load_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bulk_load_rejects(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Each staged line that makes its block fail, with the reason, so a load can be fixed and retried."""
     (lines,) = tables(spark, tables_dir, "copy_lines")
-    _, _, rejects = load_blocks(lines, DEFAULT_AS_OF)
+    _, _, rejects = load_blocks(lines, as_of)
     return rejects
 
 
@@ -36,7 +40,7 @@ def export_tsv_blocks(
 ) -> DataFrame:
     """Stage a table as headerless tab-delimited text, at most 200,000 lines per file."""
     (df,) = tables(spark, tables_dir, table)
-    run = Run(spark, "export_tsv_blocks", out_dir)
+    run = Run(spark, "export_tsv_blocks", out_dir, tables_dir)
     key = df.columns[0]
     staged = df.select(F.col(key), format_tsv_lines(df, LOAD_COLUMNS[table]).alias("line"))
     staged.write.parquet(run.path(f"{table}_lines"))
@@ -45,6 +49,31 @@ def export_tsv_blocks(
     return staged
 
 
+def load_text_table(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    table: str = "users",
+    text_dir: str | None = None,
+    as_of: str = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Replace a table by staged tab-delimited text, all or nothing, with keys 1, 2, ... in order of their columns.
+
+    Without ``text_dir`` the rows of the stored table that keep the schema's rules are staged first,
+    which leaves a clean table.
+    """
+    run = Run(spark, "load_text_table", out_dir, tables_dir)
+    if text_dir is None:
+        (stored,) = tables(spark, tables_dir, table)
+        lines = stored.select(format_tsv_lines(stored, LOAD_COLUMNS[table]).alias("line"))
+        text_dir = f"{run.dir}/{table}_tsv"
+        write_tsv(parse_load_lines(lines, table, times=True).where("bad_reason is null").select("line"), text_dir)
+    spec = SPECS[table]
+    rows = load_tsv(spark, text_dir, table)
+    _, loaded = append_rows(spark.createDataFrame([], spec.struct), rows, spec, list(rows.columns), as_of)
+    return reload_tables({table: loaded}, run.dir)[table]
+
+
 # The same results in SQL (DuckDB dialect), used by the tests, for the staged users lines.
 EXPORT_TSV_BLOCKS_SQL = r"""
 SELECT user_id,

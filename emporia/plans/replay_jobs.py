@@ -37,7 +37,7 @@ def replay_maintenance_script(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, as_of: str = DEFAULT_AS_OF
 ) -> DataFrame:
     """Run the maintenance script over the six shop tables; one row per statement."""
-    run = Run(spark, "replay_maintenance_script", out_dir)
+    run = Run(spark, "replay_maintenance_script", out_dir, tables_dir)
     state = dict(zip(SHOP_TABLES, tables(spark, tables_dir, *SHOP_TABLES)))
     version = {name: 0 for name in SHOP_TABLES}
     steps: list[tuple[int, str, str, int]] = []

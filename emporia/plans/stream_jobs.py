@@ -2,66 +2,62 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 
 from emporia.functions.columns import DEFAULT_AS_OF
 from emporia.plans.common import Run, tables
 from emporia.schema import SPECS
-from emporia.sources.tables import is_directory, table_path, write_table
+from emporia.sources.tables import is_directory, path_exists, stored_table
 from emporia.streaming import aggregates, flash_sale, submissions
 from emporia.streaming.common import read_batches, read_stream
 
 
-# Files per micro-batch. Running aggregates are reduced map-side, so their batches can be large;
-# the flash sale and submission streams decide a hot product's share of a batch in one task or
-# group, so their batches stay smaller.
-AGGREGATE_FILES_PER_BATCH = 512
-KEYED_FILES_PER_BATCH = 32
-
-
-def _stream_of(spark: SparkSession, tables_dir: str, name: str, max_files: int) -> DataFrame:
+def _stream_of(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Stream a stored table: its folder of files, or a single ``<name>.parquet`` file."""
-    path = table_path(tables_dir, name)
+    path = stored_table(spark, tables_dir, name)
     if is_directory(spark, path):
-        return read_stream(spark, path, SPECS[name], max_files=max_files)
-    return read_stream(spark, tables_dir, SPECS[name], files_glob=f"{name}.parquet", max_files=max_files)
+        return read_stream(spark, path, SPECS[name])
+    return read_stream(spark, path.rpartition("/")[0], SPECS[name], files_glob=f"{name}.parquet")
 
 
 def stream_category_sales(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Category sales above 5,000 kept up to date while order lines arrive."""
     p, c = tables(spark, tables_dir, "products", "categories")
-    run = Run(spark, "stream_category_sales", out_dir)
-    items = _stream_of(spark, tables_dir, "order_items", AGGREGATE_FILES_PER_BATCH)
-    result = aggregates.category_sales_stream(items, p, c)
-    return aggregates.publish_complete(spark, result, run.dir, "category_sales", order_by="category")
+    run = Run(spark, "stream_category_sales", out_dir, tables_dir)
+    items = _stream_of(spark, tables_dir, "order_items")
+    return aggregates.run_category_sales_stream(spark, items, p, c, run.dir)
 
 
 def stream_orders_by_weekday(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Order counts per weekday kept up to date while orders arrive."""
-    run = Run(spark, "stream_orders_by_weekday", out_dir)
-    orders = _stream_of(spark, tables_dir, "order_headers", AGGREGATE_FILES_PER_BATCH)
+    run = Run(spark, "stream_orders_by_weekday", out_dir, tables_dir)
+    orders = _stream_of(spark, tables_dir, "order_headers")
     result = aggregates.weekday_counts_stream(orders)
     published = aggregates.publish_complete(spark, result, run.dir, "orders_by_weekday", order_by="dow")
     return published.orderBy("dow").select("weekday", "order_count")
 
 
-def stream_flash_sale_purchases(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_flash_sale_purchases(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, as_of: str = DEFAULT_AS_OF
+) -> DataFrame:
     """The flash sale run continuously over arriving purchase requests."""
     u, p, o = tables(spark, tables_dir, "users", "products", "order_headers")
-    run = Run(spark, "stream_flash_sale_purchases", out_dir)
-    requests = _stream_of(spark, tables_dir, "purchase_requests", KEYED_FILES_PER_BATCH)
-    outcomes = flash_sale.run_flash_sale_stream(spark, requests, u, p, o, run.dir, DEFAULT_AS_OF)
-    write_table(flash_sale.products_after_stream(spark, p, run.dir), run.path("products"))
-    added = read_batches(spark, run.dir, "orders_added").select(*o.columns)
-    write_table(o.unionByName(added), run.path("order_headers"))
+    run = Run(spark, "stream_flash_sale_purchases", out_dir, tables_dir)
+    requests = _stream_of(spark, tables_dir, "purchase_requests")
+    outcomes = flash_sale.run_flash_sale_stream(spark, requests, u, p, o, run.dir, as_of)
+    # Each run, restarts included, writes the tables as a new version.
+    version = next(v for v in count(1) if not path_exists(spark, f"{run.dir}/tables-{v}"))
+    after = Run(spark, "", f"{run.dir}/tables-{version}", tables_dir)
+    after.write("products", flash_sale.products_after_stream(spark, p, run.dir))
+    after.write("order_headers", o.unionByName(read_batches(spark, run.dir, "orders_added", o.schema).select(*o.columns)))
     return outcomes.select("request_id", "accepted", "reason")
 
 
-def stream_ingest_order_submissions(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def stream_ingest_order_submissions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land order submissions continuously, each once; reject bad ones whole."""
     u, p, o, i, pay = tables(spark, tables_dir, "users", "products", "order_headers", "order_items", "payments")
-    run = Run(spark, "stream_ingest_order_submissions", out_dir)
-    subs = _stream_of(spark, tables_dir, "order_submissions", KEYED_FILES_PER_BATCH)
+    run = Run(spark, "stream_ingest_order_submissions", out_dir, tables_dir)
+    subs = _stream_of(spark, tables_dir, "order_submissions")
     return submissions.run_submissions_stream(spark, subs, u, p, o, i, pay, run.dir)

@@ -18,7 +18,7 @@ def read_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def create_like(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Create the (empty) product archive with the products columns if it does not exist."""
     (p,) = tables(spark, tables_dir, "products")
-    run = Run(spark, "create_like", out_dir)
+    run = Run(spark, "create_like", out_dir, tables_dir)
     return src.create_like(spark, p, run.path("archived_products"))
 
 

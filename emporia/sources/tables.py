@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.fs
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from emporia.schema import SHOP_TABLES, SPECS, TableSpec
 from emporia.session import ensure_checkpoint_dir
 
 
+# Names the tables folder that another one follows.
+FOLLOWED = "follows.txt"
+
+
 class SchemaMismatch(ValueError):
     """Stored files do not hold a declared column, or hold it in another type."""
 
@@ -20,25 +31,79 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """Scan a stored table with its declared schema; the schema is never inferred.
 
-    The stored schema is compared with the declaration first: a missing declared column or one held
-    in another type raises :class:`SchemaMismatch`. The scan then uses the declared schema, so a
-    file of the wrong type also fails while it is read. Extra stored columns are dropped, and
-    filters and column selections applied later still reach the Parquet reader.
+    The schema of every stored file is compared with the declaration first: a missing declared
+    column or one held in another type raises :class:`SchemaMismatch`. Extra stored columns are
+    dropped, and filters and column selections applied later still reach the Parquet reader.
     """
-    stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
-    for field in spec.struct.fields:
-        if field.name not in stored:
-            raise SchemaMismatch(f"{path}: declared column {field.name} is missing")
-        if stored[field.name] != field.dataType:
-            raise SchemaMismatch(
-                f"{path}: column {field.name} is {stored[field.name].simpleString()}, "
-                f"declared {field.dataType.simpleString()}"
-            )
-    return spark.read.schema(spec.struct).parquet(path)
+    table = spark.read.schema(spec.struct).parquet(path)
+    files = table.inputFiles()
+    if len(files) < 2:
+        faults = [_schema_fault(spark.read.parquet(path).schema, spec.struct)]
+    else:
+        names = spark.createDataFrame([(f,) for f in files], "path string").repartition(min(len(files), 1000))
+        found = names.mapInArrow(_footer_faults(spec.struct), "path string, fault string").limit(1).collect()
+        faults = [f"{r.fault} in {r.path}" for r in found]
+    if any(faults):
+        raise SchemaMismatch(f"{path}: {faults[0]}")
+    return table
+
+
+def _schema_fault(stored: StructType, declared: StructType) -> str | None:
+    """The first declared column that is missing or of another type, or None."""
+    types = {f.name: f.dataType for f in stored.fields}
+    for field in declared.fields:
+        if field.name not in types:
+            return f"declared column {field.name} is missing"
+        if types[field.name] != field.dataType:
+            return f"column {field.name} is {types[field.name].simpleString()}, declared {field.dataType.simpleString()}"
+    return None
+
+
+def _footer_faults(declared: StructType):
+    """A function of batches of Parquet file names that returns those that do not fit, reading footers only."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name in batch.column("path").to_pylist():
+                fs, path = pa.fs.FileSystem.from_uri(name)
+                with fs.open_input_file(path) as file:
+                    stored = from_arrow_schema(pq.read_schema(file), prefer_timestamp_ntz=True)
+                if fault := _schema_fault(stored, declared):
+                    yield pa.record_batch([[name], [fault]], ["path", "fault"])
+
+    return run
+
+
+def _file(spark: SparkSession, path: str):
+    """The Hadoop path and its file system."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def follow(spark: SparkSession, folder: str, tables_dir: str) -> None:
+    """Let ``folder`` fall back to ``tables_dir`` for the tables that it does not hold itself."""
+    path, fs = _file(spark, f"{folder}/{FOLLOWED}")
+    if not fs.exists(path):
+        out = fs.create(path)
+        out.write(bytearray(tables_dir, "utf-8"))
+        out.close()
+
+
+def stored_table(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Where a tables folder, or the nearest one that it follows, holds the table ``name``."""
+    folder = tables_dir
+    while not path_exists(spark, table_path(folder, name)):
+        path, fs = _file(spark, f"{folder}/{FOLLOWED}")
+        if not fs.exists(path):
+            return table_path(tables_dir, name)
+        stream = fs.open(path)
+        folder = bytes(stream.readAllBytes()).decode()
+        stream.close()
+    return table_path(folder, name)
 
 
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return read_table(spark, table_path(tables_dir, name), SPECS[name])
+    return read_table(spark, stored_table(spark, tables_dir, name), SPECS[name])
 
 
 def load_tables(
@@ -61,18 +126,21 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str, spec: TableSpe
     return spark.read.schema(df.schema).parquet(path)
 
 
+def append_once(spark: SparkSession, rows: DataFrame, staged_path: str, path: str) -> DataFrame:
+    """Write ``rows`` to a new path, then add what was written to the table at ``path``; returns the rows."""
+    staged = write_and_read(spark, rows, staged_path)
+    staged.write.mode("append").parquet(path)
+    return staged
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    found, fs = _file(spark, path)
+    return fs.exists(found)
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+    found, fs = _file(spark, path)
+    return fs.exists(found) and fs.getFileStatus(found).isDirectory()
 
 
 def create_like(spark: SparkSession, like: DataFrame, path: str) -> DataFrame:
@@ -96,21 +164,17 @@ def key_range(df: DataFrame, key: str) -> DataFrame:
 def load_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows and stored megabytes per table, plus a ``total`` row summing both.
 
-    One pass per table groups rows by their source file (a map-side partial aggregation), which
-    gives both the row count and each distinct file's size from the scan's file metadata.
+    Sizes come from the listing of the table's files, so files without rows count too.
     """
     per_table = None
     for name, df in tables.items():
         ensure_checkpoint_dir(df.sparkSession)
-        per_file = df.groupBy(
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_size").alias("file_size"),
-        ).agg(F.count(F.lit(1)).alias("rows"))
-        part = per_file.agg(
-            F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows"),
-            F.coalesce(F.sum("file_size"), F.lit(0)).cast("double").alias("bytes"),
-        ).withColumn("table_name", F.lit(name))
-        per_table = part if per_table is None else per_table.unionByName(part)
+        files = df.sparkSession.read.format("binaryFile").load(df.inputFiles())
+        for part, rows, size in ((df, F.count(F.lit(1)), F.lit(0)), (files, F.lit(0), F.coalesce(F.sum("length"), F.lit(0)))):
+            part = part.agg(rows.cast("bigint").alias("rows"), size.cast("double").alias("bytes"))
+            part = part.withColumn("table_name", F.lit(name))
+            per_table = part if per_table is None else per_table.unionByName(part)
+    per_table = per_table.groupBy("table_name").agg(F.sum("rows").alias("rows"), F.sum("bytes").alias("bytes"))
     # One row per table: pinned once so the total below does not scan the tables again.
     per_table = per_table.select(
         "table_name", "rows", (F.col("bytes") / F.lit(1048576.0)).alias("stored_mb")

@@ -18,8 +18,8 @@ from emporia.schema import EMAIL_PATTERN, LOAD_COLUMNS, SPECS
 NULL_TOKEN = "\\N"
 ROWS_PER_FILE = 200_000
 
-# Timestamp text accepted by the loader: a date, optionally followed by a time of day.
-_TS_TEXT = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d{1,6})?)?$"
+_DATE = r"^\d{4}-\d{2}-\d{2}"
+_TIME = r"( \d{2}:\d{2}:\d{2}(\.\d{1,6})?)?"
 
 
 def _field_text(c: Column, dtype: T.DataType) -> Column:
@@ -50,23 +50,24 @@ def read_tsv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
 
 
-def _typed(field: Column, dtype: T.DataType) -> tuple[Column, Column]:
+def _typed(field: Column, dtype: T.DataType, times: bool) -> tuple[Column, Column]:
     """(typed value, cast failed) for one text field that is not the NULL token."""
     if isinstance(dtype, T.StringType):
         return field, F.lit(False)
     if isinstance(dtype, T.TimestampNTZType):
-        value = F.when(field.rlike(_TS_TEXT), field.try_cast("timestamp_ntz"))
+        value = F.when(field.rlike(_DATE + _TIME * times + r"\z"), field.try_cast("timestamp_ntz"))
     elif isinstance(dtype, T.BooleanType):
-        value = F.when(F.lower(field).isin("true", "false"), field.try_cast("boolean"))
+        value = F.when(field.isin("true", "false"), field.try_cast("boolean"))
     else:
         value = field.try_cast(dtype)
     return value, field.isNotNull() & value.isNull()
 
 
-def parse_load_lines(lines: DataFrame, target: str) -> DataFrame:
+def parse_load_lines(lines: DataFrame, target: str, times: bool = False) -> DataFrame:
     """Split bulk-load lines of ``target`` into its load columns, typed, plus ``bad_reason``.
 
-    A line is bad when its field count differs, a field does not cast to its type, a required
+    Dates are ``yyyy-MM-dd``, followed by a time of day only with ``times``, as in exported text;
+    booleans are true or false. A line is bad when its field count differs, a field does not cast to its type, a required
     column is NULL, a string is longer than its limit, or a CHECK rule fails. Foreign keys and
     unique keys involve other lines and are checked by the loader.
     """
@@ -80,7 +81,7 @@ def parse_load_lines(lines: DataFrame, target: str) -> DataFrame:
     for i, name in enumerate(columns):
         raw = F.when(n_ok, F.element_at(F.col("_parts"), i + 1))
         field = F.when(raw != F.lit(NULL_TOKEN), raw)
-        value, failed = _typed(field, spec.struct[name].dataType)
+        value, failed = _typed(field, spec.struct[name].dataType, times)
         typed_cols.append(value.alias(name))
         failures.append(F.when(failed, F.lit(f"type:{name}")))
     out = out.select("*", *typed_cols)
@@ -108,7 +109,7 @@ def load_tsv(spark: SparkSession, path: str, target: str) -> DataFrame:
     :class:`BadLoadLine` is raised with the first reason found. Columns outside the load columns
     are left to the caller (defaults and keys).
     """
-    parsed = parse_load_lines(read_tsv(spark, path), target)
+    parsed = parse_load_lines(read_tsv(spark, path), target, times=True)
     bad = parsed.filter(F.col("bad_reason").isNotNull()).select("bad_reason", "line").limit(1).collect()
     if bad:
         raise BadLoadLine(f"{target}: {bad[0]['bad_reason']} in line {bad[0]['line']!r}")

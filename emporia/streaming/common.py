@@ -5,20 +5,26 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from emporia.schema import TableSpec
 
 
 def read_stream(
-    spark: SparkSession, source_dir: str, spec: TableSpec, files_glob: str | None = None, max_files: int = 1
+    spark: SparkSession,
+    source_dir: str,
+    spec: TableSpec,
+    files_glob: str | None = None,
+    max_files: int | None = None,
+    max_bytes: int = 1 << 30,
 ) -> DataFrame:
     """A stream of a table's Parquet files arriving in ``source_dir``, with the declared schema.
 
     ``files_glob`` restricts the files read (for a folder holding several tables);
-    ``max_files`` bounds each micro-batch.
+    a micro-batch takes at most ``max_files`` files if given, else files of about ``max_bytes``.
     """
-    reader = spark.readStream.schema(spec.struct).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(spec.struct)
+    reader = reader.option("maxFilesPerTrigger", max_files) if max_files else reader.option("maxBytesPerTrigger", max_bytes)
     if files_glob:
         reader = reader.option("pathGlobFilter", files_glob)
     return reader.parquet(source_dir)
@@ -44,41 +50,34 @@ def write_batch(df: DataFrame, root: str, name: str, batch_id: int) -> None:
         return
     attempt = f"{root}/{name}/_attempts/batch_id={batch_id}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(attempt)
-    fs.rename(jvm.org.apache.hadoop.fs.Path(attempt), final_path)
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(attempt), final_path) and not fs.exists(final_path):
+        raise OSError(f"could not move {attempt} to {final}")
 
 
-def read_batches(spark: SparkSession, root: str, name: str, schema: str | None = None) -> DataFrame:
-    """All rows written by :func:`write_batch` under ``name``, with their ``batch_id``."""
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
-    return reader.option("basePath", f"{root}/{name}").parquet(f"{root}/{name}/batch_id=*")
+def read_batches(spark: SparkSession, root: str, name: str, schema: str | StructType) -> DataFrame:
+    """All rows written by :func:`write_batch` under ``name``; none before the first batch."""
+    if not landed_batches(spark, root, name):
+        return spark.createDataFrame([], schema)
+    # The folder of a batch adds its id as a column.
+    return spark.read.parquet(f"{root}/{name}/batch_id=*")
 
 
-def latest_published(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The result published by the most recent micro-batch."""
-    all_batches = read_batches(spark, root, name)
-    last = all_batches.agg(F.max("batch_id")).first()[0]
-    return all_batches.filter(F.col("batch_id") == last).drop("batch_id")
+def landed_batches(spark: SparkSession, root: str, name: str) -> list[int]:
+    """The ids of the batches written under ``name``, in order."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/{name}/batch_id=*")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    return sorted(int(status.getPath().getName().partition("=")[2]) for status in found)
 
 
-def run_until_caught_up(writer, spark: SparkSession | None = None) -> None:
-    """Start a stream that processes everything available, then stops (restartable).
+def latest_published(spark: SparkSession, root: str, name: str, before: int | None = None) -> DataFrame | None:
+    """What the newest micro-batch (with ``before``, the newest one under that id) published, even if no rows."""
+    ids = [i for i in landed_batches(spark, root, name) if before is None or i < before]
+    return spark.read.parquet(batch_path(root, name, ids[-1])) if ids else None
 
-    Streaming plans are not coalesced by adaptive execution, and a stateful stream fixes its number
-    of state partitions on its first run, so while the stream runs the shuffle partitions are
-    capped at the cluster's default parallelism (the setting is restored afterwards).
-    """
-    previous = None
-    if spark is not None:
-        previous = spark.conf.get("spark.sql.shuffle.partitions")
-        cores = spark.sparkContext.defaultParallelism
-        spark.conf.set("spark.sql.shuffle.partitions", str(max(1, min(int(previous), cores))))
-    try:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
-    finally:
-        if previous is not None:
-            spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+def run_until_caught_up(writer) -> None:
+    """Start a stream that processes everything available, then stops (restartable)."""
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()

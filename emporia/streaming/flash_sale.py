@@ -1,141 +1,29 @@
-"""The flash sale as a stream: remaining stock per product is kept in streaming state.
+"""The flash sale as a stream of purchase requests.
 
-Requests arrive in request_id order, except retried copies which repeat a row later. The state
-of a product is two numbers, its remaining stock and the largest request_id it has seen, so a
-retry (a request_id at or below that mark) is dropped without keeping every id.
-
-Products are grouped into a fixed number of state buckets by a hash of their id; each bucket's
-state holds the arrays of its products' numbers, and a micro-batch of one bucket is decided in a
-single vectorized pandas pass (sort, drop repeats, rank valid requests per product, accept ranks
-up to the remaining stock). Bucketing keeps the per-group cost of stateful Python independent of
-the number of products; raise ``state_buckets`` with the catalogue size.
+Repeated requests are dropped by streaming deduplication on request_id (no watermark: a copy may come
+much later). Each micro-batch is decided by the batch operator against the stock that earlier batches
+left; the units sold so far are written with every batch, so a restarted stream goes on from there.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from emporia.functions.columns import DEFAULT_AS_OF, ts_ntz
+from emporia.functions.columns import DEFAULT_AS_OF
+from emporia.operators.batches import decide_purchases, purchase_orders
 from emporia.operators.keys import max_key, number_rows
-from emporia.streaming.common import read_batches, run_until_caught_up, write_batch
-
-# Stand-in for a NULL id while rows pass through pandas, where a nullable bigint would become float.
-NULL_ID = -(2**63)
-
-OUTCOME_SCHEMA = (
-    "request_id long, user_key long, product_key long, total decimal(12,2), "
-    "accepted boolean, reason string, remaining int"
-)
-STATE_SCHEMA = "product_keys array<long>, remaining array<int>, max_seen array<long>"
-
-
-def _decide_bucket(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values("request_id", kind="stable").drop_duplicates("request_id")
-    if state.exists:
-        keys, remaining, seen = state.get
-        known = pd.DataFrame(
-            {
-                "product_key": np.asarray(keys, dtype="int64"),
-                "remaining": np.asarray(remaining, dtype="float64"),
-                "max_seen": np.asarray(seen, dtype="int64"),
-            }
-        )
-    else:
-        known = pd.DataFrame(
-            {"product_key": pd.Series([], dtype="int64"), "remaining": pd.Series([], dtype="float64"),
-             "max_seen": pd.Series([], dtype="int64")}
-        )
-    rows = rows.merge(known, on="product_key", how="left")
-    rows = rows[rows["max_seen"].isna() | (rows["request_id"] > rows["max_seen"])].reset_index(drop=True)
-    if rows.empty:
-        return
-    start = rows["remaining"].where(rows["remaining"].notna(), rows["stock"]).fillna(0).clip(lower=0)
-    reason = pd.Series([None] * len(rows), dtype=object)
-    reason[~rows["product_known"].astype(bool)] = "unknown_product"
-    reason[~rows["user_known"].astype(bool)] = "unknown_user"
-    valid = reason.isna()
-    rank = valid.astype("int64").groupby(rows["product_key"]).cumsum()
-    accepted = valid & (rank <= start)
-    reason[valid & ~accepted] = "out_of_stock"
-    per = (
-        pd.DataFrame({"product_key": rows["product_key"], "start": start, "taken": accepted.astype("int64"),
-                      "seen": rows["request_id"]})
-        .groupby("product_key")
-        .agg(start=("start", "first"), taken=("taken", "sum"), seen=("seen", "max"))
-    )
-    per["remaining"] = per["start"] - per["taken"]
-    merged = known.set_index("product_key")
-    merged = per[["remaining"]].assign(max_seen=per["seen"]).combine_first(merged)
-    state.update(
-        (
-            merged.index.astype("int64").tolist(),
-            merged["remaining"].astype("int64").tolist(),
-            merged["max_seen"].astype("int64").tolist(),
-        )
-    )
-    yield pd.DataFrame(
-        {
-            "request_id": rows["request_id"],
-            "user_key": rows["user_key"],
-            "product_key": rows["product_key"],
-            "total": rows["total"],
-            "accepted": accepted.astype(bool),
-            "reason": reason,
-            "remaining": rows["product_key"].map(per["remaining"]).astype("int64"),
-        }
-    )
+from emporia.streaming.common import latest_published, read_batches, run_until_caught_up, write_batch
 
 
-def _decode(c: str):
-    return F.when(F.col(c) != F.lit(NULL_ID), F.col(c))
-
-
-def flash_sale_stream(
-    requests: DataFrame, users: DataFrame, products: DataFrame, state_buckets: int = 256
-) -> DataFrame:
-    """Stream of request outcomes, one per distinct request, with each product's remaining stock."""
-    # Ship the per-bucket function by value so executors need only pandas and pyspark.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    users_k = users.select(F.col("user_id").alias("_u")).filter(F.col("_u").isNotNull()).distinct()
-    stock = products.groupBy(F.col("product_id").alias("_p")).agg(F.min("stock").alias("stock"))
-    product_key = F.coalesce(F.col("product_id"), F.lit(NULL_ID))
-    tagged = (
-        requests.join(users_k, requests["user_id"] == users_k["_u"], "left")
-        .join(stock, requests["product_id"] == stock["_p"], "left")
-        .select(
-            "request_id",
-            F.coalesce(F.col("user_id"), F.lit(NULL_ID)).alias("user_key"),
-            product_key.alias("product_key"),
-            "total",
-            F.col("_u").isNotNull().alias("user_known"),
-            F.col("_p").isNotNull().alias("product_known"),
-            "stock",
-            F.pmod(F.xxhash64(product_key), F.lit(state_buckets)).alias("state_bucket"),
-        )
-    )
-    outcomes = tagged.groupBy("state_bucket").applyInPandasWithState(
-        _decide_bucket, OUTCOME_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    return outcomes.select(
-        "request_id",
-        _decode("user_key").alias("user_id"),
-        _decode("product_key").alias("product_id"),
-        "total",
-        "accepted",
-        "reason",
-        F.col("remaining").cast("int").alias("remaining"),
-    )
+def left_in_stock(products: DataFrame, sold: DataFrame | None) -> DataFrame:
+    """``products`` with the units in ``sold(product_id, units)`` taken off their stock."""
+    if sold is None:
+        return products
+    taken = sold.select(F.col("product_id").alias("_sold_id"), "units")
+    rows = products.join(taken, F.col("product_id") == F.col("_sold_id"), "left")
+    stock = (F.col("stock") - F.coalesce("units", F.lit(0))).cast("int").alias("stock")
+    return rows.select(*[stock if c == "stock" else F.col(c) for c in products.columns])
 
 
 def run_flash_sale_stream(
@@ -147,65 +35,38 @@ def run_flash_sale_stream(
     out_dir: str,
     as_of: str = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Run the flash sale stream until caught up; returns all request outcomes so far.
+    """Run the flash sale until caught up; returns all request outcomes so far.
 
-    Each micro-batch writes its outcomes, the new PAGADO orders (keys continue after the orders
-    table and earlier batches) and the products' remaining stock, all under its batch id.
+    Each micro-batch writes its outcomes, the new PAGADO orders (keys continue after the orders table
+    and earlier batches) and the units sold so far per product, all under its batch id.
     """
     first_key = max_key(orders, "order_id") + 1
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write_batch(batch.drop("remaining"), out_dir, "request_outcomes", batch_id)
-        accepted = batch.filter(F.col("accepted"))
-        earlier = 0
-        if batch_id > 0:
-            counts = read_batches(spark, out_dir, "accepted_counts").filter(F.col("batch_id") < batch_id)
-            earlier = counts.agg(F.sum("accepted")).first()[0] or 0
-        n = accepted.count()
-        write_batch(spark.createDataFrame([(n,)], "accepted long"), out_dir, "accepted_counts", batch_id)
-        new_orders = number_rows(
-            accepted.select(
-                "request_id",
-                "user_id",
-                ts_ntz(as_of).alias("ordered_at"),
-                F.lit("PAGADO").alias("status"),
-                "total",
-            ),
-            ["request_id"],
-            name="order_id",
-            start=first_key + earlier,
-        )
-        write_batch(new_orders, out_dir, "orders_added", batch_id)
-        write_batch(
-            batch.filter(F.col("product_id").isNotNull())
-            .groupBy("product_id")
-            .agg(F.min("remaining").alias("remaining")),
-            out_dir,
-            "stock_updates",
-            batch_id,
-        )
-        batch.unpersist()
+        sold = latest_published(spark, out_dir, "units_sold", before=batch_id)
+        decided = decide_purchases(left_in_stock(products, sold), users, batch)
+        outcomes = decided.select("request_id", F.col("reason").isNull().alias("accepted"), "reason")
+        write_batch(outcomes, out_dir, "request_outcomes", batch_id)
+        accepted = decided.filter(F.col("reason").isNull())
+        # Every unit sold so far is one order.
+        earlier = 0 if sold is None else sold.agg(F.coalesce(F.sum("units"), F.lit(0))).first()[0]
+        numbered = number_rows(purchase_orders(accepted, as_of), ["request_id"], "order_id", first_key + earlier)
+        write_batch(numbered, out_dir, "orders_added", batch_id)
+        units = accepted.groupBy("product_id").agg(F.count(F.lit(1)).alias("units"))
+        if sold is not None:
+            units = units.unionByName(sold).groupBy("product_id").agg(F.sum("units").alias("units"))
+        write_batch(units, out_dir, "units_sold", batch_id)
 
     writer = (
-        flash_sale_stream(requests, users, products)
+        requests.dropDuplicates(["request_id"])
         .writeStream.outputMode("append")
         .option("checkpointLocation", f"{out_dir}/_checkpoints/flash_sale")
         .foreachBatch(sink)
     )
-    run_until_caught_up(writer, spark)
-    return read_batches(spark, out_dir, "request_outcomes")
+    run_until_caught_up(writer)
+    return read_batches(spark, out_dir, "request_outcomes", "request_id long, accepted boolean, reason string")
 
 
 def products_after_stream(spark: SparkSession, products: DataFrame, out_dir: str) -> DataFrame:
-    """The products table with the stock remaining after every processed batch."""
-    latest = read_batches(spark, out_dir, "stock_updates").groupBy("product_id").agg(
-        F.min("remaining").alias("_remaining")
-    )
-    joined = products.join(latest.withColumnRenamed("product_id", "_p"), F.col("product_id") == F.col("_p"), "left")
-    return joined.select(
-        *[
-            F.coalesce(F.col("_remaining"), F.col("stock")).cast("int").alias("stock") if c == "stock" else F.col(c)
-            for c in products.columns
-        ]
-    )
+    """The products table with the stock that all processed batches left."""
+    return left_in_stock(products, latest_published(spark, out_dir, "units_sold"))

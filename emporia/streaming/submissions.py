@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from emporia.operators.batches import land_submissions, submission_outcomes
 from emporia.operators.keys import max_key
-from emporia.streaming.common import read_batches, run_until_caught_up, write_batch
+from emporia.streaming.common import batch_path, latest_published, read_batches, run_until_caught_up, write_batch
 
+OUTCOME_SCHEMA = "submission_id long, accepted boolean, reason string, line_count int, total decimal(12,2)"
+# Rows landed by all batches so far.
 LEDGER_SCHEMA = "orders long, items long, payments long"
 
 
@@ -35,14 +37,10 @@ def run_submissions_stream(
     first = (max_key(orders, "order_id") + 1, max_key(order_items, "item_id") + 1, max_key(payments, "payment_id") + 1)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        offsets = (0, 0, 0)
-        if batch_id > 0:
-            ledger = read_batches(spark, out_dir, "ledger").filter(F.col("batch_id") < batch_id)
-            row = ledger.agg(F.sum("orders"), F.sum("items"), F.sum("payments")).first()
-            offsets = tuple(int(v or 0) for v in row)
-        decided = submission_outcomes(batch, users, products)
-        write_batch(decided, out_dir, "decided", batch_id)
-        decided = read_batches(spark, out_dir, "decided").filter(F.col("batch_id") == batch_id).drop("batch_id")
+        ledger = latest_published(spark, out_dir, "ledger", before=batch_id)
+        offsets = (0, 0, 0) if ledger is None else ledger.first()
+        write_batch(submission_outcomes(batch, users, products), out_dir, "decided", batch_id)
+        decided = spark.read.parquet(batch_path(out_dir, "decided", batch_id))
         new_orders, new_items, new_payments = land_submissions(
             decided, first[0] + offsets[0], first[1] + offsets[1], first[2] + offsets[2]
         )
@@ -57,11 +55,9 @@ def run_submissions_stream(
             "quarantine",
             batch_id,
         )
-        counts = read_batches(spark, out_dir, "orders_added").filter(F.col("batch_id") == batch_id).count()
-        n_items = read_batches(spark, out_dir, "items_added").filter(F.col("batch_id") == batch_id).count()
-        write_batch(
-            spark.createDataFrame([(counts, n_items, counts)], LEDGER_SCHEMA), out_dir, "ledger", batch_id
-        )
+        n_orders, n_items = decided.filter("accepted").agg(F.count(F.lit(1)), F.coalesce(F.sum("line_count"), F.lit(0))).first()
+        landed = offsets[0] + n_orders, offsets[1] + n_items, offsets[2] + n_orders
+        write_batch(spark.createDataFrame([landed], LEDGER_SCHEMA), out_dir, "ledger", batch_id)
 
     writer = (
         submissions.dropDuplicates(["submission_id"])
@@ -69,7 +65,7 @@ def run_submissions_stream(
         .option("checkpointLocation", f"{out_dir}/_checkpoints/submissions")
         .foreachBatch(sink)
     )
-    run_until_caught_up(writer, spark)
-    return read_batches(spark, out_dir, "decided").select(
+    run_until_caught_up(writer)
+    return read_batches(spark, out_dir, "decided", OUTCOME_SCHEMA).select(
         "submission_id", "accepted", "reason", "line_count", "total"
     )

@@ -111,10 +111,10 @@ def _parse_line(target: str, line: str):
                 except InvalidOperation:
                     return None
             elif kind == "ts":
-                if not re.fullmatch(r"\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d{1,6})?)?", v):
+                if not re.fullmatch(r"\d{4}-\d{2}-\d{2}", v):
                     return None
             elif kind == "b":
-                if v.lower() not in ("true", "false"):
+                if v not in ("true", "false"):
                     return None
         if required and v is None:
             return None

@@ -250,7 +250,9 @@ def test_copy_line_fields(spark):
         [(1, "users", 0, "Ana\ta@b.co\thash\t2026-12-01\ttrue\t\\N"),
          (2, "users", 0, "Ana\ta@b.co\thash\t2026-12-01\ttrue"),
          (3, "users", 0, "Ana\r\tsin-arroba\thash\t2026-12-01\ttrue\t"),
-         (4, "users", 0, "\\N\ta@b.co\thash\t2026-12-01\ttrue\tX")],
+         (4, "users", 0, "\\N\ta@b.co\thash\t2026-12-01\ttrue\tX"),
+         (5, "users", 0, "Ana\ta@b.co\thash\t2026-12-01 10:00:00\ttrue\tX"),
+         (6, "users", 0, "Ana\ta@b.co\thash\t2026-12-01\tTRUE\tX")],
         SPECS["copy_lines"].struct,
     )
     parsed = {r.line_id: r for r in parse_load_lines(lines, "users").collect()}
@@ -258,9 +260,10 @@ def test_copy_line_fields(spark):
     assert parsed[2].bad_reason == "field_count"
     assert parsed[3].bad_reason == "check:email" and parsed[3].name == "Ana\r" and parsed[3].country == ""
     assert parsed[4].bad_reason == "not_null:name"
+    assert parsed[5].bad_reason == "type:registered_at" and parsed[6].bad_reason == "type:is_active"
 
 
-def test_sales_detail_widens_past_orders_without_lines(spark):
+def test_sales_detail_skips_orders_without_lines(spark):
     users = spark.createDataFrame([(1, "a", "a@b.co", "h", T0, True, None)], USERS)
     cats = spark.createDataFrame([(1, "A", None, True)], CATEGORIES)
     prods = spark.createDataFrame([product(1, 1)], PRODUCTS)

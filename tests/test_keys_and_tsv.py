@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from emporia.operators.generate import assign_random
+from emporia.functions.columns import draw
+from emporia.operators.generate import assign_random, ean13
 from emporia.operators.keys import assign_ids, number_rows
 from emporia.schema import LOAD_COLUMNS
-from emporia.sources.tables import load_table
+from emporia.sources.tables import SchemaMismatch, load_table
 from emporia.sources.tsv import format_tsv_lines, parse_load_lines, read_tsv, write_tsv
 
 
@@ -39,6 +41,19 @@ def test_assign_random_is_reproducible_and_distinct(spark):
     assert per_row.count() == 0
 
 
+def test_pairs_without_replacement_are_spread_over_the_pool(spark):
+    rows = spark.range(1, 2001).withColumnRenamed("id", "rid")
+    chosen = assign_random(rows, "rid", spark.range(170).withColumnRenamed("id", "item"), k=2, replace=False)
+    pairs = chosen.groupBy("rid").pivot("draw_no", [0, 1]).agg(F.first("item"))
+    assert pairs.select(F.pmod(F.col("1") - F.col("0"), F.lit(170))).distinct().count() > 150
+
+
+def test_draws_and_skus_do_not_stop_at_a_width(spark):
+    ids = spark.range(999_999_990, 1_000_000_200).union(spark.range(10_000_000_000, 10_000_000_200))
+    assert ids.select(draw(0, "x", F.col("id")).alias("d")).where(F.col("d") > 1 << 32).count() > 400
+    assert ids.select(ean13("780", F.col("id")).alias("sku")).distinct().count() == 410
+
+
 def test_tsv_export_reads_back(spark, data_root):
     users = load_table(spark, f"{data_root}/odd", "users")
     cols = LOAD_COLUMNS["users"]
@@ -49,7 +64,7 @@ def test_tsv_export_reads_back(spark, data_root):
     assert back.count() == users.count()
     files = spark.read.text(folder).select(F.input_file_name().alias("f")).groupBy("f").count()
     assert files.agg(F.max("count")).first()[0] <= 700
-    parsed = parse_load_lines(lines.withColumnRenamed("user_id", "line_id"), "users")
+    parsed = parse_load_lines(lines.withColumnRenamed("user_id", "line_id"), "users", times=True)
     sanitized = users.select(
         F.col("user_id").alias("line_id"),
         F.translate("name", "\t\n\\", "  ").alias("want_name"),
@@ -66,8 +81,6 @@ def test_tsv_export_reads_back(spark, data_root):
 
 
 def test_load_tsv_round_trip_and_refusal(spark, data_root):
-    import pytest
-
     from emporia.sources.tsv import BadLoadLine, load_tsv
 
     products = load_table(spark, f"{data_root}/sf0.001", "products")
@@ -95,3 +108,18 @@ def test_load_report_counts_every_row(spark, data_root):
     for name, df in tables.items():
         assert report[name][0] == df.count() and report[name][1] > 0
     assert report["total"][0] == sum(df.count() for df in tables.values())
+    empty = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/users.parquet"
+    tables["users"].limit(0).write.parquet(empty)
+    assert load_report({"users": spark.read.parquet(empty)}).where("rows = 0 and stored_mb > 0").count() == 2
+
+
+def test_every_stored_file_must_fit_the_schema(spark, data_root):
+    products = load_table(spark, f"{data_root}/sf0.001", "products")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name, odd in (("short", products.drop("sku")), ("narrow", products.withColumn("product_id", F.col("product_id").cast("int")))):
+        path = f"{folder}/{name}/products.parquet"
+        products.repartition(3).write.parquet(path)
+        assert load_table(spark, f"{folder}/{name}", "products").count() == products.count()
+        odd.coalesce(1).write.mode("append").parquet(path)
+        with pytest.raises(SchemaMismatch, match="sku is missing" if name == "short" else "product_id is int"):
+            load_table(spark, f"{folder}/{name}", "products")

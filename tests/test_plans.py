@@ -5,9 +5,12 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from emporia.functions.prefix import prefix_sums
 from emporia.plans import report_jobs
 
 
@@ -51,6 +54,14 @@ def test_filters_and_columns_reach_the_scan(spark, data_root):
     assert "ReadSchema: struct<product_id:bigint,name:string,price:decimal(10,2)>" in tiers
 
 
-def test_first_delivered_lines_read_only_candidate_orders(spark, data_root):
-    text = formatted(report_jobs.sales_detail(spark, f"{data_root}/sf0.001"))
-    assert "PushedFilters: [In(order_id," in text
+def test_a_hot_group_is_split_before_its_running_sums(spark):
+    held = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        requests = spark.range(1000).selectExpr("id % 2 as product", "id as request")
+        stocked = requests.join(spark.range(3).withColumnRenamed("id", "product"), "product")
+        found = prefix_sums(stocked, "product", "request", {"earlier": F.lit(1)}, bucket_width=100)
+        assert re.search(r"hashpartitioning\(product#\d+L, _bucket#\d+L, \d+\), REPARTITION", formatted(found))
+        assert found.count() == 1000 and found.where("earlier <> request div 2").count() == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", held)

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from compare import multiset
 from emporia.operators import batches, reports
+from emporia.plans import stream_jobs
 from emporia.schema import SPECS
-from emporia.sources.tables import load_table
-from emporia.streaming import aggregates, flash_sale, submissions
-from emporia.streaming.common import read_stream
+from emporia.sources.tables import load_table, load_tables
+from emporia.streaming import aggregates, submissions
+from emporia.streaming.common import latest_published, read_batches, read_stream, write_batch
 
 
 def _split(df, column, cuts, folder):
@@ -43,24 +44,28 @@ def _feed(spark, paths, landing):
                 fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(f"{landing}/f{i:03d}-{name}"))
 
 
-def test_flash_sale_stream_restarts_without_loss(spark, data_root):
-    tables_dir = f"{data_root}/sf0.001"
+def test_flash_sale_job_goes_on_after_a_stop(spark, data_root):
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    reqs = load_table(spark, tables_dir, "purchase_requests")
-    users = load_table(spark, tables_dir, "users")
-    products = load_table(spark, tables_dir, "products")
-    orders = load_table(spark, tables_dir, "order_headers")
-    paths = _split(reqs, "request_id", [80, 160], f"{scratch}/parts")
-    landing = f"{scratch}/landing"
+    tables_dir = f"{scratch}/shop"
+    given = load_tables(spark, f"{data_root}/sf0.001", ("users", "order_headers", "purchase_requests", "products"))
+    # Stocks that a sale must leave alone, for the test.
+    odd = F.when(F.col("product_id") % 7 == 0, -3).when(F.col("product_id") % 7 != 1, F.col("stock"))
+    given["products"] = given["products"].withColumn("stock", odd.cast("int"))
+    requests = given.pop("purchase_requests")
+    for name, df in given.items():
+        df.write.parquet(f"{tables_dir}/{name}.parquet")
+    landing = f"{tables_dir}/purchase_requests.parquet"
     spark.createDataFrame([], SPECS["purchase_requests"].struct).write.parquet(landing)
-    out = f"{scratch}/out"
-    for step in (paths[:2], paths[2:]):
+    paths = _split(requests, "request_id", [80, 160], f"{scratch}/parts")
+    for version, step in enumerate((paths[:2], paths[2:]), 1):
         _feed(spark, step, landing)
-        stream = read_stream(spark, landing, SPECS["purchase_requests"])
-        flash_sale.run_flash_sale_stream(spark, stream, users, products, orders, out)
-    got = flash_sale.read_batches(spark, out, "request_outcomes").select("request_id", "accepted", "reason")
-    want, _, _ = batches.flash_sale_purchases(products, orders, users, reqs)
+        got = stream_jobs.stream_flash_sale_purchases(spark, tables_dir, f"{scratch}/out")
+    want, products, orders = batches.flash_sale_purchases(given["products"], given["order_headers"], given["users"], requests)
     assert multiset(got.collect()) == multiset(want.collect())
+    after = load_tables(spark, f"{scratch}/out/tables-{version}", ("users", "products", "order_headers"))
+    assert multiset(after["products"].collect()) == multiset(products.collect())
+    all_orders = given["order_headers"].unionByName(orders.drop("request_id"))
+    assert multiset(after["order_headers"].collect()) == multiset(all_orders.collect())
 
 
 def test_submission_stream_lands_each_once(spark, data_root):
@@ -77,7 +82,7 @@ def test_submission_stream_lands_each_once(spark, data_root):
     got = submissions.run_submissions_stream(spark, stream, u, p, o, i, pay, out)
     want = batches.submission_outcomes(subs, u, p).select("submission_id", "accepted", "reason", "line_count", "total")
     assert multiset(got.collect()) == multiset(want.collect())
-    landed = flash_sale.read_batches(spark, out, "orders_added")
+    landed = read_batches(spark, out, "orders_added", SPECS["order_headers"].struct)
     assert landed.count() == landed.select("order_id").distinct().count() == want.filter("accepted").count()
 
 
@@ -93,19 +98,19 @@ def test_category_sales_stream_keeps_running_totals(spark, data_root):
     out = f"{scratch}/out"
     for step in (paths[:1], paths[1:]):
         _feed(spark, step, landing)
-        result = aggregates.category_sales_stream(read_stream(spark, landing, SPECS["order_items"]), products, categories)
-        got = aggregates.publish_complete(spark, result, out, "category_sales")
+        stream = read_stream(spark, landing, SPECS["order_items"], max_files=1)
+        got = aggregates.run_category_sales_stream(spark, stream, products, categories, out)
     want = reports.category_sales(categories, products, items)
     assert multiset(got.collect()) == multiset(want.collect())
 
 
 def test_replayed_batch_lands_once(spark):
-    from emporia.streaming.common import read_batches, write_batch
-
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     first = spark.createDataFrame([(1,), (2,)], "x long")
     write_batch(first, root, "out", 0)
     write_batch(first, root, "out", 0)
     write_batch(spark.createDataFrame([(3,)], "x long"), root, "out", 1)
-    got = sorted((r.batch_id, r.x) for r in read_batches(spark, root, "out").collect())
-    assert got == [(0, 1), (0, 2), (1, 3)]
+    assert sorted(r.x for r in read_batches(spark, root, "out", "x long").collect()) == [1, 2, 3]
+    write_batch(first.limit(0), root, "out", 2)
+    assert latest_published(spark, root, "out").count() == 0
+    assert latest_published(spark, root, "out", before=2).count() == 1
