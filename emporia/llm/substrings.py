@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from emporia.llm.text import chunks, hash_words, joined_words, mixed, positions, rolling_hashes, texts_only
 
@@ -172,39 +173,43 @@ def without_spans(text: bytes, cuts: list[dict] | None) -> tuple[bytes, int, int
     return b"".join(pieces).strip(), len(words), int((~keep).sum()), hashlib.sha256(b" ".join(kept)).hexdigest()
 
 
+def cut_texts(docs: DataFrame, width: int) -> DataFrame:
+    """``docs`` with their new texts, all other columns, and n_words, n_removed and kept_sha256 at the end."""
+    names = docs.columns
+    # Numbered columns cannot clash with those added here.
+    plain = docs.where("doc_id is not null").toDF(*map(str, range(len(names))))
+    doc_id, text = str(names.index("doc_id")), names.index("text")
+    written = [*plain.columns, "n_words", "n_removed", "kept_sha256"]
+    cuts = repeated_spans(docs, width).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("cuts"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in chunks(batches, str(text)):
+            found = [without_spans(t, c) for t, c in zip(texts, batch.column("cuts").to_pylist())]
+            new, *rest = zip(*found)
+            columns = batch.columns[: len(names)]
+            columns[text] = pa.array(new, pa.binary(), mask=columns[text].is_null().to_numpy(False)).cast(pa.string())
+            yield pa.record_batch([*columns, *map(pa.array, rest)], written)
+
+    schema = StructType(plain.schema.fields).add("n_words", "long").add("n_removed", "long").add("kept_sha256", "string")
+    joined = plain.join(cuts, F.col(f"`{doc_id}`") == F.col("doc_id"), "left").drop("doc_id")
+    return joined.mapInArrow(run, schema)
+
+
 def remove_repeats(docs: DataFrame, width: int = 20) -> DataFrame:
     """Every document without the passages that another document or place has earlier.
 
     Returns ``(doc_id, text, n_words, n_removed, kept_sha256)``. A window is judged on the input, not
-    on what is left of it. Null texts count as having no words and come back empty. An empty table
+    on what is left of it. Null texts count as having no words and stay null. An empty table
     gives an empty result; other columns are ignored.
     """
-    cuts = repeated_spans(docs, width).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("cuts"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in chunks(batches):
-            found = [without_spans(t, c) for t, c in zip(texts, batch.column("cuts").to_pylist())]
-            text, *rest = zip(*found)
-            yield pa.record_batch(
-                [batch.column("doc_id"), pa.array(text, pa.binary()).cast(pa.string()), *map(pa.array, rest)],
-                ["doc_id", "text", "n_words", "n_removed", "kept_sha256"],
-            )
-
-    return (
-        texts_only(docs, "doc_id", "text")
-        .join(cuts, "doc_id", "left")
-        .mapInArrow(run, "doc_id long, text string, n_words long, n_removed long, kept_sha256 string")
-    )
+    return cut_texts(docs.select("doc_id", "text"), width).withColumnsRenamed({"0": "doc_id", "1": "text"})
 
 
 def with_repeats_removed(docs: DataFrame, width: int = 20) -> DataFrame:
     """The documents with their new texts and lengths; those that lose every word are left out."""
-    new = remove_repeats(docs, width).where("n_removed < n_words or n_words = 0")
-    changed = F.col("new.n_removed") > 0
-    columns = {"text": F.col("new.text"), "n_chars": F.length("new.text").cast("long")}
-    old = {c: F.col(f"old.`{c}`") for c in docs.columns}
-    return (
-        docs.alias("old")
-        .join(new.alias("new"), F.col("old.doc_id") == F.col("new.doc_id"))
-        .select(*(F.when(changed, columns[c]).otherwise(x).alias(c) if c in columns else x for c, x in old.items()))
-    )
+    new = cut_texts(docs, width).where("n_removed < n_words or n_words = 0")
+    columns = {name: F.col(f"`{i}`") for i, name in enumerate(docs.columns)}
+    if "n_chars" in columns:
+        length = F.length(columns["text"]).cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(F.col("n_removed") > 0, length).otherwise(columns["n_chars"])
+    return new.select(*(c.alias(name) for name, c in columns.items()))
