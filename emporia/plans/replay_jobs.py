@@ -9,6 +9,7 @@ statement that changes tables, their next state is written, which also cuts the
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,16 +24,6 @@ from emporia.sources.tables import create_like
 STEP_SCHEMA = "step int, statement string, outcome string, rows_affected bigint"
 
 
-def _changed(before: DataFrame, after: DataFrame, key: str, cols: list[str]) -> int:
-    """Rows of ``after`` whose ``cols`` differ from ``before`` (NULL-safe), matched on ``key``."""
-    b = before.select(key, *[F.col(c).alias(f"_b_{c}") for c in cols])
-    differs = None
-    for c in cols:
-        d = ~F.col(c).eqNullSafe(F.col(f"_b_{c}"))
-        differs = d if differs is None else differs | d
-    return after.join(b, key).filter(differs).count()
-
-
 def replay_maintenance_script(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, as_of: str = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -85,19 +76,27 @@ def replay_maintenance_script(
         save("products", next_products)
     record("upsert product LAP-001", "ok" if ok else "error: rule violated", changed_rows.count() if ok else 0)
 
+    def update(statement: str, name: str, column: str, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Save the changed table; its old values ride along to count the rows that differ."""
+        after = change(state[name].withColumn("_old", F.col(column)))
+        n = after.filter(~F.col(column).eqNullSafe(F.col("_old"))).count()
+        save(name, after)
+        record(statement, "ok", n)
+
     # Updates
-    before = state["products"]
-    after = save("products", changes.reprice_by_category(before, state["categories"]))
-    record("raise prices of luxury categories by 10%", "ok", _changed(before, after, "product_id", ["price"]))
-    before = state["products"]
-    after = save("products", changes.restock(before))
-    record("restock products below 5 units", "ok", _changed(before, after, "product_id", ["stock"]))
-    before = state["order_headers"]
-    after = save("order_headers", changes.cancel_stale_orders(before, as_of))
-    record("cancel orders pending over a year", "ok", _changed(before, after, "order_id", ["status"]))
-    before = state["users"]
-    after = save("users", changes.deactivate_users_without_orders(before, state["order_headers"]))
-    record("deactivate users without orders", "ok", _changed(before, after, "user_id", ["is_active"]))
+    update(
+        "raise prices of luxury categories by 10%", "products", "price",
+        lambda products: changes.reprice_by_category(products, state["categories"]),
+    )
+    update("restock products below 5 units", "products", "stock", changes.restock)
+    update(
+        "cancel orders pending over a year", "order_headers", "status",
+        lambda orders: changes.cancel_stale_orders(orders, as_of),
+    )
+    update(
+        "deactivate users without orders", "users", "is_active",
+        lambda users: changes.deactivate_users_without_orders(users, state["order_headers"]),
+    )
 
     # Deletes
     before_n = state["categories"].count()
@@ -106,9 +105,7 @@ def replay_maintenance_script(
     before_n = state["order_items"].count()
     after = save("order_items", changes.purge_cancelled_items(state["order_items"], state["order_headers"]))
     record("delete lines of cancelled orders", "ok", before_n - after.count())
-    before = state["order_headers"]
-    after = save("order_headers", changes.soft_delete_orders(before, (100,)))
-    record("mark order 100 cancelled", "ok", _changed(before, after, "order_id", ["status"]))
+    update("mark order 100 cancelled", "order_headers", "status", lambda orders: changes.soft_delete_orders(orders, (100,)))
     archive_path = run.path("archived_products")
     create_like(spark, state["products"], archive_path)
     try:
