@@ -67,7 +67,8 @@ def load_text_table(
         (stored,) = tables(spark, tables_dir, table)
         lines = stored.select(format_tsv_lines(stored, LOAD_COLUMNS[table]).alias("line"))
         text_dir = f"{run.dir}/{table}_tsv"
-        write_tsv(parse_load_lines(lines, table, times=True).where("bad_reason is null").select("line"), text_dir)
+        checked = parse_load_lines(lines, table, times=True).select("line", "bad_reason").checkpoint()
+        write_tsv(checked.where("bad_reason is null").select("line"), text_dir)
     spec = SPECS[table]
     rows = load_tsv(spark, text_dir, table)
     _, loaded = append_rows(spark.createDataFrame([], spec.struct), rows, spec, list(rows.columns), as_of)

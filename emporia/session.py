@@ -8,6 +8,7 @@ the caller passes it (as tests do).
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,9 +51,14 @@ def build_session(
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """Return the shared checkpoint directory, registering ``fallback`` only if none is set."""
+    """Return the shared checkpoint directory, registering ``fallback`` only if none is set.
+
+    A local session, whose executors share the machine, gets a new temporary folder as its fallback.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not fallback and spark.sparkContext.master.startswith("local"):
+            fallback = tempfile.mkdtemp(prefix="emporia-")
         if not fallback:
             raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
         spark.conf.set("spark.checkpoint.dir", fallback)

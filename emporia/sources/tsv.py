@@ -110,9 +110,10 @@ def load_tsv(spark: SparkSession, path: str, target: str) -> DataFrame:
     are left to the caller (defaults and keys).
     """
     parsed = parse_load_lines(read_tsv(spark, path), target, times=True)
-    bad = parsed.filter(F.col("bad_reason").isNotNull()).select("bad_reason", "line").limit(1).collect()
+    # An aggregate parses each line once, where a filter would repeat the work for every rule.
+    bad = parsed.agg(F.min(F.when(F.col("bad_reason").isNotNull(), F.struct("bad_reason", "line"))).alias("bad")).first()["bad"]
     if bad:
-        raise BadLoadLine(f"{target}: {bad[0]['bad_reason']} in line {bad[0]['line']!r}")
+        raise BadLoadLine(f"{target}: {bad['bad_reason']} in line {bad['line']!r}")
     return parsed.select(*LOAD_COLUMNS[target])
 
 
