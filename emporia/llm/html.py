@@ -21,9 +21,11 @@ from pyspark.sql import DataFrame
 from emporia.llm.labelled_pages import MARK, labelled_pages
 from emporia.llm.text import chunks, texts_only
 
-# Comments, elements whose text is no page text, and tags; quoted attribute values may hold ">".
+# Comments, elements whose text is no page text, and tags; quoted attribute values may hold ">". Of the
+# skipped elements only svg can end in its own tag; names such as svg-icon are other elements.
 TOKEN = re.compile(
-    r"<(?:!--.*?(?:-->|$)|(script|style|noscript|template|textarea|svg|title|iframe)\b.*?(?:</\1\s*>|$)"
+    r"<(?:!--.*?(?:-->|$)|svg(?=[\s/])(?:[^'\">]+|\"[^\"]*\"|'[^']*')*+(?<=/)>"
+    r"|(script|style|noscript|template|textarea|svg|title|iframe)(?=[\s/>]|$).*?(?:</\1\s*>|$)"
     r"|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:[^'\">]+|\"[^\"]*\"|'[^']*')*+)>)",
     re.S | re.I,
 )

@@ -93,6 +93,14 @@ def test_main_text_of_a_page(spark):
     assert extract_text(pages.limit(0)).count() == 0
 
 
+def test_only_whole_skipped_elements_are_left_out():
+    model = Model.train(labelled_pages())
+    others = ["<svg-icon></svg-icon>", "<title-bar></title-bar>", "<template-x></template-x>", "<svg/>", '<SVG viewBox="0 > 0" class="a" />']
+    skipped = ["<svg><text>No</text></svg>", '<svg class="a/"><path d="M0"/><text>No</text></svg >', "<template>No</template>", "<script src=a />No</script>"]
+    for element in others + skipped:
+        assert main_text(PAGE.replace("<h1>", element + "<h1>"), model) == TEXT, element
+
+
 def test_marginals_equal_a_sum_over_all_labellings():
     from itertools import product
 
