@@ -8,6 +8,8 @@ Windows travel in runs: a run holds neighbouring windows that share the smallest
 ``ANCHOR`` words within them, so equal windows always meet under that key although only one row moves
 per run. Each task first settles repeats among its own texts and sends on only what it saw first, so
 a passage that half of all documents share reaches its key once per chunk and not once per document.
+A common line shorter than a window has other words around it in every document, so all of these windows
+differ but share an anchor. Windows of such crowded anchors travel one by one under their own hash.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from emporia.llm.text import chunks, hash_words, joined_words, mixed, positions,
 
 ANCHOR = 5
 HASH_BYTES = 6
+# Windows that may meet under one anchor.
+CROWDED = 500_000
 
 
 def least_of(values: np.ndarray, width: int) -> np.ndarray:
@@ -57,11 +61,43 @@ def spans(docs: np.ndarray, starts: np.ndarray, width: int) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["doc_id", "start", "stop"])
 
 
+def anchors_of(tokens: np.ndarray, width: int) -> np.ndarray:
+    """The smallest hash of any ``ANCHOR`` words within every ``width`` consecutive ones."""
+    inner = min(ANCHOR, width)
+    return least_of(rolling_hashes(tokens, inner), width - inner + 1)
+
+
+def crowded_anchors(docs: DataFrame, width: int) -> np.ndarray:
+    """Anchors of more than ``CROWDED`` windows: at most one for every ``CROWDED`` words of all texts.
+
+    An anchor that a chunk of texts has in one place only is not counted there.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in chunks(batches):
+            tokens, lengths = joined_words(texts)
+            if len(tokens) < width:
+                continue
+            anchors = anchors_of(mixed(tokens), width)
+            anchors = anchors[(np.repeat(lengths, lengths) - positions(lengths) >= width)[: len(anchors)]]
+            first = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]][: len(anchors)])
+            found, group = np.unique(anchors[first], return_inverse=True)
+            windows = np.bincount(group, np.diff(np.r_[first, len(anchors)]), len(found)).astype(np.int64)
+            many = windows > max(1, width - ANCHOR + 1)
+            yield pa.record_batch([pa.array(found[many].view(np.int64)), pa.array(windows[many])], ["anchor", "windows"])
+
+    counts = texts_only(docs, "doc_id", "text").mapInArrow(run, "anchor long, windows long")
+    crowded = counts.groupBy("anchor").agg(F.sum("windows").alias("windows")).where(F.col("windows") > CROWDED)
+    return np.array([r.anchor for r in crowded.select("anchor").collect()], np.int64).view(np.uint64)
+
+
 def window_runs(docs: DataFrame, width: int) -> DataFrame:
     """Rows ``(anchor, doc_id, start, stop, hashes)``.
 
     A row with hashes is a run of windows from word ``start`` on; one without is an interval to remove.
+    A window of a crowded anchor is a run of its own, with its hash as the anchor.
     """
+    crowded = crowded_anchors(docs, width)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in chunks(batches):
@@ -74,7 +110,7 @@ def window_runs(docs: DataFrame, width: int) -> DataFrame:
             room = np.repeat(lengths, lengths) - at >= width
             tokens = mixed(tokens)
             hashes = rolling_hashes(tokens, width)
-            anchors = least_of(rolling_hashes(tokens, min(ANCHOR, width)), width - min(ANCHOR, width) + 1)
+            anchors = anchors_of(tokens, width)
             keep = np.flatnonzero(room[: len(hashes)])
             hashes, anchors, at, doc = hashes[keep], anchors[keep], at[keep], doc[keep]
             again = later_repeats(hashes, doc, at)
@@ -84,6 +120,8 @@ def window_runs(docs: DataFrame, width: int) -> DataFrame:
                 yield rows(spread, *found.columns, pa.nulls(len(found), pa.binary()))
             hashes, anchors, at, doc = hashes[~again], anchors[~again], at[~again], doc[~again]
             if len(hashes):
+                if len(crowded):
+                    anchors = np.where(np.isin(anchors, crowded), hashes, anchors)
                 first = np.flatnonzero(np.r_[True, (np.diff(doc) != 0) | (np.diff(at) != 1) | (anchors[1:] != anchors[:-1])])
                 ends = np.r_[first, len(hashes)].astype(np.int32)
                 data = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()

@@ -109,6 +109,22 @@ def test_repeated_passages_equal_all_windows(spark):
         assert row.text == texts[row.doc_id - 1] if not old[1] else row.n_chars == len(row.text)
 
 
+def test_a_common_short_line_is_spread_over_many_keys(spark, monkeypatch):
+    from emporia.llm import substrings as module
+
+    monkeypatch.setattr(module, "CROWDED", 200, raising=False)
+    dice = random.Random(6)
+    line, passage = invented(dice, 12), invented(dice, 30)
+    texts = [f"{invented(dice, 30)} {line} {invented(dice, 30)} {passage if i % 9 == 0 else ''}" for i in range(400)]
+    docs = documents(spark, texts).repartition(4)
+    runs = module.window_runs(docs, 20).where("hashes is not null")
+    # Each of the 4 partitions may leave out one place, of at most 16 windows.
+    assert runs.groupBy("anchor").agg({"*": "count"}).toDF("anchor", "n").where("n > 200 + 4 * 16").count() == 0
+    assert runs.selectExpr("sum(stop - start) n").first().n > 400 * 40
+    found = {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in remove_repeats(docs).collect()}
+    assert found == repeats(enumerate(texts, 1))
+
+
 def test_a_repeated_row_does_not_remove_itself(spark):
     docs = documents(spark, [invented(random.Random(4), 50)])
     assert [r.n_removed for r in remove_repeats(docs.union(docs)).collect()] == [0, 0]
