@@ -3,12 +3,14 @@
 Spaced seeds are masks over neighbouring words: a seed hashes only the words under its ones, so a word
 that was replaced under a zero does not hide the match. Seeds of documents are joined to those of the
 benchmark. Each hit says how document and benchmark item line up; the words around it are then compared
-one by one, and a stretch counts where most of them agree.
+one by one, and a stretch counts where most of them agree. Short items have masks of their own length.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -18,40 +20,64 @@ from pyspark.sql import functions as F
 from emporia.functions.joins import broadcast_if_small
 from emporia.llm.text import BASE, PLAIN_WORDS, chunks, hash_words, joined_words, mixed, pinned, positions, texts_only
 
-MASKS = ("11011011", "11100111", "10111101")
+# Wherever two of LONG neighbouring words are replaced, one of these masks fits beside or around them.
+MASKS = ("11011011", "11100111", "10111101", "11010111")
+LONG = 12
 FILTER_BITS = 24
 
 
-def seeds(tokens: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each mask the seed at every place where a text has room for it, and these places."""
-    span = len(MASKS[0])
-    at = positions(lengths)
-    places = np.flatnonzero(np.repeat(lengths, lengths) - at >= span)
-    tokens = mixed(tokens)
-    for number, mask in enumerate(MASKS):
-        found = np.full(len(places), number + 1, np.uint64)
+def masks_for(size: int, share: float) -> tuple[str, ...]:
+    """Masks of which one at least has all its words wherever ``share`` of ``size`` words agree.
+
+    Words that may differ spoil one block each, so with two blocks more than that two are whole.
+    """
+    agree = max(1, math.ceil(share * size - 1e-9))
+    if size == LONG and agree >= LONG - 2:
+        return MASKS
+    blocks = size - agree + 2
+    if blocks == 2:
+        return ("1" * size,)
+    block = [i * blocks // size for i in range(size)]
+    whole = combinations(sorted(set(block)), min(2, agree))
+    return tuple("".join("01"[b in pair] for b in block) for pair in whole)
+
+
+def seeds(tokens: np.ndarray, room: np.ndarray, masks: tuple[str, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each mask the seed at every place with room for it, and these places."""
+    for mask in masks:
+        places = np.flatnonzero(room >= len(mask))
+        found = np.full(len(places), int("1" + mask, 2), np.uint64)
         for i, bit in enumerate(mask):
             if bit == "1":
                 found = found * np.uint64(BASE) + tokens[places + i]
         yield mixed(found), places
 
 
-def seed_rows(texts: DataFrame, key: str, wanted=None) -> DataFrame:
-    """``(key, at, seed)``; with ``wanted``, only seeds whose leading bits it holds."""
+def seed_rows(texts: DataFrame, key: str, masks: dict[int, tuple[str, ...]], wanted=None) -> DataFrame:
+    """``(key, at, seed, size)`` by the masks of each size.
+
+    Without ``wanted`` a text has the seeds of its own size, its words or the largest size if it has more.
+    With it a text has those of all sizes whose leading bits it holds.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, found in chunks(batches):
             tokens, lengths = joined_words(found, PLAIN_WORDS)
             at, ids = positions(lengths), np.repeat(batch.column(key).to_numpy(), lengths)
-            for seed, places in seeds(tokens, lengths):
-                if wanted is not None:
-                    top = (seed >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-                    keep = wanted.value[top >> 3] >> (top & 7) & 1 == 1
-                    seed, places = seed[keep], places[keep]
-                columns = ids[places], at[places], seed.view(np.int64)
-                yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], [key, "at", "seed"])
-
-    return texts_only(texts, key, "text").mapInArrow(run, f"{key} long, at long, seed long")
+            tokens, words = mixed(tokens), np.repeat(lengths, lengths)
+            for size, own in masks.items():
+                room = words - at
+                if wanted is None:
+                    room[np.minimum(words, max(masks)) != size] = 0
+                for seed, places in seeds(tokens, room, own):
+                    if wanted is not None:
+                        top = (seed >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+                        keep = wanted.value[top >> 3] >> (top & 7) & 1 == 1
+                        seed, places = seed[keep], places[keep]
+                    columns = ids[places], at[places], seed.view(np.int64), np.full(len(places), size)
+                    yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], [key, "at", "seed", "size"])
+
+    return texts_only(texts, key, "text").mapInArrow(run, f"{key} long, at long, seed long, size long")
 
 
 def leading_bits(known: DataFrame):
@@ -87,14 +113,20 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_words: int = 12, s
 
     start and stop are words of the document, matched is how many of them agree; for a passage that
     occurs more than once it is the longest. Documents without one have no row. Null or empty texts
-    hold nothing; items of fewer words than a mask are too short to tell and are not looked for.
+    hold nothing. Items shorter than ``least_words`` count where ``share`` of all their words agree, so
+    those of one to four words have to occur as they are if ``share`` is 0.8.
     """
     docs, benchmark = (x.select(key, F.lower("text").alias("text")) for x, key in ((docs, "doc_id"), (benchmark, "item_id")))
     items = texts_only(benchmark, "item_id", "text").where("text is not null").distinct()
-    known = pinned(seed_rows(items, "item_id").distinct())
-    hits = seed_rows(docs, "doc_id", leading_bits(known)).withColumnRenamed("at", "doc_at")
+    masks = {size: masks_for(size, share) for size in range(1, min(least_words, LONG) + 1)}
+    known = pinned(seed_rows(items, "item_id", masks).distinct())
+    sizes = {r.size for r in known.select("size").distinct().collect()}  # at most LONG rows
+    hits = seed_rows(docs, "doc_id", {n: m for n, m in masks.items() if n in sizes}, leading_bits(known))
+    hits = hits.withColumnRenamed("at", "doc_at")
+    offset = (F.col("doc_at") - F.col("at")).alias("offset")
+    # One row for each document and item, as the text of both is joined to it.
     lined_up = pinned(
-        hits.join(known, "seed").select("doc_id", "item_id", (F.col("doc_at") - F.col("at")).alias("offset")).distinct()
+        hits.join(known, ["seed", "size"]).groupBy("doc_id", "item_id").agg(F.collect_set(offset).alias("offsets"))
     )
     found = lined_up.join(items.withColumnRenamed("text", "item"), "item_id")
     suspects = broadcast_if_small(lined_up.select("doc_id").distinct())
@@ -105,8 +137,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_words: int = 12, s
         items: dict[bytes, np.ndarray] = {}
         for batch, found in chunks(batches):
             rows = []
-            columns = (batch.column(c).to_pylist() for c in ("doc_id", "item_id", "offset", "item"))
-            for text, doc_id, item_id, offset, item in zip(found, *columns):
+            columns = (batch.column(c).to_pylist() for c in ("doc_id", "item_id", "offsets", "item"))
+            for text, doc_id, item_id, offsets, item in zip(found, *columns):
                 if text is not last:
                     if text != last:
                         words = hash_words(text.translate(PLAIN_WORDS).split())
@@ -115,13 +147,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_words: int = 12, s
                     if len(items) > 10_000:
                         items.clear()
                     items[item] = hash_words(item.encode().translate(PLAIN_WORDS).split())
-                if hit := agreement(words, items[item], offset, least_words, share):
-                    rows.append((doc_id, item_id, *hit))
+                for offset in offsets:
+                    if hit := agreement(words, items[item], offset, least_words, share):
+                        rows.append((doc_id, item_id, *hit))
             if rows:
                 names = ["doc_id", "item_id", "start", "stop", "matched"]
                 yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows)], names)
 
-    verified = texts.join(found, "doc_id").select("doc_id", "item_id", "offset", "item", "text")
+    verified = texts.join(found, "doc_id").select("doc_id", "item_id", "offsets", "item", "text")
     verified = verified.mapInArrow(run, "doc_id long, item_id long, start long, stop long, matched long")
     longest = F.max(F.struct("matched", (-F.col("start")).alias("start"), "stop")).alias("x")
     return verified.groupBy("doc_id", "item_id").agg(longest).select(

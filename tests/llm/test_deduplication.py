@@ -5,10 +5,12 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from itertools import combinations
 
 import xxhash
 from texts import SCHEMA, documents, invented, odd_texts
 
+from emporia.llm import decontamination
 from emporia.llm.components import connected_components
 from emporia.llm.decontamination import contaminated, without_benchmark
 from emporia.llm.simhash import keep_one_of_each, near_duplicates
@@ -153,6 +155,32 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert kept.columns == docs.columns and kept.count() == len(clean)
 
 
+def test_some_mask_survives_all_replacements_that_still_count():
+    for size in range(1, 13):
+        masks = decontamination.masks_for(size, 0.8)
+        for gone in combinations(range(size), size - -(-4 * size // 5)):
+            places = [(m, at) for m in masks for at in range(size - len(m) + 1)]
+            assert any(all(m[i - at] == "0" for i in gone if at <= i < at + len(m)) for m, at in places), (size, gone)
+
+
+def test_short_benchmark_items(spark):
+    dice = random.Random(7)
+    items = [invented(dice, n, 10**6) for n in (1, 3, 5, 7, 8, 10, 11, 12)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts, expected = [], set()
+    for i, item in enumerate(items):
+        size = len(item.split())
+        for wrong in (0, size // 5, size // 5 + 1):
+            words = item.split()
+            for at in range(wrong):
+                words[min(size - 1, size // 2 - 1 + 2 * at)] = "other"
+            texts.append(f"{invented(dice, 9, 10**6)} {' '.join(words)} {invented(dice, 9, 10**6)}")
+            if wrong <= size // 5:
+                expected.add((len(texts), i))
+    found = contaminated(documents(spark, [*texts, f"{items[0]} " * 30_000]), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == expected | {(len(texts) + 1, 0)}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     benchmark = spark.createDataFrame([], "item_id long, text string")
