@@ -3,7 +3,9 @@
 Every two neighbouring words of a text are hashed and joined to the places where notices have them.
 Each match votes for an offset between text and notice. Votes are summed by offset, neighbouring offsets
 merge (a word more or less shifts the rest), and a notice counts where enough of its own word pairs are
-matched within a span of about its length. Short phrases have to match entirely at one offset.
+matched within a span of about its length. Where repeated words near a notice make a longer chain of
+offsets, every part of the chain that is short enough is looked at. Short phrases have to match entirely
+at one offset.
 """
 
 from __future__ import annotations
@@ -88,20 +90,25 @@ def scan_licenses(docs: DataFrame, least: float = 0.8) -> DataFrame:
     )
     by_offset = Window.partitionBy("doc_id", "notice").orderBy("offset")
     apart = F.col("phrase") | (F.col("notice") < 0) | (F.col("offset") - F.lag("offset", 1, -(1 << 40)).over(by_offset) > SLACK)
+    # Offsets up to half a notice and SLACK + 1 apart keep within the span; half a word more allows for rounding.
+    reach = F.floor(F.col("pairs") / 2) + SLACK + 1.5
+    part = Window.partitionBy("doc_id", "notice", "diagonal").orderBy(F.col("offset") / reach).rangeBetween(0, 1)
     merged = (
         votes.withColumn("diagonal", F.sum(F.when(apart, 1).otherwise(0)).over(by_offset))
+        .withColumn("matched", F.bit_count(F.bit_or("places").over(part)))
         .groupBy("doc_id", "notice", "diagonal")
         .agg(
             F.bit_or("places").alias("places"),
+            F.max("matched").alias("matched"),
             (F.max("end") - F.min("begin")).alias("span"),
             F.max("offset").alias("offset"),
             *(F.first(c).alias(c) for c in ("label", "phrase", "pairs")),
         )
-        .withColumn("share", F.bit_count("places") / F.col("pairs"))
         .withColumn("near", F.col("span") <= F.col("pairs") * 1.5 + SLACK)
+        .withColumn("share", F.when(F.col("near"), F.bit_count("places")).otherwise(F.col("matched")) / F.col("pairs"))
     )
     base = F.col("phrase") & (F.col("share") == 1)
-    found = base | (~F.col("phrase") & (F.col("notice") >= 0) & F.col("near") & (F.col("share") >= least))
+    found = base | (~F.col("phrase") & (F.col("notice") >= 0) & (F.col("share") >= least))
     labels = lambda which: F.array_join(F.array_sort(F.collect_set(F.when(which, F.col("label")))), ",")
     return merged.groupBy("doc_id").agg(
         F.max(F.when(F.col("notice") < 0, F.col("offset"))).alias("n_words"),

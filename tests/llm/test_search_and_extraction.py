@@ -39,6 +39,9 @@ def test_licence_notices_with_changed_words(spark):
         "Permission is granted, free of charge, to any person obtaining a copy of this software": "mit",
         "the software is licensed to any person under the rules of the house": "",
         "Licensed under CC BY-NC 4.0": "cc-by,cc-by-nc",
+        "Released under the MIT License. lodash MIT License react MIT License express MIT License": "mit",
+        "licensed under the new GNU Affero General Public License" + " x Public License" * 9: "agpl,gpl",
+        "released under" + " x MIT License" * 9: "",
     }
     found = {r.doc_id: r.labels for r in scan_licenses(documents(spark, list(texts))).collect()}
     assert found == dict(enumerate(texts.values(), 1))
