@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporia.llm.text import pinned
@@ -24,12 +24,16 @@ TREES, BITS = 24, 30
 ROW_BLOCK, QUERY_BLOCK = 16_384, 16_384
 
 
+def is_usable(x: Column) -> Column:
+    """Whether a vector has a direction and only finite numbers."""
+    return F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists(x, lambda v: v != 0)
+
+
 def usable(vectors: DataFrame) -> DataFrame:
-    """``(vec_id, embedding, size)`` of the vectors that have a direction and only finite numbers."""
+    """``(vec_id, embedding, size)`` of the vectors that take part."""
     x = F.col("embedding")
-    finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     rows = vectors.select("vec_id", x.cast("array<double>").alias("embedding"))
-    return rows.where(F.col("vec_id").isNotNull() & finite & F.exists(x, lambda v: v != 0)).withColumn("size", F.size(x))
+    return rows.where(F.col("vec_id").isNotNull() & is_usable(x)).withColumn("size", F.size(x))
 
 
 class Forest:
