@@ -18,6 +18,7 @@ from emporia.functions.columns import DEFAULT_AS_OF, ts_ntz
 from emporia.functions.joins import broadcast_if_small, has_rows
 from emporia.functions.prefix import prefix_sums
 from emporia.operators.keys import assign_ids, number_rows
+from emporia.schema import AMOUNT_LIMIT
 from emporia.session import ensure_checkpoint_dir
 
 
@@ -60,10 +61,10 @@ def decide_purchases(products: DataFrame, users: DataFrame, requests: DataFrame)
     return tagged.filter(F.col("reason").isNotNull()).unionByName(decided).checkpoint(eager=True)
 
 
-def purchase_orders(accepted: DataFrame, as_of: str) -> DataFrame:
-    """The PAGADO orders, still without keys, of accepted requests."""
+def purchase_orders(accepted: DataFrame, as_of: str, key: str = "request_id") -> DataFrame:
+    """The PAGADO orders of accepted requests, with their column ``key``."""
     return accepted.select(
-        "request_id",
+        key,
         "user_id",
         ts_ntz(as_of).alias("ordered_at"),
         F.lit("PAGADO").alias("status"),
@@ -124,7 +125,8 @@ def submission_outcomes(
     """Decide each distinct submission: accepted, reason, line_count, total (NULL when rejected).
 
     Reasons, first that applies: unknown_user, no_lines, bad_line (NULL or unknown product,
-    quantity NULL or below 1, NULL unit price). Keeps submission columns for landing.
+    quantity NULL or below 1, NULL unit price, or an amount too large to store, also of all lines
+    together). Keeps submission columns for landing.
     """
     subs = submissions.dropDuplicates(["submission_id"])
     users_k = _known(users, "user_id", "_u")
@@ -137,6 +139,7 @@ def submission_outcomes(
         | F.col("_p_known").isNull()
         | F.coalesce(F.col("quantity") < 1, F.lit(True))
         | F.col("unit_price").isNull()
+        | (F.abs(F.col("quantity") * F.col("unit_price")) >= AMOUNT_LIMIT)
     )
     per_sub = (
         lines.join(prods_k, lines["product_id"] == prods_k["_p"], "left")
@@ -151,7 +154,7 @@ def submission_outcomes(
     reason = (
         F.when(F.col("_u_known").isNull(), F.lit("unknown_user"))
         .when(F.size("lines") == 0, F.lit("no_lines"))
-        .when(F.col("_bad") == 1, F.lit("bad_line"))
+        .when((F.col("_bad") == 1) | (F.abs("_sum") >= AMOUNT_LIMIT), F.lit("bad_line"))
     )
     return (
         tagged.withColumn("reason", reason)
@@ -230,7 +233,8 @@ b AS (
   SELECT submission_id,
          MAX(CASE WHEN product_id IS NULL
                     OR product_id NOT IN (SELECT product_id FROM products WHERE product_id IS NOT NULL)
-                    OR quantity IS NULL OR quantity < 1 OR unit_price IS NULL THEN 1 ELSE 0 END) AS bad,
+                    OR quantity IS NULL OR quantity < 1 OR unit_price IS NULL
+                    OR ABS(quantity * unit_price) >= 10000000000 THEN 1 ELSE 0 END) AS bad,
          SUM(quantity * unit_price) AS tot
   FROM l GROUP BY submission_id),
 d AS (
@@ -238,7 +242,7 @@ d AS (
     CASE WHEN s.user_id IS NULL
               OR s.user_id NOT IN (SELECT user_id FROM users WHERE user_id IS NOT NULL) THEN 'unknown_user'
          WHEN len(s.lines) = 0 THEN 'no_lines'
-         WHEN b.bad = 1 THEN 'bad_line' END AS reason,
+         WHEN b.bad = 1 OR ABS(b.tot) >= 10000000000 THEN 'bad_line' END AS reason,
     CAST(len(s.lines) AS INTEGER) AS line_count, b.tot
   FROM s LEFT JOIN b ON s.submission_id = b.submission_id)
 SELECT submission_id, reason IS NULL AS accepted, reason, line_count,

@@ -125,8 +125,11 @@ def _fk_parts(tables: dict[str, DataFrame]) -> list[DataFrame | None]:
 
 
 def check_generated(order_items: DataFrame) -> DataFrame:
-    """Lines whose stored subtotal differs from quantity times unit price (NULL vs value differs)."""
-    expected = (F.col("quantity") * F.col("unit_price")).cast("decimal(12,2)")
+    """Lines whose stored subtotal differs from quantity times unit price (NULL vs value differs).
+
+    The product is compared in full, also where it is too large for a subtotal.
+    """
+    expected = F.col("quantity") * F.col("unit_price")
     return order_items.filter(~F.col("subtotal").eqNullSafe(expected)).select(
         F.lit("order_items").alias("table_name"),
         F.lit("generated:subtotal").alias("rule"),
@@ -134,6 +137,28 @@ def check_generated(order_items: DataFrame) -> DataFrame:
     )
 
 
+def column_changes(before: DataFrame, after: DataFrame, name: str, columns: list[str]) -> DataFrame:
+    """What replacing table ``name`` changed: one row per column with loaded_rows, null_values, changed_values.
+
+    Rows are matched by their first column; two NULLs are equal, and rows without a match are not changed.
+    """
+    old = before.select(F.col(columns[0]).alias("_key"), F.struct(*columns).alias("_old"))
+    rows = after.join(old, F.col(columns[0]) == F.col("_key"), "left")
+    number = lambda found: F.count(F.when(found, 1))
+    changed = lambda c: F.col("_old").isNotNull() & ~F.col(c).eqNullSafe(F.col(f"_old.{c}"))
+    counts = rows.agg(
+        F.count(F.lit(1)).alias("loaded_rows"),
+        *[number(F.col(c).isNull()).alias(f"nulls_{c}") for c in columns],
+        *[number(changed(c)).alias(f"changed_{c}") for c in columns],
+    )
+    per_column = [
+        F.struct(F.lit(c).alias("column_name"), F.col(f"nulls_{c}").alias("null_values"), F.col(f"changed_{c}").alias("changed_values"))
+        for c in columns
+    ]
+    counts = counts.select("loaded_rows", F.explode(F.array(*per_column)).alias("c"))
+    return counts.select(F.lit(name).alias("table_name"), "c.column_name", "loaded_rows", "c.null_values", "c.changed_values")
+
+
 def integrity_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """Every schema rule violation across the shop tables, one row per violating row and rule.
 
@@ -215,7 +240,7 @@ INTEGRITY_AUDIT_SQL = _sql_union(
         CHECK_UNIQUE_SQL,
         CHECK_FOREIGN_KEYS_SQL,
         "SELECT 'order_items', 'generated:subtotal', item_id FROM order_items "
-        "WHERE subtotal IS DISTINCT FROM CAST(quantity * unit_price AS DECIMAL(12,2))",
+        "WHERE subtotal IS DISTINCT FROM quantity * unit_price",
     ]
 )
 

@@ -9,6 +9,7 @@ from emporia.functions.columns import DEFAULT_AS_OF
 from emporia.operators import batches
 from emporia.operators.keys import max_key
 from emporia.plans.common import Run, tables
+from emporia.sources.tables import load_tables
 
 
 def flash_sale_purchases(
@@ -69,3 +70,41 @@ def upsert_batch_outcomes(spark: SparkSession, tables_dir: str, as_of: str = DEF
     _, _, outcomes = batches.upsert_products(p, c, up, as_of)
     sizes = up.groupBy("batch_id").agg(F.count(F.lit(1)).alias("records"))
     return outcomes.join(sizes, "batch_id").select("batch_id", F.col("ok").alias("landed"), "records")
+
+
+def apply_intake(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, as_of: str = DEFAULT_AS_OF
+) -> DataFrame:
+    """Apply all raw inputs: product batches, then purchase requests, then submitted orders.
+
+    Each step works on the tables that the last one left, and new orders of both kinds share one key
+    sequence. The output folder holds all six tables, ready for the next job, besides ``failed_batches``,
+    ``rejected_requests`` and ``rejected_submissions``. Returns one row per request and submission:
+    source, source_id, accepted and the reason of a rejection.
+    """
+    shop = load_tables(spark, tables_dir)
+    upserts, requests, submissions = tables(spark, tables_dir, "product_upserts", "purchase_requests", "order_submissions")
+    run = Run(spark, "apply_intake", out_dir, tables_dir)
+    users, orders = run.write("users", shop["users"]), shop["order_headers"]
+    categories = run.write("categories", shop["categories"])
+
+    _, received, landed = batches.upsert_products(shop["products"], categories, upserts, as_of)
+    received = run.write("products_received", received)
+    run.write("failed_batches", landed.where("not ok").select("batch_id"))
+
+    bought, products, purchases = batches.flash_sale_purchases(received, orders, users, requests, as_of)
+    products = run.write("products", products)
+    purchases = run.write("purchase_orders", purchases)
+    bought = run.write("request_outcomes", bought)
+    run.write("rejected_requests", requests.dropDuplicates(["request_id"]).join(bought.where("not accepted").select("request_id", "reason"), "request_id"))
+
+    decided = run.write("submission_outcomes", batches.submission_outcomes(submissions, users, products))
+    run.write("rejected_submissions", decided.where("not accepted").drop("accepted", "line_count", "total"))
+    orders = orders.unionByName(purchases.select(*orders.columns))
+    submitted, lines, payments = batches.land_submissions(
+        decided, max_key(orders, "order_id") + 1, max_key(shop["order_items"], "item_id") + 1, max_key(shop["payments"], "payment_id") + 1
+    )
+    for name, before, new in (("order_headers", orders, submitted), ("order_items", shop["order_items"], lines), ("payments", shop["payments"], payments)):
+        run.write(name, before.unionByName(new.select(*before.columns)))
+    outcome = lambda rows, source, key: rows.select(F.lit(source).alias("source"), F.col(key).alias("source_id"), "accepted", "reason")
+    return outcome(bought, "purchase_requests", "request_id").union(outcome(decided, "order_submissions", "submission_id"))

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.functions.columns import DEFAULT_AS_OF
 from emporia.operators.bulk_load import bulk_load_tables as load_blocks
-from emporia.operators.inserts import append_rows
+from emporia.operators.quality import column_changes, with_subtotal
 from emporia.plans.common import Run, tables
-from emporia.schema import LOAD_COLUMNS, SPECS
-from emporia.sources.tables import reload_tables
-from emporia.sources.tsv import format_tsv_lines, load_tsv, parse_load_lines, write_tsv
+from emporia.schema import LOAD_COLUMNS
+from emporia.sources.tables import load_tables
+from emporia.sources.tsv import format_tsv_lines, restore_tsv, write_tsv
 
 
 def bulk_load_tables(
@@ -49,30 +51,28 @@ def export_tsv_blocks(
     return staged
 
 
-def load_text_table(
-    spark: SparkSession,
-    tables_dir: str,
-    out_dir: str | None = None,
-    table: str = "users",
-    text_dir: str | None = None,
-    as_of: str = DEFAULT_AS_OF,
+def reload_tables_from_text(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, text_dir: str | None = None
 ) -> DataFrame:
-    """Replace a table by staged tab-delimited text, all or nothing, with keys 1, 2, ... in order of their columns.
+    """Replace all six shop tables by staged text files, and report what was loaded and what it changed.
 
-    Without ``text_dir`` the rows of the stored table that keep the schema's rules are staged first,
-    which leaves a clean table.
+    ``text_dir`` holds a folder ``<table>_tsv`` per table with every column but subtotal, keys included.
+    Without it the stored tables are staged first, as for a move to another system. Every file is checked
+    before any table is written, so a malformed line leaves no half-replaced shop. The report has one
+    row per table and staged column: table_name, column_name, loaded_rows, null_values, and
+    changed_values, the rows whose loaded value differs from the stored one of the same key.
     """
-    run = Run(spark, "load_text_table", out_dir, tables_dir)
+    run = Run(spark, "reload_tables_from_text", out_dir, tables_dir)
+    stored = load_tables(spark, tables_dir)
+    staged = {name: [c for c in df.columns if c != "subtotal"] for name, df in stored.items()}
     if text_dir is None:
-        (stored,) = tables(spark, tables_dir, table)
-        lines = stored.select(format_tsv_lines(stored, LOAD_COLUMNS[table]).alias("line"))
-        text_dir = f"{run.dir}/{table}_tsv"
-        checked = parse_load_lines(lines, table, times=True).select("line", "bad_reason").checkpoint()
-        write_tsv(checked.where("bad_reason is null").select("line"), text_dir)
-    spec = SPECS[table]
-    rows = load_tsv(spark, text_dir, table)
-    _, loaded = append_rows(spark.createDataFrame([], spec.struct), rows, spec, list(rows.columns), as_of)
-    return reload_tables({table: loaded}, run.dir)[table]
+        text_dir = f"{run.dir}/text"
+        for name, df in stored.items():
+            write_tsv(df.select(format_tsv_lines(df, staged[name]).alias("line")), f"{text_dir}/{name}_tsv")
+    restored = {name: restore_tsv(spark, f"{text_dir}/{name}_tsv", name, columns) for name, columns in staged.items()}
+    restored["order_items"] = with_subtotal(restored["order_items"])
+    reports = [column_changes(stored[name], run.write(name, df), name, staged[name]) for name, df in restored.items()]
+    return reduce(DataFrame.unionByName, reports)
 
 
 # The same results in SQL (DuckDB dialect), used by the tests, for the staged users lines.

@@ -7,15 +7,41 @@ is about, read back from what was written.
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.functions.columns import DEFAULT_AS_OF
-from emporia.operators import changes, inserts
+from emporia.operators import changes, cleaning, customers, inserts
 from emporia.plans.common import Run, tables
 from emporia.schema import SPECS
-from emporia.sources.tables import append_once, create_like
+from emporia.sources.tables import append_once, create_like, load_tables
+
+
+def clean_shop_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep the rows that the schema accepts and quarantine the rest: one row per rejected row, with the reason.
+
+    All six tables are written with accepted rows only; rejected rows go, whole, to ``<table>_rejected``.
+    """
+    run = Run(spark, "clean_shop_tables", out_dir, tables_dir)
+    accepted, rejected = cleaning.clean_shop_tables(load_tables(spark, tables_dir))
+    reports = []
+    for name, rows in accepted.items():
+        run.write(name, rows)
+        quarantined = run.write(f"{name}_rejected", rejected[name])
+        reports.append(quarantined.select(F.lit(name).alias("table_name"), F.col(SPECS[name].key).alias("row_key"), "reason"))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def merge_duplicate_users(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge accounts that share an email address into the oldest one, with their orders."""
+    u, o = tables(spark, tables_dir, "users", "order_headers")
+    run = Run(spark, "merge_duplicate_users", out_dir, tables_dir)
+    merged, next_users, next_orders = customers.merge_duplicate_users(u, o)
+    run.write("users", next_users)
+    run.write("order_headers", next_orders)
+    return run.write("merged_users", merged)
 
 
 def reprice_by_category(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporia.operators import reports
+from emporia.operators import baskets, customers, reports
 from emporia.plans.common import Run, tables
 
 
@@ -95,3 +95,16 @@ def monthly_sales(
     """Orders and line revenue per month for paid, shipped and delivered orders."""
     o, i = tables(spark, tables_dir, "order_headers", "order_items")
     return reports.monthly_sales(o, i, statuses)
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every two products ever ordered together, with the shared orders and how far they exceed chance."""
+    i, o, p = tables(spark, tables_dir, "order_items", "order_headers", "products")
+    run = Run(spark, "products_bought_together", out_dir, tables_dir)
+    return run.write("product_pairs", baskets.products_bought_together(i, o, p))
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers order again in later months, by the month of their first order."""
+    (o,) = tables(spark, tables_dir, "order_headers")
+    return customers.customer_retention(o)

@@ -5,13 +5,14 @@ from __future__ import annotations
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emporia.functions.columns import DEFAULT_AS_OF
 from emporia.plans.common import Run, tables
 from emporia.schema import SPECS
 from emporia.sources.tables import is_directory, path_exists, stored_table
 from emporia.streaming import aggregates, flash_sale, submissions
-from emporia.streaming.common import read_batches, read_stream
+from emporia.streaming.common import read_stream
 
 
 def _stream_of(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -36,7 +37,7 @@ def stream_orders_by_weekday(spark: SparkSession, tables_dir: str, out_dir: str
     orders = _stream_of(spark, tables_dir, "order_headers")
     result = aggregates.weekday_counts_stream(orders)
     published = aggregates.publish_complete(spark, result, run.dir, "orders_by_weekday", order_by="dow")
-    return published.orderBy("dow").select("weekday", "order_count")
+    return published.orderBy(F.asc_nulls_last("dow")).select("weekday", "order_count")
 
 
 def stream_flash_sale_purchases(
@@ -50,8 +51,9 @@ def stream_flash_sale_purchases(
     # Each run, restarts included, writes the tables as a new version.
     version = next(v for v in count(1) if not path_exists(spark, f"{run.dir}/tables-{v}"))
     after = Run(spark, "", f"{run.dir}/tables-{version}", tables_dir)
-    after.write("products", flash_sale.products_after_stream(spark, p, run.dir))
-    after.write("order_headers", o.unionByName(read_batches(spark, run.dir, "orders_added", o.schema).select(*o.columns)))
+    left, all_orders = flash_sale.tables_after_stream(spark, p, o, run.dir, as_of)
+    after.write("products", left)
+    after.write("order_headers", all_orders)
     return outcomes.select("request_id", "accepted", "reason")
 
 

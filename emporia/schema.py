@@ -23,6 +23,9 @@ PAYMENT_METHODS = ("TARJETA", "PAYPAL", "TRANSFERENCIA")
 # a trailing newline fails.
 EMAIL_PATTERN = r"(?i)^[A-Za-z0-9._+%-]+@[A-Za-z0-9.-]+[.][A-Za-z]+\z"
 
+# Amounts of money from here on do not fit the decimal(12,2) of subtotals, totals and payments.
+AMOUNT_LIMIT = 10**10
+
 SHOP_TABLES = ("users", "categories", "products", "order_headers", "order_items", "payments")
 
 

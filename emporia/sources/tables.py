@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
-import pyarrow as pa
-import pyarrow.fs
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from emporia.schema import SHOP_TABLES, SPECS, TableSpec
@@ -18,6 +14,8 @@ from emporia.session import ensure_checkpoint_dir
 
 # Names the tables folder that another one follows.
 FOLLOWED = "follows.txt"
+# Parquet footers that are read at the same time.
+FOOTER_READERS = 32
 
 
 class SchemaMismatch(ValueError):
@@ -37,17 +35,34 @@ def read_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """
     table = spark.read.schema(spec.struct).parquet(path)
     files = table.inputFiles()
-    if len(files) < 2:
-        faults = [_schema_fault(spark.read.parquet(path).schema, spec.struct)]
-    else:
-        names = spark.createDataFrame([(f,) for f in files], "path string").repartition(min(len(files), 1000))
-        found = names.mapInArrow(_footer_faults(spec.struct), "path string, fault string").limit(1).collect()
-        faults = [f"{r.fault} in {r.path}" for r in found]
-    if any(faults):
-        raise SchemaMismatch(f"{path}: {faults[0]}")
+    for file in [path] if len(files) < 2 else _one_per_schema(spark, files):
+        if fault := _schema_fault(spark.read.parquet(file).schema, spec.struct):
+            raise SchemaMismatch(f"{path}: {fault} in {file}")
     return table
 
 
+def _one_per_schema(spark: SparkSession, files: list[str]) -> list[str]:
+    """One of the Parquet files for each different schema among them.
+
+    Only footers are read, through Hadoop, so any file system that Spark reads will do.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+
+    def stored(file: str) -> str:
+        found = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(
+            jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(found, conf)
+        )
+        try:
+            return reader.getFileMetaData().getSchema().toString()
+        finally:
+            reader.close()
+
+    with ThreadPoolExecutor(FOOTER_READERS) as readers:
+        examples = dict(zip(readers.map(stored, files), files))
+    return [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(f)).toString() for f in examples.values()]
+
+
 def _schema_fault(stored: StructType, declared: StructType) -> str | None:
     """The first declared column that is missing or of another type, or None."""
     types = {f.name: f.dataType for f in stored.fields}
@@ -59,21 +74,6 @@ def _schema_fault(stored: StructType, declared: StructType) -> str | None:
     return None
 
 
-def _footer_faults(declared: StructType):
-    """A function of batches of Parquet file names that returns those that do not fit, reading footers only."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name in batch.column("path").to_pylist():
-                fs, path = pa.fs.FileSystem.from_uri(name)
-                with fs.open_input_file(path) as file:
-                    stored = from_arrow_schema(pq.read_schema(file), prefer_timestamp_ntz=True)
-                if fault := _schema_fault(stored, declared):
-                    yield pa.record_batch([[name], [fault]], ["path", "fault"])
-
-    return run
-
-
 def _file(spark: SparkSession, path: str):
     """The Hadoop path and its file system."""
     found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -81,7 +81,13 @@ def _file(spark: SparkSession, path: str):
 
 
 def follow(spark: SparkSession, folder: str, tables_dir: str) -> None:
-    """Let ``folder`` fall back to ``tables_dir`` for the tables that it does not hold itself."""
+    """Let ``folder`` fall back to ``tables_dir`` for the tables that it does not hold itself.
+
+    They must differ: a job would otherwise write into the tables that it reads.
+    """
+    (out, out_fs), (given, given_fs) = _file(spark, folder), _file(spark, tables_dir)
+    if out_fs.makeQualified(out).equals(given_fs.makeQualified(given)):
+        raise ValueError(f"a job cannot write its results into the folder that it reads: {folder}")
     path, fs = _file(spark, f"{folder}/{FOLLOWED}")
     if not fs.exists(path):
         out = fs.create(path)
@@ -91,11 +97,12 @@ def follow(spark: SparkSession, folder: str, tables_dir: str) -> None:
 
 def stored_table(spark: SparkSession, tables_dir: str, name: str) -> str:
     """Where a tables folder, or the nearest one that it follows, holds the table ``name``."""
-    folder = tables_dir
+    folder, seen = tables_dir, set()
     while not path_exists(spark, table_path(folder, name)):
         path, fs = _file(spark, f"{folder}/{FOLLOWED}")
-        if not fs.exists(path):
+        if folder in seen or not fs.exists(path):
             return table_path(tables_dir, name)
+        seen.add(folder)
         stream = fs.open(path)
         folder = bytes(stream.readAllBytes()).decode()
         stream.close()

@@ -8,12 +8,14 @@ trailing empty fields kept and casts fields to the declared types, flagging line
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emporia.functions.columns import sanitize_text
-from emporia.schema import EMAIL_PATTERN, LOAD_COLUMNS, SPECS
+from emporia.schema import AMOUNT_LIMIT, EMAIL_PATTERN, LOAD_COLUMNS, SPECS
 
 NULL_TOKEN = "\\N"
 ROWS_PER_FILE = 200_000
@@ -63,28 +65,37 @@ def _typed(field: Column, dtype: T.DataType, times: bool) -> tuple[Column, Colum
     return value, field.isNotNull() & value.isNull()
 
 
+def typed_fields(lines: DataFrame, target: str, columns: Sequence[str], times: bool) -> tuple[DataFrame, list[Column]]:
+    """``lines`` with their fields as typed ``columns`` of ``target``, and why a line does not fit them.
+
+    Each reason is NULL for lines that it does not concern: a wrong number of fields (``field_count``),
+    or a field unfit for its type (``type:<column>``).
+    """
+    parts = F.split(F.col("line"), "\t", -1)
+    n_ok = F.size(parts) == len(columns)
+    faults = [F.when(~n_ok, F.lit("field_count"))]
+    typed = []
+    for i, name in enumerate(columns):
+        raw = F.when(n_ok, F.element_at(F.col("_parts"), i + 1))
+        value, failed = _typed(F.when(raw != F.lit(NULL_TOKEN), raw), SPECS[target].struct[name].dataType, times)
+        typed.append(value.alias(name))
+        faults.append(F.when(failed, F.lit(f"type:{name}")))
+    return lines.withColumn("_parts", parts).select("*", *typed), faults
+
+
 def parse_load_lines(lines: DataFrame, target: str, times: bool = False) -> DataFrame:
     """Split bulk-load lines of ``target`` into its load columns, typed, plus ``bad_reason``.
 
     Dates are ``yyyy-MM-dd``, followed by a time of day only with ``times``, as in exported text;
     booleans are true or false. A line is bad when its field count differs, a field does not cast to its type, a required
-    column is NULL, a string is longer than its limit, or a CHECK rule fails. Foreign keys and
-    unique keys involve other lines and are checked by the loader.
+    column is NULL, a string is longer than its limit, a CHECK rule fails, or its subtotal is too large
+    to store (``type:subtotal``). Foreign keys and unique keys involve other lines and are checked by
+    the loader.
     """
     spec = SPECS[target]
     columns = LOAD_COLUMNS[target]
-    parts = F.split(F.col("line"), "\t", -1)
-    n_ok = F.size(parts) == len(columns)
-    out = lines.withColumn("_parts", parts)
-    failures = [F.when(~n_ok, F.lit("field_count"))]
-    typed_cols = []
-    for i, name in enumerate(columns):
-        raw = F.when(n_ok, F.element_at(F.col("_parts"), i + 1))
-        field = F.when(raw != F.lit(NULL_TOKEN), raw)
-        value, failed = _typed(field, spec.struct[name].dataType, times)
-        typed_cols.append(value.alias(name))
-        failures.append(F.when(failed, F.lit(f"type:{name}")))
-    out = out.select("*", *typed_cols)
+    out, failures = typed_fields(lines, target, columns, times)
+    n_ok = F.size("_parts") == len(columns)
     col_spec = {c.name: c for c in spec.columns}
     for name in columns:
         c = col_spec[name]
@@ -95,6 +106,9 @@ def parse_load_lines(lines: DataFrame, target: str, times: bool = False) -> Data
     for rule, (col, fn) in spec.checks.items():
         if col in columns:
             failures.append(F.when(~F.coalesce(fn(F.col(col)), F.lit(True)), F.lit(rule)))
+    if target == "order_items":
+        too_large = F.abs(F.col("quantity") * F.col("unit_price")) >= AMOUNT_LIMIT
+        failures.append(F.when(too_large, F.lit("type:subtotal")))
     return out.withColumn("bad_reason", F.coalesce(*failures)).drop("_parts")
 
 
@@ -102,6 +116,14 @@ class BadLoadLine(ValueError):
     """A staged line does not fit its table; the whole load is refused."""
 
 
+def refuse_bad_lines(parsed: DataFrame, target: str) -> None:
+    """Raise :class:`BadLoadLine` with the first reason found if any line has a ``bad_reason``."""
+    # An aggregate parses each line once, where a filter would repeat the work for every rule.
+    bad = parsed.agg(F.min(F.when(F.col("bad_reason").isNotNull(), F.struct("bad_reason", "line"))).alias("bad")).first()["bad"]
+    if bad:
+        raise BadLoadLine(f"{target}: {bad['bad_reason']} in line {bad['line']!r}")
+
+
 def load_tsv(spark: SparkSession, path: str, target: str) -> DataFrame:
     """Load headerless tab-delimited files of ``target`` into its load columns, typed.
 
@@ -110,11 +132,21 @@ def load_tsv(spark: SparkSession, path: str, target: str) -> DataFrame:
     are left to the caller (defaults and keys).
     """
     parsed = parse_load_lines(read_tsv(spark, path), target, times=True)
-    # An aggregate parses each line once, where a filter would repeat the work for every rule.
-    bad = parsed.agg(F.min(F.when(F.col("bad_reason").isNotNull(), F.struct("bad_reason", "line"))).alias("bad")).first()["bad"]
-    if bad:
-        raise BadLoadLine(f"{target}: {bad['bad_reason']} in line {bad['line']!r}")
+    refuse_bad_lines(parsed, target)
     return parsed.select(*LOAD_COLUMNS[target])
 
 
-__all__ = ["EMAIL_PATTERN", "BadLoadLine", "format_tsv_lines", "load_tsv", "parse_load_lines", "read_tsv", "write_tsv"]
+def restore_tsv(spark: SparkSession, path: str, target: str, columns: Sequence[str]) -> DataFrame:
+    """Rows of ``target`` from text files that hold ``columns``, keys included, as they were written.
+
+    Unlike :func:`load_tsv` this restores any stored rows: only the number of fields and their types
+    count, and a line that does not fit them raises :class:`BadLoadLine`.
+    """
+    rows, faults = typed_fields(read_tsv(spark, path), target, columns, times=True)
+    refuse_bad_lines(rows.withColumn("bad_reason", F.coalesce(*faults)), target)
+    return rows.select(*columns)
+
+
+__all__ = [
+    "EMAIL_PATTERN", "BadLoadLine", "format_tsv_lines", "load_tsv", "parse_load_lines", "read_tsv", "restore_tsv", "write_tsv",
+]

@@ -14,6 +14,14 @@ def upsert_products_serial(tables_dir: str, outcomes: bool = False):
 
     With ``outcomes``, returns (batch_id, landed, records) per batch instead.
     """
+    rows, changed, batches, landed = applied_upserts(tables_dir)
+    if outcomes:
+        return [(b, landed[b], len(batches[b])) for b in sorted(batches)]
+    return [tuple(rows[pid][i] for i in (0, 5, 1, 2, 3, 4, 6)) for pid in sorted(changed)]
+
+
+def applied_upserts(tables_dir: str):
+    """(all products by id, ids changed, records per batch, whether each batch landed)."""
     _, products = duckdb_rows(tables_dir, "SELECT product_id, category_id, name, price, stock, sku, created_at FROM products")
     _, cats = duckdb_rows(tables_dir, "SELECT DISTINCT category_id FROM categories WHERE category_id IS NOT NULL")
     _, recs = duckdb_rows(
@@ -67,9 +75,7 @@ def upsert_products_serial(tables_dir: str, outcomes: bool = False):
             rows, by_sku, next_id = staged, staged_sku, nid
             changed |= touched
             landed[b] = True
-    if outcomes:
-        return [(b, landed[b], len(batches[b])) for b in sorted(batches)]
-    return [tuple(rows[pid][i] for i in (0, 5, 1, 2, 3, 4, 6)) for pid in sorted(changed)]
+    return rows, changed, batches, landed
 
 
 _LOAD_COLUMNS = {
@@ -168,3 +174,31 @@ def bulk_load_serial(tables_dir: str):
             n = len(rows)
             report.append((target, b, n, n if ok else 0, ok))
     return report
+
+
+def intake_serial(tables_dir: str):
+    """(outcomes, stock per product, new orders by source) of all raw inputs, taken one record at a time."""
+    products, _, _, _ = applied_upserts(tables_dir)
+    users = {r[0] for r in duckdb_rows(tables_dir, "SELECT user_id FROM users")[1]}
+    requests = {r[0]: r for r in duckdb_rows(tables_dir, "SELECT request_id, user_id, product_id, total FROM purchase_requests")[1]}
+    submissions = {r[0]: r for r in duckdb_rows(tables_dir, "SELECT submission_id, user_id, lines FROM order_submissions")[1]}
+    outcomes, orders = [], []
+    for request_id in sorted(requests):
+        _, user, product, total = requests[request_id]
+        reason = "unknown_user" if user not in users else "unknown_product" if product not in products else None
+        if reason is None and (products[product][4] is None or products[product][4] < 1):
+            reason = "out_of_stock"
+        if reason is None:
+            products[product][4] -= 1
+            orders.append((user, total))
+        outcomes.append(("purchase_requests", request_id, reason is None, reason))
+    for submission_id in sorted(submissions):
+        _, user, lines = submissions[submission_id]
+        bad = any(
+            line["product_id"] not in products or line["unit_price"] is None or line["quantity"] is None or line["quantity"] < 1 for line in lines
+        )
+        reason = "unknown_user" if user not in users else "no_lines" if not lines else "bad_line" if bad else None
+        if reason is None:
+            orders.append((user, sum(line["quantity"] * line["unit_price"] for line in lines)))
+        outcomes.append(("order_submissions", submission_id, reason is None, reason))
+    return outcomes, [(p, row[4]) for p, row in products.items()], orders

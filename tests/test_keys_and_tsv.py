@@ -123,3 +123,16 @@ def test_every_stored_file_must_fit_the_schema(spark, data_root):
         odd.coalesce(1).write.mode("append").parquet(path)
         with pytest.raises(SchemaMismatch, match="sku is missing" if name == "short" else "product_id is int"):
             load_table(spark, f"{folder}/{name}", "products")
+
+
+def test_tables_of_several_files_on_any_file_system(spark, data_root):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    products = load_table(spark, f"{data_root}/sf0.001", "products")
+    products.repartition(3).write.parquet(f"{folder}/good dir/products.parquet")
+    products.repartition(3).write.parquet(f"{folder}/bad/products.parquet")
+    products.drop("price").coalesce(1).write.mode("append").parquet(f"{folder}/bad/products.parquet")
+    # A scheme that only Hadoop knows.
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.shop.link./tables", f"file://{folder}")
+    assert load_table(spark, "viewfs://shop/tables/good dir", "products").count() == products.count()
+    with pytest.raises(SchemaMismatch, match="price is missing"):
+        load_table(spark, "viewfs://shop/tables/bad", "products")

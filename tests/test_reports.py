@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 from datetime import datetime
 from decimal import Decimal
+from itertools import combinations
 
 import pytest
 
 from compare import duckdb_rows, multiset
+from emporia.operators.baskets import product_pairs
 from emporia.plans import report_jobs, stream_jobs
 
 
@@ -111,3 +114,27 @@ def test_top_products_per_category(spark, tables_dir):
             if (rank := 1 + sum(other > price for other in prices)) <= 3:
                 want.append((p["product_id"], p["name"], c["name"], p["price"], rank))
     assert multiset(report_jobs.top_products_per_category(spark, tables_dir).collect()) == multiset(want)
+
+
+def test_orders_by_weekday(spark, tables_dir):
+    days = Counter(o["ordered_at"] and f"{o['ordered_at']:%A}".ljust(9) for o in Shop(tables_dir).order_headers)
+    for job in (report_jobs.orders_by_weekday, stream_jobs.stream_orders_by_weekday):
+        found = [tuple(r) for r in job(spark, tables_dir).collect()]
+        assert dict(found) == days and found[0][0] == "Sunday   "
+
+
+def test_users_by_email_domain(spark, tables_dir):
+    users = Shop(tables_dir).users
+    domains = ("correo.test", "buzon.example")
+    want = [(u["user_id"], u["name"], u["email"]) for u in users if (u["email"] or "").lower().rpartition("@")[2] in domains and "@" in u["email"]]
+    assert want
+    assert multiset(report_jobs.users_by_email_domain(spark, tables_dir, domains=domains).collect()) == multiset(want)
+
+
+def test_product_pairs_of_long_orders(spark):
+    dice = random.Random(2)
+    baskets = {o: {dice.randrange(40) for _ in range(n)} for o, n in enumerate([1, 2, 3, 5, 30, 60, 200, 200])}
+    want = Counter(pair for basket in baskets.values() for pair in combinations(sorted(basket), 2))
+    lines = spark.createDataFrame([(o, p) for o, basket in baskets.items() for p in basket], "order_id long, product_id long")
+    for part in (500, 7, 1):
+        assert {(r.product_a, r.product_b): r.shared_orders for r in product_pairs(lines, part).collect()} == want

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import multiset
@@ -44,7 +45,8 @@ def _feed(spark, paths, landing):
                 fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(f"{landing}/f{i:03d}-{name}"))
 
 
-def test_flash_sale_job_goes_on_after_a_stop(spark, data_root):
+@pytest.mark.parametrize("arrival", [(0, 1, 2), (2, 0, 1), (1, 2, 0)])
+def test_flash_sale_job_in_any_order_of_files(spark, data_root, arrival):
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     tables_dir = f"{scratch}/shop"
     given = load_tables(spark, f"{data_root}/sf0.001", ("users", "order_headers", "purchase_requests", "products"))
@@ -57,7 +59,8 @@ def test_flash_sale_job_goes_on_after_a_stop(spark, data_root):
     landing = f"{tables_dir}/purchase_requests.parquet"
     spark.createDataFrame([], SPECS["purchase_requests"].struct).write.parquet(landing)
     paths = _split(requests, "request_id", [80, 160], f"{scratch}/parts")
-    for version, step in enumerate((paths[:2], paths[2:]), 1):
+    paths = [paths[i] for i in arrival]
+    for version, step in enumerate((paths[:2], paths[2:]), 1):  # stopped in between
         _feed(spark, step, landing)
         got = stream_jobs.stream_flash_sale_purchases(spark, tables_dir, f"{scratch}/out")
     want, products, orders = batches.flash_sale_purchases(given["products"], given["order_headers"], given["users"], requests)
@@ -65,7 +68,9 @@ def test_flash_sale_job_goes_on_after_a_stop(spark, data_root):
     after = load_tables(spark, f"{scratch}/out/tables-{version}", ("users", "products", "order_headers"))
     assert multiset(after["products"].collect()) == multiset(products.collect())
     all_orders = given["order_headers"].unionByName(orders.drop("request_id"))
-    assert multiset(after["order_headers"].collect()) == multiset(all_orders.collect())
+    columns = [c for c in all_orders.columns if c != "order_id" or arrival == (0, 1, 2)]  # late files leave gaps between keys
+    assert multiset(after["order_headers"].select(columns).collect()) == multiset(all_orders.select(columns).collect())
+    assert after["order_headers"].select("order_id").distinct().count() == all_orders.count()
 
 
 def test_submission_stream_lands_each_once(spark, data_root):
