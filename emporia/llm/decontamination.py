@@ -23,7 +23,8 @@ from emporia.llm.text import BASE, PLAIN_WORDS, chunks, hash_words, joined_words
 # Wherever two of LONG neighbouring words are replaced, one of these masks fits beside or around them.
 MASKS = ("11011011", "11100111", "10111101", "11010111")
 LONG = 12
-FILTER_BITS = 24
+# A bitmap of the seeds' leading bits has this many bits for each seed, up to 2**31 bits (256 MB) in all.
+BITS_PER_SEED, MOST_BITS = 64, 31
 
 
 def masks_for(size: int, share: float) -> tuple[str, ...]:
@@ -61,6 +62,9 @@ def seed_rows(texts: DataFrame, key: str, masks: dict[int, tuple[str, ...]], wan
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if wanted is not None:
+            bitmap = wanted.value
+            wanted_bits = (8 * len(bitmap)).bit_length() - 1
         for batch, found in chunks(batches):
             tokens, lengths = joined_words(found, PLAIN_WORDS)
             at, ids = positions(lengths), np.repeat(batch.column(key).to_numpy(), lengths)
@@ -71,8 +75,8 @@ def seed_rows(texts: DataFrame, key: str, masks: dict[int, tuple[str, ...]], wan
                     room[np.minimum(words, max(masks)) != size] = 0
                 for seed, places in seeds(tokens, room, own):
                     if wanted is not None:
-                        top = (seed >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-                        keep = wanted.value[top >> 3] >> (top & 7) & 1 == 1
+                        top = (seed >> np.uint64(64 - wanted_bits)).astype(np.int64)
+                        keep = bitmap[top >> 3] >> (top & 7) & 1 == 1
                         seed, places = seed[keep], places[keep]
                     columns = ids[places], at[places], seed.view(np.int64), np.full(len(places), size)
                     yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], [key, "at", "seed", "size"])
@@ -81,11 +85,12 @@ def seed_rows(texts: DataFrame, key: str, masks: dict[int, tuple[str, ...]], wan
 
 
 def leading_bits(known: DataFrame):
-    """A broadcast bitmap of the leading bits of all seeds: 2 MB, however many seeds there are."""
-    top = F.shiftrightunsigned("seed", 64 - FILTER_BITS)
-    bytes_ = known.select(F.shiftright(top, 3).alias("byte"), F.expr(f"shiftleft(1, cast(shiftrightunsigned(seed, {64 - FILTER_BITS}) & 7 as int))").alias("bit"))
+    """A broadcast bitmap of the leading bits of all seeds, sized by their number."""
+    bits = min(MOST_BITS, max(16, (BITS_PER_SEED * known.count()).bit_length()))
+    top = F.shiftrightunsigned("seed", 64 - bits)
+    bytes_ = known.select(F.shiftright(top, 3).alias("byte"), F.expr(f"shiftleft(1, cast(shiftrightunsigned(seed, {64 - bits}) & 7 as int))").alias("bit"))
     found = bytes_.groupBy("byte").agg(F.bit_or("bit").alias("bits")).toPandas()
-    bitmap = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
+    bitmap = np.zeros(1 << (bits - 3), np.uint8)
     bitmap[found["byte"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
     return known.sparkSession.sparkContext.broadcast(bitmap)
 
@@ -114,7 +119,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_words: int = 12, s
     start and stop are words of the document, matched is how many of them agree; for a passage that
     occurs more than once it is the longest. Documents without one have no row. Null or empty texts
     hold nothing. Items shorter than ``least_words`` count where ``share`` of all their words agree, so
-    those of one to four words have to occur as they are if ``share`` is 0.8.
+    those of one to four words have to occur as they are if ``share`` is 0.8. Repeated rows change nothing,
+    and an empty table on either side gives no rows.
     """
     docs, benchmark = (x.select(key, F.lower("text").alias("text")) for x, key in ((docs, "doc_id"), (benchmark, "item_id")))
     items = texts_only(benchmark, "item_id", "text").where("text is not null").distinct()

@@ -10,11 +10,12 @@ at one offset.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporia.llm.text import PLAIN_WORDS, chunks, joined_words, mixed, positions, rolling_hashes, texts_only
@@ -25,7 +26,7 @@ PHRASES = (
     ("gpl", "general public license"),
     ("reserved", "all rights reserved"),
 )
-# Common wordings of licence notices, at most 64 words each.
+# Common wordings of licence notices. Whole licence texts can be given in their place.
 NOTICES = (
     ("agpl", "licensed under the GNU Affero General Public License"),
     ("apache", "Licensed under the Apache License, Version 2.0"),
@@ -59,30 +60,37 @@ def word_pairs(docs: DataFrame) -> DataFrame:
     return texts_only(docs, "doc_id", "text").mapInArrow(run, "doc_id long, at long, pair long")
 
 
-def notice_pairs(spark) -> DataFrame:
+def notice_pairs(spark, notices: Sequence[tuple[str, str]]) -> DataFrame:
     """``(pair, notice, place, label, phrase, pairs)`` for every word pair of the phrases and notices."""
     rows = [(WORD_COUNT, -1, 0, None, False, 1)]
-    for i, (label, text) in enumerate(PHRASES + NOTICES):
+    for i, (label, text) in enumerate([*PHRASES, *notices]):
         tokens, _ = joined_words([text.encode()], PLAIN_WORDS)
         pairs = rolling_hashes(mixed(tokens), 2).view(np.int64).tolist()
         rows += [(p, i, at, label, i < len(PHRASES), len(pairs)) for at, p in enumerate(pairs)]
     return spark.createDataFrame(rows, "pair long, notice int, place int, label string, phrase boolean, pairs int")
 
 
-def scan_licenses(docs: DataFrame, least: float = 0.8) -> DataFrame:
+def scan_licenses(docs: DataFrame, least: float = 0.8, notices: Sequence[tuple[str, str]] = NOTICES) -> DataFrame:
     """One row per document with what it says about licences.
 
+    ``notices`` are pairs of a label and a text of any length.
+
     ``(doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score)``: places of base
     phrases, the smallest and largest word they start at (null without any), their labels, those
     and the labels of notices, each distinct, sorted and joined by commas, and the best matched share
     of any notice. Null and empty texts have no words. Rows that share a doc_id count as one document.
     """
+    # Which places of a notice are matched, 64 to a column.
+    longest = max((len(text.split()) for _, text in notices), default=1)
+    places = [f"places{i}" for i in range(-(-longest // 64))]
+    bit = lambda i: F.expr(f"if(place div 64 = {i}, shiftleft(1L, cast(place % 64 as int)), 0L)")
+    count = lambda bits: reduce(Column.__add__, [F.bit_count(b) for b in bits])
     votes = (
         word_pairs(docs)
-        .join(F.broadcast(notice_pairs(docs.sparkSession)), "pair")
+        .join(F.broadcast(notice_pairs(docs.sparkSession, notices)), "pair")
         .groupBy("doc_id", "notice", (F.col("at") - F.col("place")).alias("offset"))
         .agg(
-            F.bit_or(F.expr("shiftleft(1L, place)")).alias("places"),
+            *(F.bit_or(bit(i)).alias(name) for i, name in enumerate(places)),
             F.min("at").alias("begin"),
             F.max("at").alias("end"),
             *(F.first(c).alias(c) for c in ("label", "phrase", "pairs")),
@@ -95,17 +103,17 @@ def scan_licenses(docs: DataFrame, least: float = 0.8) -> DataFrame:
     part = Window.partitionBy("doc_id", "notice", "diagonal").orderBy(F.col("offset") / reach).rangeBetween(0, 1)
     merged = (
         votes.withColumn("diagonal", F.sum(F.when(apart, 1).otherwise(0)).over(by_offset))
-        .withColumn("matched", F.bit_count(F.bit_or("places").over(part)))
+        .withColumn("matched", count(F.bit_or(name).over(part) for name in places))
         .groupBy("doc_id", "notice", "diagonal")
         .agg(
-            F.bit_or("places").alias("places"),
+            *(F.bit_or(name).alias(name) for name in places),
             F.max("matched").alias("matched"),
             (F.max("end") - F.min("begin")).alias("span"),
             F.max("offset").alias("offset"),
             *(F.first(c).alias(c) for c in ("label", "phrase", "pairs")),
         )
         .withColumn("near", F.col("span") <= F.col("pairs") * 1.5 + SLACK)
-        .withColumn("share", F.when(F.col("near"), F.bit_count("places")).otherwise(F.col("matched")) / F.col("pairs"))
+        .withColumn("share", F.when(F.col("near"), count(places)).otherwise(F.col("matched")) / F.col("pairs"))
     )
     base = F.col("phrase") & (F.col("share") == 1)
     found = base | (~F.col("phrase") & (F.col("notice") >= 0) & (F.col("share") >= least))

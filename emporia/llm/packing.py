@@ -40,16 +40,17 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int =
                 own = np.r_[ids[end - n : end], np.uint32(end_id)].astype("<u4")
                 for i, start in enumerate(range(0, n + 1, capacity)):
                     part = own[start : start + capacity]
-                    rows.append((doc, i, start, len(part), zlib.crc32(part.tobytes()), part if with_ids else None))
+                    rows.append((doc, i, start, len(part), zlib.crc32(part.tobytes()), part.view(np.int32)))
             *columns, part = zip(*rows)
             kinds = pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()
             columns = [pa.array(c, k) for c, k in zip(columns, kinds)]
             names = ["doc_id", "piece", "start", "length", "ids_crc32"]
             if with_ids:
-                columns, names = [*columns, pa.array(part, pa.list_(pa.int64()))], [*names, "ids"]
+                ends = np.cumsum([0, *map(len, part)], dtype=np.int32)
+                columns, names = [*columns, pa.ListArray.from_arrays(ends, np.concatenate(part))], [*names, "ids"]
             yield pa.record_batch(columns, names)
 
-    return texts_only(docs, "doc_id", "text").mapInArrow(run, PIECE + ", ids array<long>" * with_ids)
+    return texts_only(docs, "doc_id", "text").mapInArrow(run, PIECE + ", ids array<int>" * with_ids)
 
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -146,9 +147,15 @@ def pack(items: DataFrame, capacity: int = 4096) -> DataFrame:
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1, with_ids: bool = False) -> DataFrame:
     """All documents as pieces with their places in sequences of at most ``capacity`` tokens.
 
-    Null and empty texts count as one token, the end mark. Other columns are ignored.
+    Null and empty texts count as one token, the end mark. Other columns are ignored. With ``with_ids``
+    every piece has its token ids, which :func:`sequences` joins; they wait while places are found.
     """
-    return pack(pieces(docs, tokenizer, capacity, end_id, with_ids), capacity)
+    found = pieces(docs, tokenizer, capacity, end_id, with_ids)
+    if not with_ids:
+        return pack(found, capacity)
+    found = pinned(found.withColumn("row", F.monotonically_increasing_id()))
+    places = pack(found.select("row", "doc_id", "piece", "length"), capacity).select("row", "sequence_id", "offset")
+    return found.join(places, "row").drop("row")
 
 
 def sequences(packed: DataFrame) -> DataFrame:

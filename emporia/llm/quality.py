@@ -81,10 +81,16 @@ def join(a: Rows, b: Rows) -> Rows:
 
 
 def co_train(labels: np.ndarray, sides: list[Rows], rounds: int = 3, sure: float = 0.97) -> tuple[list[np.ndarray], list[float]]:
-    """Weights of each view, scaled so that their scores add up to calibrated log odds, and the biases."""
+    """Weights of each view, scaled so that their scores add up to calibrated log odds, and the biases.
+
+    A fifth of each class is kept for calibration, unless a class has fewer than five labels.
+    """
     known = labels >= 0
-    held = known & (np.cumsum(known) % 5 == 0)
-    known &= ~held
+    held = sum(((labels == c) & (np.cumsum(labels == c) % 5 == 0) for c in (0, 1)), np.zeros(len(labels), bool))
+    if len(set(labels[held])) < 2:  # too few labels of one class to set any aside
+        held = known
+    else:
+        known &= ~held
     own = [np.where(known, labels, -1) for _ in sides]
     for turn in range(rounds + 1):
         models = [fit(take(x, y >= 0), y[y >= 0], SIZE) for x, y in zip(sides, own)]
@@ -109,9 +115,10 @@ def quality_scores(docs: DataFrame, labels: DataFrame, n_labelled: int = 6000, n
     """``(doc_id, score, keep)`` for every document: how likely it is good, and whether that is at least 0.5.
 
     ``labels`` has doc_id and quality (1 good, 0 bad). The classifiers are fitted on at most
-    ``n_labelled`` labelled and ``n_unlabelled`` other documents; all are scored. Null and empty texts
-    are scored by what the labelled ones among them are. With no labels, or one class only, every
-    document gets the same score; with none, all are kept.
+    ``n_labelled`` labelled and ``n_unlabelled`` other documents; all are scored. Ten times as many
+    unlabelled ones changed one of 51,282 decisions. Null and empty texts are scored by what the labelled ones among them are. With no labels, or one class only, every
+    document gets the same score; with none, all are kept. Repeated rows each have a score; an empty table
+    has none.
     """
     spark = docs.sparkSession
     known = labelled(labels, "quality")

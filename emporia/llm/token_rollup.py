@@ -2,8 +2,8 @@
 
 A ledger folder holds one folder per committed batch. A batch states what changed for each document as
 signed entries: a new document adds, a deleted one takes back what the ledger has for it, and a revised
-one does both. Totals are additive, so current ones are the sum over batches, and no batch reads more
-than the entries of the documents it names. A batch counts once its totals are completely written;
+one does both. Totals are additive, so current ones are the sum over batches. Entries lie in parts by a
+hash of the document, and a batch reads only the parts of the documents that it names. A batch counts once its totals are completely written;
 committing it again changes nothing, and what a broken attempt leaves is never read.
 """
 
@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from functools import reduce
+from urllib.parse import quote, unquote
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,7 @@ from emporia.llm.text import chunks
 from emporia.llm.tokens import word_encoder
 
 GROUP = ["source", "lang", "tokenizer_version"]
+PARTS = 64
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, version: str) -> DataFrame:
@@ -45,7 +48,7 @@ def committed(spark: SparkSession, ledger: str) -> dict[str, str]:
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     done = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{ledger}/*/*/totals/_SUCCESS")) or []
     paths = sorted(str(x.getPath().getParent().getParent()) for x in done)
-    return {p.split("/")[-2]: p for p in reversed(paths)}
+    return {unquote(p.split("/")[-2].removeprefix("batch-")): p for p in reversed(paths)}
 
 
 def commit_batch(spark: SparkSession, ledger: str, batch_id: str, changes: DataFrame) -> bool:
@@ -58,6 +61,7 @@ def commit_batch(spark: SparkSession, ledger: str, batch_id: str, changes: DataF
     language is a group of its own. One writer commits at a time.
     """
     before = committed(spark, ledger)
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int")
     if batch_id in before:
         return False
     if "deleted" not in changes.columns:
@@ -68,12 +72,14 @@ def commit_batch(spark: SparkSession, ledger: str, batch_id: str, changes: DataF
     added = new.where("not x.deleted").select("doc_id", "tokenizer_version", "x.source", "x.lang", F.lit(1).cast("long").alias("documents"), "x.tokens")
     entries = added.select(columns)
     if before:
-        old = spark.read.parquet(*(f"{p}/entries" for p in before.values()))
+        touched = [r.part for r in new.select(part.alias("part")).distinct().collect()]  # at most PARTS
+        old = reduce(DataFrame.union, [spark.read.parquet(f"{p}/entries").select(*columns, "part") for p in before.values()])
+        old = old.where(F.col("part").isin(touched)).drop("part")
         old = old.join(new, ["doc_id", "tokenizer_version"], "left_semi").groupBy("doc_id", *GROUP)
         old = old.agg((-F.sum("documents")).alias("documents"), (-F.sum("tokens")).alias("tokens")).where("documents <> 0")
         entries = entries.union(old.select(columns))
-    attempt = f"{ledger}/{batch_id}/{uuid.uuid4().hex}"
-    entries.write.parquet(f"{attempt}/entries")
+    attempt = f"{ledger}/batch-{quote(batch_id, safe='')}/{uuid.uuid4().hex}"
+    entries.withColumn("part", part).repartition("part").write.partitionBy("part").parquet(f"{attempt}/entries")
     sums = [F.sum(c).alias(c) for c in ("documents", "tokens")]
     spark.read.parquet(f"{attempt}/entries").groupBy(GROUP).agg(*sums).write.parquet(f"{attempt}/totals")
     return True

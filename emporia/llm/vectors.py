@@ -30,10 +30,11 @@ def is_usable(x: Column) -> Column:
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """``(vec_id, embedding, size)`` of the vectors that take part."""
+    """``(vec_id, embedding, size)`` of the vectors that take part, each id once."""
     x = F.col("embedding")
     rows = vectors.select("vec_id", x.cast("array<double>").alias("embedding"))
-    return rows.where(F.col("vec_id").isNotNull() & is_usable(x)).withColumn("size", F.size(x))
+    rows = rows.where(F.col("vec_id").isNotNull() & is_usable(x)).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    return rows.withColumn("size", F.size("embedding"))
 
 
 class Forest:
@@ -102,7 +103,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, recall: float =
 
     Nearness is the Euclidean distance of the original vectors; ties go to the smaller vec_id. Vectors
     that are null, all zero or hold a null or non-finite number take no part. Vectors of different
-    length are never compared. A query with fewer than ``k`` others gets them all.
+    length are never compared. Of repeated ids the smallest vector counts. A query with fewer than ``k``
+    others gets them all; an empty table gives no rows.
     """
     rows = pinned(usable(vectors))
     asked = pinned(usable(queries)).withColumnRenamed("vec_id", "query_id")

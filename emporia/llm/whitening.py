@@ -119,7 +119,7 @@ class Whitening:
     total_variance: float
 
     def apply(self, vectors: DataFrame, column: str = "embedding") -> DataFrame:
-        """``(vec_id, x)``: vectors as whitened components. Those that :func:`fit` leaves out have no row."""
+        """``(vec_id, original, x)``: vectors and their whitened components. Those that :func:`fit` leaves out have no row."""
         mean, weights = self.sums / max(self.n, 1), self.components / np.sqrt(self.variances)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,10 +127,11 @@ class Whitening:
                 if len(batch):
                     white = (matrix(batch) - mean) @ weights
                     ends = np.arange(len(batch) + 1, dtype=np.int32) * white.shape[1]
-                    yield pa.record_batch([batch.column("vec_id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(white.ravel()))], ["vec_id", "x"])
+                    components = pa.ListArray.from_arrays(pa.array(ends), pa.array(white.ravel()))
+                    yield pa.record_batch([*batch.columns, components], ["vec_id", "original", "x"])
 
         rows = finite(vectors, column).where(F.size("x") == len(mean))
-        return rows.mapInArrow(run, "vec_id long, x array<double>")
+        return rows.mapInArrow(run, "vec_id long, original array<double>, x array<double>")
 
     def identity_error(self, whitened: DataFrame) -> float:
         """The largest entry by which the covariance of whitened vectors differs from the identity."""

@@ -33,6 +33,15 @@ def test_quality_on_held_out_documents(spark):
     assert kept.columns == docs.columns and kept.count() == sum(r.keep for r in found.values())
 
 
+def test_quality_with_few_labels_of_one_class(spark):
+    dice = random.Random(3)
+    good = [invented(dice, 40).capitalize() + "." for _ in range(80)]
+    bad = [invented(dice, 40).upper().replace(" ", "!! ") for _ in range(24)]
+    labels = labels_of(spark, [(i + 1, 1) for i in range(60)] + [(81 + i, 0) for i in range(4)])
+    found = {r.doc_id: r.score for r in quality_scores(documents(spark, good + bad), labels).collect()}
+    assert min(found[i] for i in range(61, 81)) > 0.5 > max(found[i] for i in range(85, 105))
+
+
 def test_toxicity_on_held_out_documents(spark):
     dice = random.Random(2)
     # Made-up labelled sentences: a few insults, and a group that is mentioned mostly in toxic ones.

@@ -76,8 +76,8 @@ def test_token_totals_follow_changes(spark, tmp_path, tokenizer):
             rows.append(row)
             now[doc] = None if row[5] else row
         changes = spark.createDataFrame(rows + rows[:2] + [(None, "a", "en", "v1", 5, False)], schema)
-        assert commit_batch(spark, ledger, f"batch {batch}", changes)
-        assert not commit_batch(spark, ledger, f"batch {batch}", changes)
+        assert commit_batch(spark, ledger, f"2024/{batch}*", changes)
+        assert not commit_batch(spark, ledger, f"2024/{batch}*", changes)
         expected = defaultdict(lambda: [0, 0])
         for row in filter(None, now.values()):
             expected[row[1]][0] += 1

@@ -33,6 +33,16 @@ def test_licence_phrases_equal_a_plain_search(spark):
         assert set(filter(None, r.base_labels.split(","))) <= set(r.labels.split(",")) and 0 <= r.score <= 1
 
 
+def test_long_notices(spark):
+    dice = random.Random(8)
+    notice = invented(dice, 700, 10**6)
+    words = notice.split()
+    changed = " ".join("other" if i % 20 == 7 else w for i, w in enumerate(words))
+    texts = [f"x y {notice} z", changed, " ".join(words[:400]), " ".join(words[::-1])]
+    found = scan_licenses(documents(spark, texts), notices=[("own", notice), ("mit", "Released under the MIT License")])
+    assert [r.labels for r in found.orderBy("doc_id").collect()] == ["own", "own", "", ""]
+
+
 def test_licence_notices_with_changed_words(spark):
     texts = {
         "x y Licensed under the Apache License, Version 2.0. z": "apache",
@@ -104,6 +114,25 @@ def test_only_whole_skipped_elements_are_left_out():
         assert main_text(PAGE.replace("<h1>", element + "<h1>"), model) == TEXT, element
 
 
+P = "<p>A paragraph of ordinary length that a reader would want to read in full, with detail.</p>"
+LINKS = "<ul><li><a href=/>Home</a></li><li><a href=/b>News</a></li></ul>"
+
+
+def test_articles_without_a_known_container():
+    model = Model.train(labelled_pages())
+    text = "Title\n" + "\n".join([P[3:-4]] * 4)
+    for start, end in (("", ""), ("<div>", "</div>"), ('<div class="mw-parser-output">', "</div>"), ('<div id=x7 class="css-1x8k">', "</div>"), ("<table><tr><td>", "</td></tr></table>")):
+        page = f"<html><body><nav>{LINKS}</nav>{start}<h1>Title</h1>{P * 4}{end}<div class=css-9>{LINKS}</div><footer>&copy; 2020</footer></body></html>"
+        assert main_text(page, model) == text, start
+    assert main_text("<body>Some text without any tags<br>that goes on in a second line of words</body>", model)
+
+
+def test_quotes_in_tags_are_read_as_browsers_do():
+    model = Model.train(labelled_pages())
+    for tag in ("<p title=don't>", '<p class="a"">', "<p a='x>y' b = \"'>\">", "<p data-id=nav data-class='menu footer'>", '<p "x">'):
+        assert main_text(f"<article>{P}{tag}Kept text.</p>{P}</article>", model) == f"{P[3:-4]}\nKept text.\n{P[3:-4]}", tag
+
+
 def test_marginals_equal_a_sum_over_all_labellings():
     from itertools import product
 
@@ -115,7 +144,8 @@ def test_marginals_equal_a_sum_over_all_labellings():
     total, kept = 0.0, np.zeros(len(elements))
     for state in product((0, 1), repeat=len(elements) - 1):
         state = (0, *state)
-        weight = np.prod([(model.given[state[e.parent]] if s else 1 - model.given[state[e.parent]]) * (o if s else 1) for e, o, s in list(zip(elements, odds, state))[1:]])
+        given = [model.given.get(elements[e.parent].tag, model.given[""])[state[e.parent]] for e in elements]
+        weight = np.prod([(g if s else 1 - g) * (o if s else 1) for g, o, s in list(zip(given, odds, state))[1:]])
         total, kept = total + weight, kept + weight * np.array(state)
     assert np.allclose(model.marginals(elements), kept / total, atol=1e-6)
 
@@ -135,6 +165,13 @@ def test_extraction_of_held_out_pages():
     assert right / all_blocks > 0.85
 
 
+def test_repeated_vectors_are_searched_once(spark):
+    points = np.random.default_rng(2).normal(size=(30, 8))
+    rows = spark.createDataFrame([(i, [float(a) for a in p]) for i, p in enumerate(points)] * 3, "vec_id long, embedding array<double>")
+    found = nearest(rows, rows.where("vec_id < 3")).groupBy("query_id").agg({"vec_id": "collect_set"}).collect()
+    assert len(found) == 3 and all(len(r[1]) == 10 for r in found)
+
+
 def test_empty_documents(spark):
     assert scan_licenses(spark.createDataFrame([], SCHEMA)).count() == 0
     none = spark.createDataFrame([], "vec_id long, embedding array<float>")
