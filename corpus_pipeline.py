@@ -1,11 +1,14 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept. They are written in between, so that a lost
-executor or a failed stage never costs more than one stage.
+executor never costs more than one stage. A run that was given a folder and failed goes on after its last
+finished stage when it is started with the same folder.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from emporia.llm import decontamination, packing, quality, simhash, substrings
@@ -32,7 +35,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return packing.pack_documents(docs, tokenizer_path(TOKENIZER))
+    return packing.pack_documents(docs, tokenizer_path(TOKENIZER), with_ids=True)
 
 
 STAGES = [
@@ -44,12 +47,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over the documents table; returns the packed pieces."""
-    folder = output_dir(spark, "corpus")
+def finished(spark: SparkSession, folder: str, number: int) -> str | None:
+    """Where a stage's complete result lies in the folder of a run, if it has one."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{number}-*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return min((str(x.getPath().getParent()) for x in found or []), default=None)
+
+
+def run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All stages over the documents table; returns the packed pieces with their token ids."""
+    folder = out_dir or output_dir(spark, "corpus")
     docs = read(spark, tables_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
-        path = f"{folder}/{number}.parquet"
-        stage(spark, docs, tables_dir).write.parquet(path)
+        path = finished(spark, folder, number)
+        if path is None:
+            path = f"{folder}/{number}-{uuid.uuid4().hex[:12]}"
+            stage(spark, docs, tables_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
