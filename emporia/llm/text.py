@@ -17,7 +17,7 @@ from xxhash import xxh3_64_intdigest
 
 from emporia.session import ensure_checkpoint_dir
 
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 # Lower-cases A-Z, keeps digits, letters and every byte of a non-ASCII character, blanks the rest.
 PLAIN_WORDS = bytes(
