@@ -116,9 +116,11 @@ def quality_scores(docs: DataFrame, labels: DataFrame, n_labelled: int = 6000, n
 
     ``labels`` has doc_id and quality (1 good, 0 bad). The classifiers are fitted on at most
     ``n_labelled`` labelled and ``n_unlabelled`` other documents; all are scored. Ten times as many
-    unlabelled ones changed one of 51,282 decisions. Null and empty texts are scored by what the labelled ones among them are. With no labels, or one class only, every
-    document gets the same score; with none, all are kept. Repeated rows each have a score; an empty table
-    has none.
+    unlabelled ones changed one of 51,282 decisions.
+
+    Null and empty texts are scored by what the labelled ones among them are. With no labels, or one
+    class only, every document gets the same score; with none, all are kept. Repeated rows each have a
+    score; an empty table has none.
     """
     spark = docs.sparkSession
     known = labelled(labels, "quality")
