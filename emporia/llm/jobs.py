@@ -116,9 +116,10 @@ def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     sums = F.array(*[F.lit(int(s)) for s in model.sums])
     share = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances])
     away = lambda x, s: F.try_multiply(model.n * x - s, model.n * x - s)
-    whole = F.col("original").cast("array<long>")
-    squares = F.aggregate(F.zip_with(whole, sums, away), F.lit(0).cast("long"), F.try_add)
-    rows = white.select("vec_id", squares.alias("deviation"), F.posexplode("x").alias("at", "whitened"))
+    squares = F.aggregate(F.zip_with("steps", sums, away), F.lit(0).cast("long"), F.try_add)
+    # The join also keeps the squares from being computed anew for every component.
+    rows = steps.select("vec_id", squares.alias("deviation")).join(white, "vec_id")
+    rows = rows.select("vec_id", "deviation", F.posexplode("x").alias("at", "whitened"))
     return rows.select(
         "vec_id", (F.col("at") + 1).cast("int").alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
         "whitened", F.get(share, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"),
