@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.functions.columns import DEFAULT_AS_OF
-from emporia.operators import changes, cleaning, customers, inserts
+from emporia.operators import changes, cleaning, customers, inserts, stray_payments
 from emporia.plans.common import Run, tables
 from emporia.schema import SPECS
 from emporia.sources.tables import append_once, create_like, load_tables
@@ -44,6 +44,21 @@ def merge_duplicate_users(spark: SparkSession, tables_dir: str, out_dir: str | N
     return run.write("merged_users", merged)
 
 
+def match_stray_payments(spark: SparkSession, tables_dir: str, out_dir: str | None = None, days: int = 3) -> DataFrame:
+    """Find the order of every payment whose order is missing or unknown, and book the payments found.
+
+    Payments that could belong to several orders, or compete for one, go to ``ambiguous_payments`` with
+    every order that they fit.
+    """
+    pay, o = tables(spark, tables_dir, "payments", "order_headers")
+    run = Run(spark, "match_stray_payments", out_dir, tables_dir)
+    fits = run.write("payment_fits", stray_payments.payment_fits(pay, o, days))
+    outcomes = run.write("stray_payments", stray_payments.match_payments(fits))
+    run.write("payments", stray_payments.book_matches(pay, outcomes))
+    run.write("ambiguous_payments", fits.join(outcomes.where("outcome = 'ambiguous'").select("payment_id"), "payment_id", "left_semi"))
+    return outcomes
+
+
 def reprice_by_category(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raise by 10% the price of products in categories described as 'lujo' (any case)."""
     p, c = tables(spark, tables_dir, "products", "categories")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from emporia.functions.columns import DEFAULT_AS_OF
 from emporia.operators import batches, changes, inserts
+from emporia.operators.differences import shop_changes
 from emporia.plans.common import Run, tables
 from emporia.schema import SHOP_TABLES, SPECS
 from emporia.sources.tables import create_like
@@ -156,3 +157,20 @@ def replay_maintenance_script(
 
     record("count orders", "ok", state["order_headers"].count())
     return spark.createDataFrame(steps, STEP_SCHEMA)
+
+
+def maintenance_changes(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Every value and row that the script's updates and deletes would change; the tables stay as they are."""
+    names = ("users", "categories", "products", "order_headers", "order_items")
+    given = dict(zip(names, tables(spark, tables_dir, *names)))
+    products = changes.restock(changes.reprice_by_category(given["products"], given["categories"]))
+    orders = changes.cancel_stale_orders(given["order_headers"], as_of)
+    items = changes.purge_cancelled_items(given["order_items"], orders)
+    after = {
+        "users": changes.deactivate_users_without_orders(given["users"], orders),
+        "categories": changes.drop_empty_categories(given["categories"], products),
+        "products": changes.archive_products(products, items, as_of, on_referenced="skip")[0],
+        "order_headers": changes.soft_delete_orders(orders),
+        "order_items": items,
+    }
+    return shop_changes(given, after)

@@ -6,7 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporia.operators import baskets, customers, reports
+from emporia.functions.columns import DEFAULT_AS_OF
+from emporia.operators import baskets, customers, demand, reports
 from emporia.plans.common import Run, tables
 
 
@@ -108,3 +109,9 @@ def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many customers order again in later months, by the month of their first order."""
     (o,) = tables(spark, tables_dir, "order_headers")
     return customers.customer_retention(o)
+
+
+def forecast_demand(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Units of every product that customers will order this month, with forecasts of the past year as proof."""
+    i, o, p = tables(spark, tables_dir, "order_items", "order_headers", "products")
+    return demand.forecast_demand(i, o, p, as_of)

@@ -138,3 +138,15 @@ def test_product_pairs_of_long_orders(spark):
     lines = spark.createDataFrame([(o, p) for o, basket in baskets.items() for p in basket], "order_id long, product_id long")
     for part in (500, 7, 1):
         assert {(r.product_a, r.product_b): r.shared_orders for r in product_pairs(lines, part).collect()} == want
+
+
+def test_forecasts_beat_repeating_the_month_before(spark, data_root):
+    rows = report_jobs.forecast_demand(spark, f"{data_root}/sf0.01").collect()
+    units = {(r.product_id, r.month): r.units for r in rows}
+    error = plain = 0.0
+    for r in rows:
+        assert r.forecast_units >= 0 and (r.units is None) == (r.month.year == 2027)
+        if r.month.year == 2026 and r.month.month > 1:
+            error += (r.forecast_units - r.units) ** 2
+            plain += (units[r.product_id, r.month.replace(month=r.month.month - 1)] - r.units) ** 2
+    assert error <= 0.75 * plain
