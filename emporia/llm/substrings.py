@@ -29,6 +29,10 @@ ANCHOR = 5
 HASH_BYTES = 6
 # Windows that may meet under one anchor.
 CROWDED = 500_000
+# Crowded anchors are told by their leading bits, so that a list of them takes 32 MB at most.
+CROWDED_BITS = 22
+# An anchor that a chunk of texts has in one place is counted in every SPREADth chunk, that many times.
+SPREAD = 64
 
 
 def least_of(values: np.ndarray, width: int) -> np.ndarray:
@@ -67,14 +71,19 @@ def anchors_of(tokens: np.ndarray, width: int) -> np.ndarray:
     return least_of(rolling_hashes(tokens, inner), width - inner + 1)
 
 
+def leading(anchors: np.ndarray) -> np.ndarray:
+    return (anchors >> np.uint64(64 - CROWDED_BITS)).astype(np.int64)
+
+
 def crowded_anchors(docs: DataFrame, width: int) -> np.ndarray:
-    """Anchors of more than ``CROWDED`` windows: at most one for every ``CROWDED`` words of all texts.
+    """The leading bits of anchors of more than ``CROWDED`` windows.
 
-    An anchor that a chunk of texts has in one place only is not counted there.
+    They decide only how windows travel, not which of them repeat. So the many anchors that a chunk has in
+    one place may be estimated, and an anchor that shares its leading bits with a crowded one does no harm.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in chunks(batches):
+        for batch, texts in chunks(batches):
             tokens, lengths = joined_words(texts)
             if len(tokens) < width:
                 continue
@@ -83,12 +92,16 @@ def crowded_anchors(docs: DataFrame, width: int) -> np.ndarray:
             first = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]][: len(anchors)])
             found, group = np.unique(anchors[first], return_inverse=True)
             windows = np.bincount(group, np.diff(np.r_[first, len(anchors)]), len(found)).astype(np.int64)
-            many = windows > max(1, width - ANCHOR + 1)
-            yield pa.record_batch([pa.array(found[many].view(np.int64)), pa.array(windows[many])], ["anchor", "windows"])
+            alone = windows <= max(1, width - ANCHOR + 1)
+            turn = mixed(found + mixed(batch.column("doc_id").to_numpy()[:1].astype(np.uint64)))
+            windows[alone] *= SPREAD
+            counted = ~alone | (turn % np.uint64(SPREAD) == 0)
+            yield pa.record_batch([pa.array(found[counted].view(np.int64)), pa.array(windows[counted])], ["anchor", "windows"])
 
     counts = texts_only(docs, "doc_id", "text").mapInArrow(run, "anchor long, windows long")
     crowded = counts.groupBy("anchor").agg(F.sum("windows").alias("windows")).where(F.col("windows") > CROWDED)
-    return np.array([r.anchor for r in crowded.select("anchor").collect()], np.int64).view(np.uint64)
+    bits = crowded.select(F.shiftrightunsigned("anchor", 64 - CROWDED_BITS).alias("bits")).distinct()
+    return bits.toPandas()["bits"].to_numpy(np.int64)
 
 
 def window_runs(docs: DataFrame, width: int) -> DataFrame:
@@ -121,7 +134,7 @@ def window_runs(docs: DataFrame, width: int) -> DataFrame:
             hashes, anchors, at, doc = hashes[~again], anchors[~again], at[~again], doc[~again]
             if len(hashes):
                 if len(crowded):
-                    anchors = np.where(np.isin(anchors, crowded), hashes, anchors)
+                    anchors = np.where(np.isin(leading(anchors), crowded), hashes, anchors)
                 first = np.flatnonzero(np.r_[True, (np.diff(doc) != 0) | (np.diff(at) != 1) | (anchors[1:] != anchors[:-1])])
                 ends = np.r_[first, len(hashes)].astype(np.int32)
                 data = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()

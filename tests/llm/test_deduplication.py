@@ -127,6 +127,20 @@ def test_a_common_short_line_is_spread_over_many_keys(spark, monkeypatch):
     assert found == repeats(enumerate(texts, 1))
 
 
+def test_a_line_that_each_chunk_has_once_is_counted(spark, monkeypatch):
+    from emporia.llm import substrings as module
+
+    monkeypatch.setattr(module, "CROWDED", 3000)
+    monkeypatch.setattr("emporia.llm.text.CHUNK_BYTES", 1)
+    dice = random.Random(8)
+    line = invented(dice, 12)
+    docs = documents(spark, [f"{invented(dice, 30)} {line} {invented(dice, 30)}" for _ in range(3000)])
+    # Each text is a chunk of its own here, and its other words are found nowhere else.
+    common = set(module.leading(module.anchors_of(module.mixed(module.hash_words(line.encode().split())), 5)).tolist())
+    crowded = module.crowded_anchors(docs, 20).tolist()
+    assert crowded and set(crowded) <= common
+
+
 def test_a_repeated_row_does_not_remove_itself(spark):
     docs = documents(spark, [invented(random.Random(4), 50)])
     assert [r.n_removed for r in remove_repeats(docs.union(docs)).collect()] == [0, 0]
