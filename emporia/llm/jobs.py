@@ -104,22 +104,15 @@ def duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 32 strongest whitened components of every vector, one row each, with measures of their quality.
 
-    Numbers are taken in steps of 1/64, as whole numbers, so that sums are exact however rows are dealt
-    out. ``deviation`` is a vector's squared distance from the mean, times the squared number of vectors;
-    null where that exceeds a long.
+    Numbers are taken in steps of 1/64, as whole numbers, so that sums are exact in any order of rows.
     """
     usable = whitening.finite(read(spark, tables_dir, "embeddings"), "embedding")
     steps = usable.select("vec_id", F.transform("x", lambda c: F.floor(64 * c) + 1_000_000).alias("steps"))
     model = whitening.fit(steps, 32, "steps")
     white = model.apply(steps, "steps")
     error = model.identity_error(white)
-    sums = F.array(*[F.lit(int(s)) for s in model.sums])
     share = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances])
-    away = lambda x, s: F.try_multiply(model.n * x - s, model.n * x - s)
-    squares = F.aggregate(F.zip_with("steps", sums, away), F.lit(0).cast("long"), F.try_add)
-    # The join also keeps the squares from being computed anew for every component.
-    rows = steps.select("vec_id", squares.alias("deviation")).join(white, "vec_id")
-    rows = rows.select("vec_id", "deviation", F.posexplode("x").alias("at", "whitened"))
+    rows = white.select("vec_id", "deviation", F.posexplode("x").alias("at", "whitened"))
     return rows.select(
         "vec_id", (F.col("at") + 1).cast("int").alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
         "whitened", F.get(share, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"),

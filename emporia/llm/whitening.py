@@ -119,18 +119,32 @@ class Whitening:
     total_variance: float
 
     def apply(self, vectors: DataFrame, column: str = "embedding") -> DataFrame:
-        """``(vec_id, x)``: vectors as whitened components. Those that :func:`fit` leaves out have no row."""
-        mean, weights = self.sums / max(self.n, 1), self.components / np.sqrt(self.variances)
+        """``(vec_id, x, deviation)``: vectors as whitened components. Those that :func:`fit` leaves out have no row.
+
+        deviation is a vector's squared distance from the mean, times the squared number of vectors. It is
+        exact for vectors of whole numbers, and null where it exceeds a long.
+        """
+        n, sums = self.n, self.sums
+        mean, weights = sums / max(n, 1), self.components / np.sqrt(self.variances)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if len(batch):
-                    white = (matrix(batch) - mean) @ weights
+                    x = matrix(batch)
+                    white = (x - mean) @ weights
                     ends = np.arange(len(batch) + 1, dtype=np.int32) * white.shape[1]
-                    yield pa.record_batch([batch.column("vec_id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(white.ravel()))], ["vec_id", "x"])
+                    away = n * x - sums
+                    too_far = (away * away).sum(axis=1) >= 2.0**63
+                    away = np.where(too_far[:, None], 0, away).astype(np.int64)
+                    columns = [
+                        batch.column("vec_id"),
+                        pa.ListArray.from_arrays(pa.array(ends), pa.array(white.ravel())),
+                        pa.array((away * away).sum(axis=1), mask=too_far),
+                    ]
+                    yield pa.record_batch(columns, ["vec_id", "x", "deviation"])
 
         rows = finite(vectors, column).where(F.size("x") == len(mean))
-        return rows.mapInArrow(run, "vec_id long, x array<double>")
+        return rows.mapInArrow(run, "vec_id long, x array<double>, deviation long")
 
     def identity_error(self, whitened: DataFrame) -> float:
         """The largest entry by which the covariance of whitened vectors differs from the identity."""
