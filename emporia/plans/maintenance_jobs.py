@@ -6,6 +6,7 @@ is about, read back from what was written.
 
 from __future__ import annotations
 
+import secrets
 from decimal import Decimal
 from functools import reduce
 
@@ -13,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.functions.columns import DEFAULT_AS_OF
-from emporia.operators import changes, cleaning, customers, inserts, stray_payments
+from emporia.operators import anonymous, changes, cleaning, customers, inserts, stray_payments
 from emporia.plans.common import Run, tables
 from emporia.schema import SPECS
-from emporia.sources.tables import append_once, create_like, load_tables
+from emporia.session import output_dir
+from emporia.sources.tables import append_once, create_like, load_tables, reload_tables
 
 
 def clean_shop_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -44,6 +46,18 @@ def merge_duplicate_users(spark: SparkSession, tables_dir: str, out_dir: str | N
     return run.write("merged_users", merged)
 
 
+def anonymous_copy(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, secret: str | None = None
+) -> DataFrame:
+    """Copy all six tables with personal data replaced, for development and tests; returns the copy's users.
+
+    The same ``secret`` gives the same copy; without one each copy is its own. The copy's folder holds
+    neither the secret nor a way back to the original.
+    """
+    copies = anonymous.anonymous_tables(load_tables(spark, tables_dir), secret or secrets.token_hex())
+    return reload_tables(copies, out_dir or output_dir(spark, "anonymous_copy"))["users"]
+
+
 def match_stray_payments(spark: SparkSession, tables_dir: str, out_dir: str | None = None, days: int = 3) -> DataFrame:
     """Find the order of every payment whose order is missing or unknown, and book the payments found.
 
