@@ -3,7 +3,7 @@
 Every check returns one ``(table_name, rule, row_key)`` row per violating row and rule, where
 ``row_key`` is the row's first column. Column and CHECK rules are evaluated in a single scan per
 table (an array of failed rule names, exploded); uniqueness and foreign keys are aggregations and
-anti-joins that shuffle on the key, with duplicates reduced map-side.
+hash joins on the key, dealt out so that what a task holds does not grow with the tables.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emporia.functions.joins import dealt_by
 from emporia.schema import SPECS, TableSpec
 
 RESULT_COLUMNS = ("table_name", "rule", "row_key")
@@ -75,22 +76,28 @@ def check_rules(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts, next(iter(tables.values()))).distinct()
 
 
+def _row_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
+    return {name: df.count() for name, df in tables.items()}
+
+
 def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
     """Every row whose primary or unique key value occurs more than once (exact; NULLs never collide)."""
-    return _union(_unique_parts(tables), next(iter(tables.values()))).distinct()
+    return _union(_unique_parts(tables, _row_counts(tables)), next(iter(tables.values()))).distinct()
 
 
-def _unique_parts(tables: dict[str, DataFrame]) -> list[DataFrame | None]:
+def _unique_parts(tables: dict[str, DataFrame], counts: dict[str, int]) -> list[DataFrame | None]:
     parts: list[DataFrame | None] = []
     for name, df in tables.items():
         spec = SPECS[name]
         for col in spec.unique:
             present = df.filter(F.col(col).isNotNull())
-            repeated = (
-                present.groupBy(col).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(col)
-            )
+            sizes = dealt_by(present, col, counts[name]).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+            found = sizes.filter(F.col("_n") > 1).select(col)
+            # A repeated key is its rows' row_key already. For other values a task holds those that repeat.
+            if col != spec.key:
+                found = present.join(found.hint("shuffle_hash"), col, "left_semi")
             parts.append(
-                present.join(repeated, col, "left_semi").select(
+                found.select(
                     F.lit(name).alias("table_name"),
                     F.lit(f"unique:{col}").alias("rule"),
                     F.col(spec.key).cast("bigint").alias("row_key"),
@@ -168,7 +175,7 @@ def integrity_audit(tables: dict[str, DataFrame]) -> DataFrame:
     for name, df in tables.items():
         spec = SPECS[name]
         parts.append(_tagged(df, spec, column_rules(spec) + check_rules_of(spec)))
-    parts += _unique_parts(tables)
+    parts += _unique_parts(tables, _row_counts(tables))
     parts += _fk_parts(tables)
     if "order_items" in tables:
         parts.append(check_generated(tables["order_items"]))
