@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emporia.functions.joins import dealt_by
+from emporia.functions.joins import BROADCAST_MAX_ROWS, dealt_by
 from emporia.schema import SPECS, TableSpec
 
 RESULT_COLUMNS = ("table_name", "rule", "row_key")
@@ -108,17 +108,21 @@ def _unique_parts(tables: dict[str, DataFrame], counts: dict[str, int]) -> list[
 
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows whose non-NULL foreign key names no parent row (``foreign_key:<col>``)."""
-    return _union(_fk_parts(tables), next(iter(tables.values()))).distinct()
+    return _union(_fk_parts(tables, _row_counts(tables)), next(iter(tables.values()))).distinct()
 
 
-def _fk_parts(tables: dict[str, DataFrame]) -> list[DataFrame | None]:
+def _fk_parts(tables: dict[str, DataFrame], counts: dict[str, int]) -> list[DataFrame | None]:
     parts: list[DataFrame | None] = []
     for name, df in tables.items():
         spec = SPECS[name]
         for fk in spec.foreign_keys:
             if fk.parent not in tables:
                 continue
-            parents = tables[fk.parent].select(F.col(fk.parent_key).alias(fk.column)).distinct()
+            parents = tables[fk.parent].select(F.col(fk.parent_key).alias(fk.column))
+            if counts[fk.parent] <= BROADCAST_MAX_ROWS:
+                parents = F.broadcast(parents)
+            else:  # a task holds its parent keys only, however many rows name one of them
+                parents = dealt_by(parents, fk.column, counts[fk.parent]).hint("shuffle_hash")
             parts.append(
                 df.filter(F.col(fk.column).isNotNull())
                 .join(parents, fk.column, "left_anti")
@@ -175,8 +179,9 @@ def integrity_audit(tables: dict[str, DataFrame]) -> DataFrame:
     for name, df in tables.items():
         spec = SPECS[name]
         parts.append(_tagged(df, spec, column_rules(spec) + check_rules_of(spec)))
-    parts += _unique_parts(tables, _row_counts(tables))
-    parts += _fk_parts(tables)
+    counts = _row_counts(tables)
+    parts += _unique_parts(tables, counts)
+    parts += _fk_parts(tables, counts)
     if "order_items" in tables:
         parts.append(check_generated(tables["order_items"]))
     return _union(parts, next(iter(tables.values()))).distinct()

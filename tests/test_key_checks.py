@@ -15,8 +15,8 @@ def large(spark, monkeypatch):
     """Tables of a thousand rows count as large: they are dealt out by key and nothing is broadcast."""
     held = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100, raising=False)
-    monkeypatch.setattr(quality, "BROADCAST_MAX_ROWS", 100, raising=False)
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(quality, "BROADCAST_MAX_ROWS", 100)
     yield
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", held)
 
@@ -44,3 +44,10 @@ def test_repeated_values_of_large_tables(spark, large):
     assert "SortMergeJoin" not in plan(found)
     assert len(re.findall(r"hashpartitioning\(\w+#\d+L, 11\), REPARTITION_BY_NUM", plan(found))) == 3
     assert {tuple(r) for r in found.collect()} == {("payments", "unique:order_id", 5), ("payments", "unique:order_id", 998)}
+
+
+def test_unknown_parents_in_large_tables(spark, large):
+    found = quality.check_foreign_keys(shop(spark))
+    assert "SortMergeJoin" not in plan(found)
+    assert re.search(r"hashpartitioning\(order_id#\d+L, 11\), REPARTITION_BY_NUM", plan(found))
+    assert [tuple(r) for r in found.collect()] == [("payments", "foreign_key:order_id", 999)]
