@@ -51,3 +51,11 @@ def test_unknown_parents_in_large_tables(spark, large):
     assert "SortMergeJoin" not in plan(found)
     assert re.search(r"hashpartitioning\(order_id#\d+L, 11\), REPARTITION_BY_NUM", plan(found))
     assert [tuple(r) for r in found.collect()] == [("payments", "foreign_key:order_id", 999)]
+
+
+def test_audit_of_large_tables(spark, large):
+    found = quality.integrity_audit(shop(spark))
+    assert "SortMergeJoin" not in plan(found)
+    assert {tuple(r) for r in found.collect()} == {
+        ("payments", "unique:order_id", 5), ("payments", "unique:order_id", 998), ("payments", "foreign_key:order_id", 999),
+    }
