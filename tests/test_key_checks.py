@@ -59,3 +59,9 @@ def test_audit_of_large_tables(spark, large):
     assert {tuple(r) for r in found.collect()} == {
         ("payments", "unique:order_id", 5), ("payments", "unique:order_id", 998), ("payments", "foreign_key:order_id", 999),
     }
+
+
+def test_summary_of_large_tables(spark, large):
+    found = quality.integrity_summary(shop(spark))
+    assert "SortMergeJoin" not in plan(found)
+    assert {tuple(r) for r in found.collect()} == {("payments", "unique:order_id", 2), ("payments", "foreign_key:order_id", 1)}
