@@ -3,7 +3,8 @@
 Every check returns one ``(table_name, rule, row_key)`` row per violating row and rule, where
 ``row_key`` is the row's first column. Column and CHECK rules are evaluated in a single scan per
 table (an array of failed rule names, exploded); uniqueness and foreign keys are aggregations and
-hash joins on the key, dealt out so that what a task holds does not grow with the tables.
+hash joins on the key. Keys and violations are dealt out by the number of rows checked, so that what
+a task holds does not grow with the tables, even where most rows break a rule.
 """
 
 from __future__ import annotations
@@ -64,25 +65,32 @@ def _union(parts: list[DataFrame | None], spark_df: DataFrame) -> DataFrame:
     return out
 
 
+def _row_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
+    return {name: df.count() for name, df in tables.items()}
+
+
+def _different(parts: list[DataFrame | None], tables: dict[str, DataFrame], counts: dict[str, int]) -> DataFrame:
+    """The violations in ``parts``, each once. Any row may break a rule, so the rows checked decide the tasks."""
+    found = _union(parts, next(iter(tables.values())))
+    return dealt_by(found, "row_key", sum(counts.values())).distinct()
+
+
 def check_columns(tables: dict[str, DataFrame]) -> DataFrame:
     """NULLs in required columns (``not_null:<col>``) and over-long strings (``too_long:<col>``)."""
     parts = [_tagged(df, SPECS[n], column_rules(SPECS[n])) for n, df in tables.items()]
-    return _union(parts, next(iter(tables.values()))).distinct()
+    return _different(parts, tables, _row_counts(tables))
 
 
 def check_rules(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows breaking a CHECK rule: email format, price > 0, stock >= 0, status, quantity > 0, method."""
     parts = [_tagged(df, SPECS[n], check_rules_of(SPECS[n])) for n, df in tables.items()]
-    return _union(parts, next(iter(tables.values()))).distinct()
-
-
-def _row_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
-    return {name: df.count() for name, df in tables.items()}
+    return _different(parts, tables, _row_counts(tables))
 
 
 def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
     """Every row whose primary or unique key value occurs more than once (exact; NULLs never collide)."""
-    return _union(_unique_parts(tables, _row_counts(tables)), next(iter(tables.values()))).distinct()
+    counts = _row_counts(tables)
+    return _different(_unique_parts(tables, counts), tables, counts)
 
 
 def _unique_parts(tables: dict[str, DataFrame], counts: dict[str, int]) -> list[DataFrame | None]:
@@ -108,7 +116,8 @@ def _unique_parts(tables: dict[str, DataFrame], counts: dict[str, int]) -> list[
 
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows whose non-NULL foreign key names no parent row (``foreign_key:<col>``)."""
-    return _union(_fk_parts(tables, _row_counts(tables)), next(iter(tables.values()))).distinct()
+    counts = _row_counts(tables)
+    return _different(_fk_parts(tables, counts), tables, counts)
 
 
 def _fk_parts(tables: dict[str, DataFrame], counts: dict[str, int]) -> list[DataFrame | None]:
@@ -184,7 +193,7 @@ def integrity_audit(tables: dict[str, DataFrame]) -> DataFrame:
     parts += _fk_parts(tables, counts)
     if "order_items" in tables:
         parts.append(check_generated(tables["order_items"]))
-    return _union(parts, next(iter(tables.values()))).distinct()
+    return _different(parts, tables, counts)
 
 
 # The same results in SQL (DuckDB dialect), used by the tests, for the checks, written out from the same specs.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from emporia.functions import joins
 from emporia.operators import quality
@@ -65,3 +66,19 @@ def test_summary_of_large_tables(spark, large):
     found = quality.integrity_summary(shop(spark))
     assert "SortMergeJoin" not in plan(found)
     assert {tuple(r) for r in found.collect()} == {("payments", "unique:order_id", 2), ("payments", "foreign_key:order_id", 1)}
+
+
+def broken(spark):
+    """The same tables with every status and method in lower case, which no rule allows."""
+    tables = shop(spark)
+    return {
+        "order_headers": tables["order_headers"].withColumn("status", F.lower("status")),
+        "payments": tables["payments"].withColumn("method", F.lower("method")),
+    }
+
+
+@pytest.mark.parametrize("check, others", [(quality.check_rules, 0), (quality.integrity_audit, 3)])
+def test_no_task_holds_all_violations(spark, large, check, others):
+    tasks = check(broken(spark)).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(t["count"] for t in tasks) == 2000 + others
+    assert max(t["count"] for t in tasks) < 300
