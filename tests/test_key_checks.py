@@ -82,3 +82,12 @@ def test_no_task_holds_all_violations(spark, large, check, others):
     tasks = check(broken(spark)).groupBy(F.spark_partition_id()).count().collect()
     assert sum(t["count"] for t in tasks) == 2000 + others
     assert max(t["count"] for t in tasks) < 300
+
+
+def test_summary_when_every_row_breaks_a_rule(spark, large):
+    found = quality.integrity_summary(broken(spark))
+    assert re.search(r"hashpartitioning\(row_key#\d+L, 21\), REPARTITION_BY_NUM", plan(found))
+    assert {tuple(r) for r in found.collect()} == {
+        ("order_headers", "check:status", 1000), ("payments", "check:method", 1000),
+        ("payments", "unique:order_id", 2), ("payments", "foreign_key:order_id", 1),
+    }
